@@ -15,14 +15,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storepulse.config import (
-    CODE_ALIASES, STORE_CUTOFF, TRACKED_PRODUCTS, as_date,
+    CODE_ALIASES, STORE_CUTOFF, TRACKED_PRODUCTS, ReportParams, as_date, as_utc_timestamp,
 )
 from storepulse.functions.dates import period_bounds, period_bounds_columns
 from storepulse.functions.text import employee_code_from_login
+from storepulse.operators import audits, cards, delivery
 from storepulse.operators import daily as daily_ops
 from storepulse.operators import extracts, masters, targets
-from storepulse.plans import employee_report, store_report
+from storepulse.plans import daily_run, employee_report, history, store_report
+from storepulse.session import shared_dir
+from storepulse.sources.snapshots import SnapshotStore, new_run_id
 from storepulse.sources.warehouse import Warehouse
+from storepulse.streaming import live
+
+DEFAULT_CAMPAIGN = ReportParams.__dataclass_fields__["campaign"].default
+DEFAULT_BASE_URL = ReportParams.__dataclass_fields__["base_url"].default
 
 DateLike = dt.date | str | None
 
@@ -37,6 +44,17 @@ def resolve_report_date(wh: Warehouse, report_date: DateLike) -> dt.date:
     return latest
 
 
+def reports_root(spark: SparkSession, output_root: str | None) -> str:
+    """Where published outputs go: ``output_root``, or a folder in the shared folder."""
+    return (output_root or f"{shared_dir(spark)}/storepulse/reports").rstrip("/")
+
+
+def default_as_of(report_date: dt.date) -> dt.datetime:
+    """The default load time of a report date: midnight UTC at the end of that day."""
+    nxt = report_date + dt.timedelta(days=1)
+    return dt.datetime(nxt.year, nxt.month, nxt.day, tzinfo=dt.timezone.utc)
+
+
 # --- typed extracts and code maps -------------------------------------------------
 
 def sales_extract(spark: SparkSession, root: str, report_date: DateLike = None) -> DataFrame:
@@ -169,11 +187,21 @@ def employee_daily_kpis(spark: SparkSession, root: str,
 
 def daily_employee_scorecard(spark: SparkSession, root: str, report_date: DateLike = None,
                              aliases: Mapping[str, str] = CODE_ALIASES,
-                             store_cutoff: int = STORE_CUTOFF) -> DataFrame:
-    """The 40-column employee scorecard of the report date."""
+                             store_cutoff: int = STORE_CUTOFF, publish: bool = True,
+                             output_root: str | None = None) -> DataFrame:
+    """The 40-column employee scorecard of the report date.
+
+    With ``publish`` it is written as the employee scorecard of that date,
+    replacing any earlier one, and the published rows are returned.
+    """
     wh = Warehouse(spark, root)
-    return employee_report.daily_employee_scorecard(
-        wh, resolve_report_date(wh, report_date), aliases, store_cutoff)
+    d = resolve_report_date(wh, report_date)
+    scorecard = employee_report.daily_employee_scorecard(wh, d, aliases, store_cutoff)
+    if not publish:
+        return scorecard
+    snapshots = SnapshotStore(spark, reports_root(spark, output_root))
+    snapshots.publish("employee_scorecard", scorecard, d)
+    return snapshots.read("employee_scorecard", d)
 
 
 def employee_month_totals(spark: SparkSession, root: str,
@@ -182,3 +210,245 @@ def employee_month_totals(spark: SparkSession, root: str,
     """Whole-month sums per employee across company stores, with KPIs."""
     return employee_report.employee_month_totals(
         _employee_daily(Warehouse(spark, root), aliases, store_cutoff))
+
+
+# --- presentation -----------------------------------------------------------------
+
+def _store_scorecard(spark: SparkSession, root: str, report_date: DateLike,
+                     products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return store_report.daily_store_scorecard(wh, resolve_report_date(wh, report_date), products)
+
+
+def _employee_scorecard(spark: SparkSession, root: str, report_date: DateLike,
+                        aliases: Mapping[str, str] = CODE_ALIASES,
+                        store_cutoff: int = STORE_CUTOFF) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return employee_report.daily_employee_scorecard(
+        wh, resolve_report_date(wh, report_date), aliases, store_cutoff)
+
+
+def store_scorecard_display(spark: SparkSession, root: str,
+                            report_date: DateLike = None) -> DataFrame:
+    """Display text of the store scorecard: long date, money with separators."""
+    return cards.store_scorecard_display(_store_scorecard(spark, root, report_date))
+
+
+def employee_scorecard_display(spark: SparkSession, root: str,
+                               report_date: DateLike = None) -> DataFrame:
+    """Display text of the employee scorecard: money and whole-number ratios."""
+    return cards.employee_scorecard_display(_employee_scorecard(spark, root, report_date))
+
+
+def store_card_keys(spark: SparkSession, root: str, report_date: DateLike = None) -> DataFrame:
+    """The file key of each store card and the scorecard row it is drawn from."""
+    return cards.store_card_keys(_store_scorecard(spark, root, report_date))
+
+
+def employee_card_keys(spark: SparkSession, root: str,
+                       report_date: DateLike = None) -> DataFrame:
+    """The file key of each employee card and the scorecard row it is drawn from."""
+    return cards.employee_card_keys(_employee_scorecard(spark, root, report_date))
+
+
+def store_scorecard_lines(spark: SparkSession, root: str,
+                          report_date: DateLike = None) -> DataFrame:
+    """The store scorecard as the 26 ordered lines of a store card."""
+    return cards.store_scorecard_lines(_store_scorecard(spark, root, report_date))
+
+
+def employee_scorecard_lines(spark: SparkSession, root: str,
+                             report_date: DateLike = None) -> DataFrame:
+    """The employee scorecard as the 10 ordered lines of an employee card."""
+    return cards.employee_scorecard_lines(_employee_scorecard(spark, root, report_date))
+
+
+def store_report_cards(spark: SparkSession, root: str, report_date: DateLike = None) -> DataFrame:
+    """One HTML report card per store card key."""
+    return cards.store_report_cards(_store_scorecard(spark, root, report_date))
+
+
+def employee_report_cards(spark: SparkSession, root: str,
+                          report_date: DateLike = None) -> DataFrame:
+    """One HTML report card per employee code."""
+    return cards.employee_report_cards(_employee_scorecard(spark, root, report_date))
+
+
+# --- delivery ---------------------------------------------------------------------
+
+def recipient_directory(spark: SparkSession, root: str, fallback_phone: str | None = None,
+                        aliases: Mapping[str, str] = CODE_ALIASES) -> DataFrame:
+    """One messaging phone per store branch name and per employee code."""
+    wh = Warehouse(spark, root)
+    return delivery.recipient_directory(
+        wh.store_master, masters.employee_master(wh.employeedata, aliases), fallback_phone)
+
+
+def delivery_outbox(spark: SparkSession, root: str, report_date: DateLike = None,
+                    campaign: str = DEFAULT_CAMPAIGN, base_url: str = DEFAULT_BASE_URL,
+                    ext: str = ".png", fallback_phone: str | None = None,
+                    publish: bool = True, output_root: str | None = None) -> DataFrame:
+    """One message per recipient of the report date, with its JSON payload.
+
+    With ``publish`` it is written as the outbox of that date, replacing any
+    earlier one, and the published rows are returned.
+    """
+    wh = Warehouse(spark, root)
+    d = resolve_report_date(wh, report_date)
+    params = ReportParams(d, campaign=campaign, base_url=base_url, ext=ext,
+                          fallback_phone=fallback_phone)
+    outbox = daily_run.outbox_for(wh, store_report.daily_store_scorecard(wh, d),
+                                  employee_report.daily_employee_scorecard(wh, d), params)
+    if not publish:
+        return outbox
+    snapshots = SnapshotStore(spark, reports_root(spark, output_root))
+    snapshots.publish("outbox", outbox, d)
+    return snapshots.read("outbox", d)
+
+
+def daily_report_run(spark: SparkSession, root: str, report_date: DateLike = None,
+                     output_root: str | None = None, campaign: str = DEFAULT_CAMPAIGN,
+                     base_url: str = DEFAULT_BASE_URL, ext: str = ".png",
+                     fallback_phone: str | None = None) -> DataFrame:
+    """Writes both scorecards, their cards and the outbox of the report date.
+
+    Returns (kind, rows) for each of the five outputs.
+    """
+    wh = Warehouse(spark, root)
+    params = ReportParams(resolve_report_date(wh, report_date), campaign=campaign,
+                          base_url=base_url, ext=ext, fallback_phone=fallback_phone)
+    return daily_run.run_daily_report(spark, wh, params, reports_root(spark, output_root))
+
+
+# --- audits -----------------------------------------------------------------------
+
+def sales_input_audit(spark: SparkSession, root: str,
+                      aliases: Mapping[str, str] = CODE_ALIASES) -> DataFrame:
+    """Per bill date, counts of sales rows the reports drop or repair."""
+    return audits.sales_input_audit(Warehouse(spark, root).sales_details, aliases)
+
+
+def product_input_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per store, counts of product lines the reports drop or repair."""
+    return audits.product_input_audit(Warehouse(spark, root).offer_otc_sale)
+
+
+def duplicate_target_days(spark: SparkSession, root: str) -> DataFrame:
+    """Store days with two or more rows in a target table."""
+    wh = Warehouse(spark, root)
+    return audits.duplicate_target_days({
+        "target_till_dec": wh.target_till_dec, "offer_otc_target": wh.offer_otc_target,
+        "fofo_targets": wh.fofo_targets})
+
+
+def employee_master_conflicts(spark: SparkSession, root: str,
+                              aliases: Mapping[str, str] = CODE_ALIASES) -> DataFrame:
+    """Employee codes listed more than once in the employee master."""
+    return audits.employee_master_conflicts(Warehouse(spark, root).employeedata, aliases)
+
+
+def stores_missing_from_master(spark: SparkSession, root: str) -> DataFrame:
+    """Store codes that sell or have targets but no store master row."""
+    wh = Warehouse(spark, root)
+    return audits.stores_missing_from_master(
+        wh.sales_details, [wh.target_till_dec, wh.offer_otc_target, wh.fofo_targets],
+        wh.store_master)
+
+
+def employees_missing_from_master(spark: SparkSession, root: str,
+                                  aliases: Mapping[str, str] = CODE_ALIASES,
+                                  store_cutoff: int = STORE_CUTOFF) -> DataFrame:
+    """Employee codes billing in company stores that the employee master lacks."""
+    wh = Warehouse(spark, root)
+    return audits.employees_missing_from_master(
+        wh.sales_details, masters.employee_master(wh.employeedata, aliases), aliases, store_cutoff)
+
+
+def product_name_variants(spark: SparkSession, root: str,
+                          products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
+    """Product codes sold under more than one name spelling."""
+    return audits.product_name_variants(Warehouse(spark, root).offer_otc_sale, products)
+
+
+def unmatched_store_days(spark: SparkSession, root: str) -> DataFrame:
+    """Store days with a target but no sales, or sales but no target."""
+    wh = Warehouse(spark, root)
+    t = targets.unified_targets(wh.target_till_dec, wh.offer_otc_target, wh.fofo_targets)
+    return audits.unmatched_store_days(
+        t, daily_ops.store_daily_sales(extracts.sales_rows(wh.sales_details)))
+
+
+# --- history ----------------------------------------------------------------------
+
+def late_sales_restatement(spark: SparkSession, root: str,
+                           as_of: dt.datetime | str | None = None,
+                           report_date: DateLike = None) -> DataFrame:
+    """Per store day, sales loaded after ``as_of`` for bills dated before it.
+
+    ``as_of`` defaults to the end of the report date, when its report ran.
+    """
+    wh = Warehouse(spark, root)
+    t = as_utc_timestamp(as_of) if as_of is not None else default_as_of(
+        resolve_report_date(wh, report_date))
+    return history.late_sales_restatement(wh.sales_details, t)
+
+
+def employee_scorecard_as_of(spark: SparkSession, root: str, report_date: DateLike = None,
+                             as_of: dt.datetime | str | None = None,
+                             aliases: Mapping[str, str] = CODE_ALIASES,
+                             store_cutoff: int = STORE_CUTOFF) -> DataFrame:
+    """The employee scorecard as it stood at load time ``as_of`` (default: the
+    end of the report date)."""
+    wh = Warehouse(spark, root)
+    d = resolve_report_date(wh, report_date)
+    t = as_utc_timestamp(as_of) if as_of is not None else default_as_of(d)
+    return history.employee_scorecard_as_of(wh, d, t, aliases, store_cutoff)
+
+
+def employee_scorecard_backfill(spark: SparkSession, root: str, start: DateLike = None,
+                                end: DateLike = None, aliases: Mapping[str, str] = CODE_ALIASES,
+                                store_cutoff: int = STORE_CUTOFF, publish: bool = True,
+                                output_root: str | None = None) -> DataFrame:
+    """Employee scorecards of every report date from ``start`` to ``end``.
+
+    By default the range is the report date's month up to the report date.
+    With ``publish`` each date's rows are written as the employee scorecard
+    of that date, replacing earlier ones (a date without rows is published
+    empty).
+    """
+    wh = Warehouse(spark, root)
+    last = as_date(end) if end is not None else resolve_report_date(wh, None)
+    first = as_date(start) if start is not None else last.replace(day=1)
+    scorecards = history.employee_scorecard_backfill(wh, first, last, aliases, store_cutoff)
+    if not publish:
+        return scorecards
+    snapshots = SnapshotStore(spark, reports_root(spark, output_root))
+    run_id = new_run_id()
+    counts = snapshots.write("employee_scorecard", scorecards, run_id, date_col="date")
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    snapshots.commit("employee_scorecard", run_id, days, scorecards.schema, counts)
+    written = snapshots.read_run("employee_scorecard", run_id, None, scorecards.schema)
+    return written.drop("report_date")
+
+
+# --- streams ----------------------------------------------------------------------
+
+def store_daily_sales_stream(spark: SparkSession, root: str,
+                             stream_root: str | None = None) -> DataFrame:
+    """Store daily totals kept current from the sales table read as a stream."""
+    return live.store_daily_sales_stream(spark, root, stream_root)
+
+
+def employee_daily_sales_stream(spark: SparkSession, root: str,
+                                stream_root: str | None = None) -> DataFrame:
+    """Employee daily totals kept current from the sales table read as a stream."""
+    return live.employee_daily_sales_stream(spark, root, base=stream_root)
+
+
+def live_employee_scorecard(spark: SparkSession, root: str, report_date: DateLike = None,
+                            stream_root: str | None = None,
+                            output_root: str | None = None) -> DataFrame:
+    """The employee scorecard of the report date kept current from the sales stream."""
+    d = resolve_report_date(Warehouse(spark, root), report_date)
+    return live.live_employee_scorecard(spark, root, d, base=stream_root,
+                                        output_root=reports_root(spark, output_root))

@@ -126,6 +126,22 @@ class SnapshotStore:
         self.commit(kind, run_id, [report_date], df.schema, counts)
         return counts.get(report_date, 0)
 
+    def read_run(self, kind: str, run_id: str, report_date: dt.date | None,
+                 schema: T.StructType) -> DataFrame:
+        """Rows written by run ``run_id`` of ``kind``, published or not.
+
+        With ``report_date`` only that date's rows; otherwise every date's,
+        with the ``report_date`` column.
+        """
+        path = self._data_path(kind, run_id)
+        if report_date is None:
+            full = T.StructType(schema.fields + [T.StructField(DATE_PARTITION, T.DateType())])
+            return self.spark.read.schema(full).parquet(path)
+        part = f"{path}/{DATE_PARTITION}={report_date.isoformat()}"
+        if not self._fs.exists(part):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(part)
+
     def latest(self, kind: str, report_date: dt.date) -> dict | None:
         """The commit marker of the published run of a date, or None."""
         names = sorted(n for n in self._fs.list_names(self._commit_dir(kind, report_date))
