@@ -16,7 +16,7 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "storepulse",
+def local_session(cores: int | str = 8, shuffle_partitions: int = 8, app_name: str = "storepulse",
                   **conf: str) -> SparkSession:
     """A local session with the recommended settings, for development and tests."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)

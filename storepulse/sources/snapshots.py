@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 DATE_PARTITION = "report_date"
 
 
-class _FileSystem:
+class HadoopFiles:
     """Metadata operations on the Hadoop file system of the session."""
 
     def __init__(self, spark: SparkSession):
@@ -38,6 +38,10 @@ class _FileSystem:
         path, fs = self._path(p)
         return bool(fs.exists(path))
 
+    def is_dir(self, p: str) -> bool:
+        path, fs = self._path(p)
+        return bool(fs.exists(path)) and bool(fs.getFileStatus(path).isDirectory())
+
     def list_names(self, p: str) -> list[str]:
         path, fs = self._path(p)
         if not fs.exists(path):
@@ -84,7 +88,7 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fs = _FileSystem(spark)
+        self._fs = HadoopFiles(spark)
 
     def _data_path(self, kind: str, run_id: str) -> str:
         return f"{self.root}/{kind}/run={run_id}"

@@ -21,7 +21,7 @@ from storepulse.operators.extracts import date_ranges, report_ranges, sales_rows
 from storepulse.plans.employee_report import employee_scorecard
 from storepulse.schemas import SALES_DETAILS
 from storepulse.session import shared_dir
-from storepulse.sources.snapshots import SnapshotStore
+from storepulse.sources.snapshots import SnapshotStore, HadoopFiles
 from storepulse.sources.warehouse import Warehouse, table_path
 from storepulse.streaming.tables import KeyedStreamTable
 
@@ -36,6 +36,9 @@ def sales_stream(spark: SparkSession, root: str, files_per_batch: int | None = N
     reader = spark.readStream.schema(SALES_DETAILS).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    if HadoopFiles(spark).is_dir(path):
+        return reader.parquet(path)
+    # A single-file table: stream its folder, admitting only that file.
     folder, name = path.rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
 

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from storepulse.sources.snapshots import _FileSystem
+from storepulse.sources.snapshots import HadoopFiles
 
 BATCH = "_batch"
 
@@ -32,7 +32,7 @@ class KeyedStreamTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self._fs = _FileSystem(spark)
+        self._fs = HadoopFiles(spark)
 
     def _markers(self) -> dict[int, dict]:
         found: dict[int, dict] = {}
