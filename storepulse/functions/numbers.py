@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+from storepulse.functions.sqltext import ratio_sql, whole_sql
+
 ColumnLike = Column | str
 
 
@@ -24,6 +26,8 @@ def whole(c: ColumnLike) -> Column:
 
     This is how every sales measure and target enters a sum.
     """
+    if isinstance(c, str):
+        return F.expr(whole_sql(c))
     return F.coalesce(_col(c).cast("long"), F.lit(0).cast("long"))
 
 
@@ -44,6 +48,8 @@ def ratio(num: ColumnLike, den: ColumnLike, places: int | None = 2,
     toward zero instead of rounding.  0/0 gives 0; any other division by zero
     gives NULL, never infinity or an error.  Negative zero is written as 0.
     """
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(ratio_sql(num, den, places, percent))
     n, d = _col(num), _col(den)
     q = F.try_divide(n.cast("double"), d.cast("double"))
     if percent:

@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 
 from storepulse.config import TRACKED_PRODUCTS
+from storepulse.functions.sqltext import ident, string_literal
 from storepulse.functions.text import (
-    card_key_for_store, html_escape, money_text, whole_number_text,
+    HTML_ENTITIES, card_key_for_store, money_text, whole_number_text,
 )
 
 PERIOD_SUFFIXES = ("", "_mtd", "_lmtd")
@@ -84,21 +85,26 @@ EMPLOYEE_MONEY = ("amount", "gensale", "offersale", "otcsale")
 EMPLOYEE_RATIOS = ("aov", "asp", "basket_size")
 
 
-def cell_text(c: Column, kind: str) -> Column:
-    """Display text of one card cell; a missing ratio shows ``n/a``."""
-    if kind == "money":
-        return F.coalesce(money_text(c), F.lit("n/a"))
-    if kind == "count":
-        return F.coalesce(c.cast("long").cast("string"), F.lit("n/a"))
-    if kind == "whole":
-        return F.coalesce(F.format_number(c, 0), F.lit("n/a"))
-    if kind == "ratio":
-        return F.coalesce(F.format_number(c, 2), F.lit("n/a"))
-    if kind == "percent":
-        return F.coalesce(F.concat(F.format_number(c, 2), F.lit(" %")), F.lit("n/a"))
-    if kind == "truncated":
-        return whole_number_text(c)
-    raise ValueError(kind)
+def cell_text(column: str, kind: str) -> str:
+    """SQL text of one card cell's display text; a missing value shows ``n/a``."""
+    c = ident(column)
+    text = {
+        "money": f"format_number(CAST({c} AS BIGINT), 0)",
+        "count": f"CAST(CAST({c} AS BIGINT) AS STRING)",
+        "whole": f"format_number({c}, 0)",
+        "ratio": f"format_number({c}, 2)",
+        "percent": f"concat(format_number({c}, 2), ' %')",
+        "truncated": f"CAST(CAST({c} AS BIGINT) AS STRING)",
+    }[kind]
+    return f"coalesce({text}, 'n/a')"
+
+
+def escaped(expr: str) -> str:
+    """SQL text escaping ``expr`` for HTML; NULL becomes the empty string."""
+    out = f"coalesce(CAST({expr} AS STRING), '')"
+    for ch, entity in HTML_ENTITIES:
+        out = f"replace({out}, {string_literal(ch)}, {string_literal(entity)})"
+    return out
 
 
 # --- display text -----------------------------------------------------------------
@@ -184,9 +190,9 @@ _STYLE = ("body{font-family:Arial,sans-serif;margin:0;padding:16px;width:680px}"
           "td.lbl{text-align:left}")
 
 
-def _table(layout: Sequence[Line]) -> list[Column]:
-    parts: list[Column] = [F.lit("<table><thead><tr><th>Type</th><th>Parameter</th>"
-                                 "<th>Day</th><th>MTD</th><th>LMTD</th></tr></thead><tbody>")]
+def _table(layout: Sequence[Line]) -> list[str]:
+    parts = [string_literal("<table><thead><tr><th>Type</th><th>Parameter</th>"
+                            "<th>Day</th><th>MTD</th><th>LMTD</th></tr></thead><tbody>")]
     spans: dict[str, int] = {}
     for ln in layout:
         spans[ln.section] = spans.get(ln.section, 0) + 1
@@ -197,33 +203,35 @@ def _table(layout: Sequence[Line]) -> list[Column]:
             seen.add(ln.section)
             head += (f'<td class="sec" rowspan="{spans[ln.section]}">'
                      f"{SECTION_TITLES[ln.section]}</td>")
-        parts.append(F.lit(f'{head}<td class="lbl">{ln.label}</td>'))
+        parts.append(string_literal(f'{head}<td class="lbl">{ln.label}</td>'))
         for s in PERIOD_SUFFIXES:
-            parts += [F.lit("<td>"), html_escape(cell_text(F.col(ln.parameter + s), ln.kind)),
-                      F.lit("</td>")]
-        parts.append(F.lit("</tr>"))
-    parts.append(F.lit("</tbody></table>"))
+            parts += ["'<td>'", escaped(cell_text(ln.parameter + s, ln.kind)), "'</td>'"]
+        parts.append("'</tr>'")
+    parts.append("'</tbody></table>'")
     return parts
 
 
-def _document(title: str, header: list[Column], layout: Sequence[Line]) -> Column:
-    return F.concat(
-        F.lit(f'<!DOCTYPE html><html><head><meta charset="utf-8"><title>{title}</title>'
-              f"<style>{_STYLE}</style></head><body><h1>{title}</h1>"),
-        *header, *_table(layout), F.lit("</body></html>"))
+def _document(title: str, header: list[str], layout: Sequence[Line]) -> Column:
+    """The whole card as one ``concat`` expression."""
+    opening = string_literal(
+        f'<!DOCTYPE html><html><head><meta charset="utf-8"><title>{title}</title>'
+        f"<style>{_STYLE}</style></head><body><h1>{title}</h1>")
+    parts = [opening, *header, *_table(layout), "'</body></html>'"]
+    return F.expr("concat(" + ", ".join(parts) + ")")
 
 
-def _pair(label_a: str, a: Column, label_b: str, b: Column) -> list[Column]:
-    return [F.lit(f'<div class="hdr"><strong>{label_a}: '), html_escape(a),
-            F.lit(f"</strong><strong>{label_b}: "), html_escape(b), F.lit("</strong></div>")]
+def _pair(label_a: str, a: str, label_b: str, b: str) -> list[str]:
+    return [string_literal(f'<div class="hdr"><strong>{label_a}: '), escaped(a),
+            string_literal(f"</strong><strong>{label_b}: "), escaped(b),
+            "'</strong></div>'"]
 
 
 def store_report_cards(scorecard: DataFrame,
                        products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
     """One HTML card per store card key: (card_key, date, store, html)."""
     rows = _one_row_per_key(with_store_card_key(scorecard))
-    header = (_pair("Date", F.date_format("date", "dd-MMMM-yyyy"), "Store Name", F.col("branch"))
-              + _pair("ASM/CSM Name", F.col("asms"), "Store Code", F.col("store")))
+    header = (_pair("Date", "date_format(`date`, 'dd-MMMM-yyyy')", "Store Name", "`branch`")
+              + _pair("ASM/CSM Name", "`asms`", "Store Code", "`store`"))
     html = _document("Store Level Daily Report", header, store_layout(products))
     return rows.select("card_key", "date", "store", html.alias("html"))
 
@@ -231,9 +239,9 @@ def store_report_cards(scorecard: DataFrame,
 def employee_report_cards(scorecard: DataFrame) -> DataFrame:
     """One HTML card per employee code: (card_key, date, empcode, store, html)."""
     rows = _one_row_per_key(with_employee_card_key(scorecard))
-    header = (_pair("Date", F.date_format("date", "yyyy-MM-dd"), "Employee Name", F.col("empname"))
-              + _pair("Employee Code", F.col("empcode"), "ASM/CSM Name", F.col("asms"))
-              + [F.lit('<div class="hdr"><strong>Store Name: '), html_escape(F.col("branch")),
-                 F.lit("</strong></div>")])
+    header = (_pair("Date", "date_format(`date`, 'yyyy-MM-dd')", "Employee Name", "`empname`")
+              + _pair("Employee Code", "`empcode`", "ASM/CSM Name", "`asms`")
+              + [string_literal('<div class="hdr"><strong>Store Name: '), escaped("`branch`"),
+                 "'</strong></div>'"])
     html = _document("Employee Level Daily Report", header, EMPLOYEE_LAYOUT)
     return rows.select("card_key", "date", "empcode", "store", html.alias("html"))

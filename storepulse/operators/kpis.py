@@ -16,34 +16,32 @@ STORE_KPIS: tuple[str, ...] = (
 EMPLOYEE_KPIS: tuple[str, ...] = ("aov", "asp", "basket_size")
 
 
-def _c(name: str, suffix: str) -> Column:
-    return F.col(name + suffix)
-
-
 def store_kpis(suffix: str = "", truncate_aov: bool = False) -> list[Column]:
     """The nine store KPIs from the sums named with ``suffix``.
 
     ``truncate_aov`` truncates the average bill value toward zero (the day
     value of the store card); otherwise it is rounded half to even.
     """
-    amount = _c("amount", suffix)
+    s = suffix
+    amount = "amount" + s
     return [
-        ratio(amount, _c("billnumber", suffix), None if truncate_aov else 0).alias("aov" + suffix),
-        ratio(amount, _c("daytargetmultiplier", suffix), 2, percent=True).alias("achievement" + suffix),
-        (_c("daytargetmultiplier", suffix) - amount).cast("long").alias("sales_delta" + suffix),
-        ratio(amount, _c("quantity", suffix), 2).alias("asp" + suffix),
-        ratio(_c("quantity", suffix), _c("billnumber", suffix), 2).alias("basket_size" + suffix),
-        ratio(_c("newcustsale", suffix), amount, 2, percent=True).alias("new_cust_contri" + suffix),
-        ratio(_c("offersale", suffix), amount, 2, percent=True).alias("offer_contri" + suffix),
-        ratio(_c("otcsale", suffix), amount, 2, percent=True).alias("otc_contri" + suffix),
-        ratio(_c("gensale", suffix), amount, 2, percent=True).alias("generic_contri" + suffix),
+        ratio(amount, "billnumber" + s, None if truncate_aov else 0).alias("aov" + s),
+        ratio(amount, "daytargetmultiplier" + s, 2, percent=True).alias("achievement" + s),
+        F.expr(f"CAST(`daytargetmultiplier{s}` - `{amount}` AS BIGINT)").alias("sales_delta" + s),
+        ratio(amount, "quantity" + s, 2).alias("asp" + s),
+        ratio("quantity" + s, "billnumber" + s, 2).alias("basket_size" + s),
+        ratio("newcustsale" + s, amount, 2, percent=True).alias("new_cust_contri" + s),
+        ratio("offersale" + s, amount, 2, percent=True).alias("offer_contri" + s),
+        ratio("otcsale" + s, amount, 2, percent=True).alias("otc_contri" + s),
+        ratio("gensale" + s, amount, 2, percent=True).alias("generic_contri" + s),
     ]
 
 
 def employee_kpis(suffix: str = "") -> list[Column]:
     """Average bill value (whole), selling price and basket size (2 places)."""
+    s = suffix
     return [
-        ratio(_c("amount", suffix), _c("billnumber", suffix), 0).alias("aov" + suffix),
-        ratio(_c("amount", suffix), _c("quantity", suffix), 2).alias("asp" + suffix),
-        ratio(_c("quantity", suffix), _c("billnumber", suffix), 2).alias("basket_size" + suffix),
+        ratio("amount" + s, "billnumber" + s, 0).alias("aov" + s),
+        ratio("amount" + s, "quantity" + s, 2).alias("asp" + s),
+        ratio("quantity" + s, "billnumber" + s, 2).alias("basket_size" + s),
     ]

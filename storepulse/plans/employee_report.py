@@ -15,10 +15,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from storepulse.config import CODE_ALIASES, STORE_CUTOFF
 from storepulse.functions.dates import PeriodBounds, in_period, period_bounds
+from storepulse.functions.sqltext import between_sql, date_literal, ident
 from storepulse.operators.daily import employee_rows
 from storepulse.operators.extracts import report_ranges, sales_in_ranges
 from storepulse.operators.kpis import EMPLOYEE_KPIS, employee_kpis
@@ -48,11 +49,12 @@ def employee_period_totals(daily: DataFrame, report_date: dt.date) -> DataFrame:
 
 
 def _store_employee_sums(rows: DataFrame, bounds: PeriodBounds) -> DataFrame:
-    d = F.col("billdate")
-    aggs: list[Column] = [F.max(in_period(d, bounds, "day")).alias("in_day")]
+    aggs: list[Column] = [F.expr(f"max(billdate = {date_literal(bounds.report_date)})").alias("in_day")]
     for p, s in SUFFIXES.items():
-        cond = in_period(d, bounds, p)
-        aggs.extend(F.sum(F.when(cond, F.col(m))).alias(m + s) for m in EMPLOYEE_MEASURES)
+        lo, hi = bounds.periods()[p]
+        cond = between_sql("billdate", lo, hi)
+        aggs.extend(F.expr(f"sum(CASE WHEN {cond} THEN {ident(m)} END)").alias(m + s)
+                    for m in EMPLOYEE_MEASURES)
     return rows.groupBy("store", "empcode").agg(*aggs)
 
 
@@ -68,12 +70,10 @@ def employee_scorecard(rows: DataFrame, employeedata: DataFrame, store_master: D
     b = period_bounds(report_date)
     in_any = in_period(F.col("billdate"), b, "mtd") | in_period(F.col("billdate"), b, "lmtd")
     sums = _store_employee_sums(rows.where(in_any), b)
-    per_employee = Window.partitionBy("empcode")
-    zero = F.lit(0).cast("long")
     totals = sums.select(
         "store", "empcode", "in_day", *[F.col(m) for m in EMPLOYEE_MEASURES],
-        *[F.coalesce(F.sum(m + s).over(per_employee), zero).cast("long").alias(m + s)
-          for s in ("_mtd", "_lmtd") for m in EMPLOYEE_MEASURES])
+        *[F.expr(f"coalesce(CAST(sum({ident(m + s)}) OVER (PARTITION BY empcode) AS BIGINT), 0L)")
+          .alias(m + s) for s in ("_mtd", "_lmtd") for m in EMPLOYEE_MEASURES])
     day = totals.where(F.col("in_day"))
     with_kpis = day.select("*", *[k for s in SUFFIXES.values() for k in employee_kpis(s)])
     master = employee_master(employeedata, aliases).select("empcode", "empname", "wtspnumber")

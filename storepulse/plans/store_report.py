@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from storepulse.config import TRACKED_PRODUCTS
 from storepulse.functions.dates import PeriodBounds, in_period, period_bounds
 from storepulse.functions.numbers import ratio
+from storepulse.functions.sqltext import between_sql, ident
 from storepulse.operators.daily import (
     product_column, store_daily_sales, tracked_product_quantities,
 )
@@ -80,12 +81,14 @@ def _fused_period_sums(facts: DataFrame, bounds: PeriodBounds, cols: Sequence[st
                        periods: Sequence[str]) -> DataFrame:
     """One row per store with ``<col><suffix>`` sums for each period, plus
     ``in_<period>`` flags telling whether the store has a row in it."""
-    d = F.col("date")
     aggs: list[Column] = []
     for p in periods:
-        cond = in_period(d, bounds, p)
-        aggs.append(F.max(cond).alias(f"in_{p}"))
-        aggs.extend(F.sum(F.when(cond, F.col(c))).alias(c + PERIOD_SUFFIXES[p]) for c in cols)
+        lo, hi = bounds.periods()[p]
+        cond = between_sql("date", lo, hi)
+        aggs.append(F.expr(f"max({cond})").alias(f"in_{p}"))
+        aggs.extend(F.expr(f"sum(CASE WHEN {cond} THEN {ident(c)} END)").alias(c + PERIOD_SUFFIXES[p])
+                    for c in cols)
+    d = F.col("date")
     in_any = in_period(d, bounds, "mtd") | in_period(d, bounds, "lmtd")
     return facts.where(in_any).groupBy("store").agg(*aggs)
 
@@ -93,7 +96,7 @@ def _fused_period_sums(facts: DataFrame, bounds: PeriodBounds, cols: Sequence[st
 def _whole_period(cols: Sequence[str], suffix: str) -> list[Column]:
     """Period sums as whole numbers: targets and products truncated after
     summing, an absent period as 0."""
-    return [F.coalesce(F.col(c + suffix).cast("long"), F.lit(0).cast("long")).alias(c + suffix)
+    return [F.expr(f"coalesce(CAST({ident(c + suffix)} AS BIGINT), 0L)").alias(c + suffix)
             for c in cols]
 
 

@@ -21,7 +21,7 @@ def sale(billdate: str, store, username, amount=0.0, quantity=0.0, billnumber=0.
     return row
 
 
-def _as(field, value):
+def as_field_value(field, value):
     if value is not None and isinstance(field.dataType, DoubleType):
         return float(value)
     return value
@@ -31,6 +31,6 @@ def write_tables(spark, root: str, tables: dict[str, list[dict]]) -> str:
     """Writes every warehouse table below ``root``; tables not given are empty."""
     for name, schema in TABLES.items():
         rows = tables.get(name, [])
-        data = [tuple(_as(f, r.get(f.name)) for f in schema.fields) for r in rows]
+        data = [tuple(as_field_value(f, r.get(f.name)) for f in schema.fields) for r in rows]
         spark.createDataFrame(data, schema).coalesce(1).write.parquet(f"{root}/{name}.parquet")
     return root

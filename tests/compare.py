@@ -74,3 +74,14 @@ def differences(spark_df, con, sql: str, limit: int = 5) -> list[str]:
     for r in missing:
         problems.append(f"only in sql:   {r}")
     return problems
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df``, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
