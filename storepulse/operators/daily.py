@@ -22,6 +22,17 @@ def store_daily_sales(rows: DataFrame) -> DataFrame:
         *[F.sum(m).alias(m) for m in STORE_MEASURES])
 
 
+def login_daily_sales(rows: DataFrame) -> DataFrame:
+    """Sums the ten store measures by (billdate, store, username).
+
+    Both reports can be derived from this one aggregate -- the store sums by
+    adding over logins, the employee sums by reading each login's code --
+    so a run that builds both scans the sales rows once.
+    """
+    return rows.groupBy("billdate", "store", "username").agg(
+        *[F.sum(m).alias(m) for m in STORE_MEASURES])
+
+
 def product_column(code: int) -> str:
     return f"prod_{code}"
 

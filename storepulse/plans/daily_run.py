@@ -1,8 +1,10 @@
 """The whole daily run: both scorecards, their cards and the delivery outbox.
 
-The two scorecards are computed once and written first; cards, card keys
-and the outbox are then derived from the written scorecards, which cuts
-their lineage and avoids computing a scorecard twice.  All five outputs
+The sales rows of the report's periods are scanned once and summed by
+(bill date, store, login); that small table is written with the run and
+feeds both scorecards.  The scorecards are written next, and cards, card
+keys and the outbox are derived from the written scorecards, which cuts
+their lineage and avoids computing anything twice.  All five outputs
 are written under one run id and published together at the end, so a run
 that stops midway leaves the previously published outputs in place and a
 rerun publishes one clean set.
@@ -18,8 +20,11 @@ from pyspark.sql import types as T
 from storepulse.config import ReportParams
 from storepulse.operators import cards, delivery
 from storepulse.operators.masters import employee_master
-from storepulse.plans.employee_report import daily_employee_scorecard
-from storepulse.plans.store_report import daily_store_scorecard
+from storepulse.functions.dates import period_bounds
+from storepulse.operators.daily import employee_rows, login_daily_sales
+from storepulse.operators.extracts import report_ranges, sales_in_ranges
+from storepulse.plans.employee_report import employee_scorecard
+from storepulse.plans.store_report import report_day_facts, store_scorecard
 from storepulse.sources.snapshots import SnapshotStore, new_run_id
 from storepulse.sources.warehouse import Warehouse
 
@@ -53,9 +58,15 @@ def run_daily_report(spark: SparkSession, wh: Warehouse, params: ReportParams,
         written[kind] = (df.schema, counts)
         return store.read_run(kind, run_id, d, df.schema)
 
-    store_sc = write("store_scorecard", daily_store_scorecard(wh, d, params.products))
+    bounds = period_bounds(d)
+    typed = sales_in_ranges(wh.sales_details, report_ranges(bounds))
+    logins = write("sales_by_login", login_daily_sales(typed))
+    facts = report_day_facts(wh, bounds, params.products, sales=logins)
+    store_sc = write("store_scorecard",
+                     store_scorecard(facts, wh.store_master, d, params.products))
+    emp_rows = employee_rows(logins, params.aliases, params.store_cutoff)
     emp_sc = write("employee_scorecard",
-                   daily_employee_scorecard(wh, d, params.aliases, params.store_cutoff))
+                   employee_scorecard(emp_rows, wh.employeedata, wh.store_master, d, params.aliases))
     write("store_cards", cards.store_report_cards(store_sc, params.products))
     write("employee_cards", cards.employee_report_cards(emp_sc))
     write("outbox", outbox_for(wh, store_sc, emp_sc, params))

@@ -66,12 +66,19 @@ def store_day_facts(wh: Warehouse, products: Sequence[int] = TRACKED_PRODUCTS) -
 
 
 def report_day_facts(wh: Warehouse, bounds: PeriodBounds,
-                     products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
-    """Store day facts of the dates in the periods of one report date."""
+                     products: Sequence[int] = TRACKED_PRODUCTS,
+                     sales: DataFrame | None = None) -> DataFrame:
+    """Store day facts of the dates in the periods of one report date.
+
+    ``sales`` replaces the typed sales rows of those dates, for instance by
+    their sums per login.
+    """
     ranges = report_ranges(bounds)
     targets = unified_targets(wh.target_till_dec, wh.offer_otc_target, wh.fofo_targets,
                               bounds.lmtd_start, bounds.report_date)
-    daily = store_daily_sales(sales_in_ranges(wh.sales_details, ranges))
+    if sales is None:
+        sales = sales_in_ranges(wh.sales_details, ranges)
+    daily = store_daily_sales(sales)
     quantities = tracked_product_quantities(product_lines_in_ranges(wh.offer_otc_sale, ranges),
                                             products, truncate=False)
     return _facts(targets, daily, quantities, products)

@@ -99,3 +99,23 @@ def test_jdbc_read_with_partitions(spark, tmp_path):
     pushed = back.where("storecode > 15")
     assert pushed.count() == 5
     assert "PushedFilters: [*IsNotNull(STORECODE), *GreaterThan(STORECODE,15)]" in plan_text(pushed)
+
+
+def test_daily_run_publishes_the_same_results_as_the_queries(spark, tmp_path):
+    from storepulse.plans.common_sql import with_report_date
+    from storepulse.plans.employee_report_sql import DAILY_EMPLOYEE_SCORECARD_SQL
+    from storepulse.plans.presentation_sql import DELIVERY_OUTBOX_SQL
+    from storepulse.plans.store_report_sql import DAILY_STORE_SCORECARD_SQL
+    from tests.compare import data_dir, differences, duckdb_over
+
+    root = data_dir("sf0.01")
+    day = dt.date(2026, 11, 17)
+    out = str(tmp_path / "reports")
+    jobs.daily_report_run(spark, root, day, output_root=out).collect()
+    store = SnapshotStore(spark, out)
+    con = duckdb_over(root)
+    for kind, sql in (("store_scorecard", DAILY_STORE_SCORECARD_SQL),
+                      ("employee_scorecard", DAILY_EMPLOYEE_SCORECARD_SQL),
+                      ("outbox", DELIVERY_OUTBOX_SQL)):
+        assert differences(store.read(kind, day), con, with_report_date(sql, day)) == [], kind
+    assert store.read("store_cards", day).count() == jobs.store_card_keys(spark, root, day).count()
