@@ -17,8 +17,9 @@ PARAMS = "WITH params AS (SELECT max(billdate) AS d FROM sales_details)"
 
 
 def with_report_date(sql: str, report_date: dt.date) -> str:
-    """The statement with its report date fixed to ``report_date``."""
-    return sql.replace(PARAMS, f"WITH params AS (SELECT DATE '{report_date.isoformat()}' AS d)", 1)
+    """The statement with its report date fixed to ``report_date``, in every
+    nested statement."""
+    return sql.replace(PARAMS, f"WITH params AS (SELECT DATE '{report_date.isoformat()}' AS d)")
 
 
 # ASCII white space trimmed from codes, logins and date text.

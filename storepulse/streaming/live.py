@@ -105,15 +105,16 @@ def live_employee_scorecard(spark: SparkSession, root: str, report_date: dt.date
     rows = sales_rows(stream.where(date_ranges(F.col("billdate"), ranges)))
     agg = employee_daily_sales(rows, aliases, store_cutoff)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id >= 0:
             table.append(batch, batch_id)
         scorecard = employee_scorecard(table.read(agg.schema), wh.employeedata, wh.store_master,
                                        report_date, aliases)
-        snapshots.publish("live_employee_scorecard", scorecard, report_date)
+        published.append(snapshots.publish("live_employee_scorecard", scorecard, report_date))
 
-    _run(agg, checkpoint, on_batch)
-    if snapshots.latest("live_employee_scorecard", report_date) is None:
-        # No batch ran (nothing new since the last run): publish from the table.
-        on_batch(spark.createDataFrame([], agg.schema), -1)
+    published: list[int] = []
+    _run(agg, checkpoint, publish)
+    if not published:
+        # Nothing new since the last run: publish the scorecard of the current table.
+        publish(spark.createDataFrame([], agg.schema), -1)
     return snapshots.read("live_employee_scorecard", report_date)

@@ -98,7 +98,8 @@ def test_jdbc_read_with_partitions(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
     pushed = back.where("storecode > 15")
     assert pushed.count() == 5
-    assert "PushedFilters: [*IsNotNull(STORECODE), *GreaterThan(STORECODE,15)]" in plan_text(pushed)
+    # The filter runs in the database: it is part of the SQL Spark sends.
+    assert '("storecode" > 15)' in plan_text(pushed)
 
 
 def test_daily_run_publishes_the_same_results_as_the_queries(spark, tmp_path):
