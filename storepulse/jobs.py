@@ -297,8 +297,8 @@ def delivery_outbox(spark: SparkSession, root: str, report_date: DateLike = None
     d = resolve_report_date(wh, report_date)
     params = ReportParams(d, campaign=campaign, base_url=base_url, ext=ext,
                           fallback_phone=fallback_phone)
-    outbox = daily_run.outbox_for(wh, store_report.daily_store_scorecard(wh, d),
-                                  employee_report.daily_employee_scorecard(wh, d), params)
+    store_sc, employee_sc = daily_run.both_scorecards(wh, params)
+    outbox = daily_run.outbox_for(wh, store_sc, employee_sc, params)
     if not publish:
         return outbox
     snapshots = SnapshotStore(spark, reports_root(spark, output_root))

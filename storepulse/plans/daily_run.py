@@ -42,6 +42,25 @@ def outbox_for(wh: Warehouse, store_scorecard: DataFrame, employee_scorecard: Da
                                     params.campaign, params.base_url, params.ext)
 
 
+def both_scorecards(wh: Warehouse, params: ReportParams,
+                    logins: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The store and employee scorecards of a date from one scan of the sales rows.
+
+    Both are derived from the sums per (bill date, store, login) -- given as
+    ``logins``, or computed, in which case the two plans share that exchange.
+    """
+    bounds = period_bounds(params.report_date)
+    if logins is None:
+        typed = sales_in_ranges(wh.sales_details, report_ranges(bounds))
+        logins = login_daily_sales(typed)
+    facts = report_day_facts(wh, bounds, params.products, sales=logins)
+    store_sc = store_scorecard(facts, wh.store_master, params.report_date, params.products)
+    emp_rows = employee_rows(logins, params.aliases, params.store_cutoff)
+    emp_sc = employee_scorecard(emp_rows, wh.employeedata, wh.store_master, params.report_date,
+                                params.aliases)
+    return store_sc, emp_sc
+
+
 def run_daily_report(spark: SparkSession, wh: Warehouse, params: ReportParams,
                      output_root: str, run_id: str | None = None) -> DataFrame:
     """Writes and publishes the five outputs of ``params.report_date``.
@@ -58,15 +77,11 @@ def run_daily_report(spark: SparkSession, wh: Warehouse, params: ReportParams,
         written[kind] = (df.schema, counts)
         return store.read_run(kind, run_id, d, df.schema)
 
-    bounds = period_bounds(d)
-    typed = sales_in_ranges(wh.sales_details, report_ranges(bounds))
+    typed = sales_in_ranges(wh.sales_details, report_ranges(period_bounds(d)))
     logins = write("sales_by_login", login_daily_sales(typed))
-    facts = report_day_facts(wh, bounds, params.products, sales=logins)
-    store_sc = write("store_scorecard",
-                     store_scorecard(facts, wh.store_master, d, params.products))
-    emp_rows = employee_rows(logins, params.aliases, params.store_cutoff)
-    emp_sc = write("employee_scorecard",
-                   employee_scorecard(emp_rows, wh.employeedata, wh.store_master, d, params.aliases))
+    store_plan, employee_plan = both_scorecards(wh, params, logins)
+    store_sc = write("store_scorecard", store_plan)
+    emp_sc = write("employee_scorecard", employee_plan)
     write("store_cards", cards.store_report_cards(store_sc, params.products))
     write("employee_cards", cards.employee_report_cards(emp_sc))
     write("outbox", outbox_for(wh, store_sc, emp_sc, params))

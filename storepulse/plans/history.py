@@ -26,6 +26,7 @@ from storepulse.operators.kpis import employee_kpis
 from storepulse.operators.masters import employee_master, store_names
 from storepulse.plans.employee_report import SUFFIXES, daily_employee_scorecard, scorecard_columns
 from storepulse.schemas import EMPLOYEE_MEASURES
+from storepulse.session import shared_dir
 from storepulse.sources.warehouse import Warehouse
 
 
@@ -61,13 +62,18 @@ def employee_scorecard_backfill(wh: Warehouse, start: dt.date, end: dt.date,
     typed = sales_in_ranges(wh.sales_details, [(first, end)])
     rows = employee_rows(typed, aliases, store_cutoff)
     sums = [F.sum(m).alias(m) for m in EMPLOYEE_MEASURES]
+    # One aggregate feeds every branch below.  It is checkpointed to the shared
+    # folder, so the sales rows are scanned once, the branches read the small
+    # aggregate, and a lost executor never forces a rescan.
+    shared_dir(wh.spark)
+    daily = rows.groupBy("billdate", "store", "empcode").agg(*sums).checkpoint()
 
     # Day rows: one per (report date, store, employee) with sales on that date.
-    day = (rows.where(F.col("billdate").between(F.lit(start), F.lit(end)))
-           .groupBy(F.col("billdate").alias("date"), "store", "empcode").agg(*sums))
+    day = (daily.where(F.col("billdate").between(F.lit(start), F.lit(end)))
+           .withColumnRenamed("billdate", "date"))
 
     # Running sums of each employee's month, across stores.
-    per_day = rows.groupBy("empcode", "billdate").agg(*sums).withColumn(
+    per_day = daily.groupBy("empcode", "billdate").agg(*sums).withColumn(
         "month", F.trunc("billdate", "month"))
     running = Window.partitionBy("empcode", "month").orderBy("billdate").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
