@@ -22,7 +22,7 @@ from storepulse.functions.text import employee_code_from_login
 from storepulse.operators import audits, cards, delivery
 from storepulse.operators import daily as daily_ops
 from storepulse.operators import extracts, masters, targets
-from storepulse.plans import daily_run, employee_report, history, store_report
+from storepulse.plans import daily_run, employee_report, history, manager_report, store_report
 from storepulse.session import shared_dir
 from storepulse.sources.snapshots import SnapshotStore, new_run_id
 from storepulse.sources.warehouse import Warehouse
@@ -152,6 +152,23 @@ def store_month_totals(spark: SparkSession, root: str,
     return store_report.store_month_totals(facts, products)
 
 
+def area_manager_scorecard(spark: SparkSession, root: str,
+                           report_date: DateLike = None) -> DataFrame:
+    """MTD and LMTD sales, targets, achievement and growth per area manager."""
+    wh = Warehouse(spark, root)
+    d = resolve_report_date(wh, report_date)
+    facts = store_report.report_day_facts(wh, period_bounds(d))
+    totals = store_report.store_period_totals(facts, d)
+    return manager_report.area_manager_scorecard(totals, wh.store_master, d)
+
+
+def store_achievement_ranking(spark: SparkSession, root: str, report_date: DateLike = None,
+                              top: int = 5) -> DataFrame:
+    """The top stores of each area manager by MTD target achievement."""
+    return manager_report.store_achievement_ranking(
+        _store_scorecard(spark, root, report_date), top)
+
+
 # --- employee report ------------------------------------------------------------
 
 def _employee_daily(wh: Warehouse, aliases: Mapping[str, str], store_cutoff: int) -> DataFrame:

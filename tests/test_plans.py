@@ -17,7 +17,8 @@ PLAIN_JOBS = [
     "employee_report_cards", "recipient_directory", "sales_input_audit", "product_input_audit",
     "duplicate_target_days", "employee_master_conflicts", "stores_missing_from_master",
     "employees_missing_from_master", "product_name_variants", "unmatched_store_days",
-    "late_sales_restatement", "employee_scorecard_as_of",
+    "late_sales_restatement", "employee_scorecard_as_of", "area_manager_scorecard",
+    "store_achievement_ranking",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",

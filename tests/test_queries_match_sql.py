@@ -8,8 +8,8 @@ import pytest
 
 from storepulse import jobs
 from storepulse.plans import (
-    audits_sql, employee_report_sql, extracts_sql, history_sql, presentation_sql,
-    store_report_sql,
+    audits_sql, employee_report_sql, extracts_sql, history_sql, manager_report_sql,
+    presentation_sql, store_report_sql,
 )
 from tests.compare import data_dir, differences, duckdb_over
 
@@ -55,6 +55,8 @@ CASES = {
     "store_daily_sales_stream": store_report_sql.STORE_DAILY_SALES_SQL,
     "employee_daily_sales_stream": employee_report_sql.EMPLOYEE_DAILY_SALES_SQL,
     "live_employee_scorecard": employee_report_sql.DAILY_EMPLOYEE_SCORECARD_SQL,
+    "area_manager_scorecard": manager_report_sql.AREA_MANAGER_SCORECARD_SQL,
+    "store_achievement_ranking": manager_report_sql.STORE_ACHIEVEMENT_RANKING_SQL,
 }
 
 
