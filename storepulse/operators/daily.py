@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from storepulse.functions.numbers import decimal_cents
+from storepulse.operators.cleaning import keep_products, keep_stores_below
 from storepulse.functions.text import employee_code_from_login
 from storepulse.schemas import EMPLOYEE_MEASURES, STORE_MEASURES
 
@@ -45,7 +46,7 @@ def tracked_product_quantities(lines: DataFrame, products: Sequence[int],
     it did not sell; truncated toward zero to a whole number, or kept as
     ``decimal(18,2)``.  Products are told apart by code, never by name.
     """
-    tracked = lines.where(F.col("productcode").isin(list(products)))
+    tracked = keep_products(lines, products)
     zero = F.lit(0).cast("decimal(18,2)")
     sums = [
         F.sum(F.when(F.col("productcode") == F.lit(c), decimal_cents("quantity")).otherwise(zero))
@@ -63,7 +64,7 @@ def with_employee_code(rows: DataFrame, aliases: Mapping[str, str]) -> DataFrame
 
 def employee_rows(rows: DataFrame, aliases: Mapping[str, str], store_cutoff: int) -> DataFrame:
     """Typed sales rows of company stores with a usable employee code."""
-    return (with_employee_code(rows.where(F.col("store") < F.lit(store_cutoff)), aliases)
+    return (with_employee_code(keep_stores_below(rows, store_cutoff), aliases)
             .where(F.col("empcode").isNotNull()))
 
 

@@ -20,6 +20,7 @@ from storepulse.config import TRACKED_PRODUCTS
 from storepulse.functions.dates import PeriodBounds, in_period, period_bounds
 from storepulse.functions.numbers import ratio
 from storepulse.functions.sqltext import between_sql, ident
+from storepulse.operators.cleaning import keep_positive_sales
 from storepulse.operators.daily import (
     product_column, store_daily_sales, tracked_product_quantities,
 )
@@ -141,7 +142,7 @@ def store_scorecard(facts: DataFrame, store_master: DataFrame, report_date: dt.d
     b = period_bounds(report_date)
     cols = period_columns(products)
     sums = _fused_period_sums(facts, b, [*DAY_ONLY_TARGETS, *cols], ["day", "mtd", "lmtd"])
-    day = sums.where(F.col("in_day") & (F.col("amount") > 0))
+    day = keep_positive_sales(sums.where(F.col("in_day")))
     whole_sums = day.select(
         "store", *_whole_period(DAY_ONLY_TARGETS, ""),
         *[c for s in PERIOD_SUFFIXES.values() for c in _whole_period(cols, s)])

@@ -94,3 +94,15 @@ def test_html_escape(spark):
     df = spark.createDataFrame([("A&B <1>",), ('say "hi"',), (None,)], "t string")
     got = [r[0] for r in df.select(html_escape(F.col("t"))).collect()]
     assert got == ["A&amp;B &lt;1&gt;", "say &quot;hi&quot;", ""]
+
+
+def test_truncate_numeric_columns_and_fill_zero(spark):
+    from storepulse.operators.cleaning import fill_zero, truncate_numeric_columns
+
+    df = spark.createDataFrame([(42.44, "x", 7), (float("nan"), None, None)],
+                               "r double, t string, n long")
+    filled = fill_zero(df)
+    assert [tuple(r) for r in filled.collect()] == [(42.44, "x", 7), (0.0, None, 0)]
+    cut = truncate_numeric_columns(filled, exclude=["n"])
+    assert [tuple(r) for r in cut.collect()] == [(42, "x", 7), (0, None, 0)]
+    assert dict(cut.dtypes)["r"] == "bigint"
