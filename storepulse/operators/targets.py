@@ -25,9 +25,9 @@ def _in_dates(df: DataFrame, start: dt.date | None, end: dt.date | None) -> Data
 
 
 def _dedupe_by_day(df: DataFrame) -> DataFrame:
-    # Clustering on (date, store) first satisfies both the de-duplication and
-    # the per-day sum that follows, so the table is shuffled once.
-    return df.repartition("date", "store").dropDuplicates()
+    # De-duplication aggregates partially before its shuffle, so copies of one
+    # row collapse in each task even when a single store day holds most rows.
+    return df.dropDuplicates()
 
 
 def company_targets(target_till_dec: DataFrame, offer_otc_target: DataFrame) -> DataFrame:

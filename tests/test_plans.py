@@ -30,6 +30,9 @@ def test_no_python_udf_or_cartesian_product(spark, name):
     plan = plan_text(getattr(jobs, name)(spark, data_dir("sf0.01")))
     for op in FORBIDDEN:
         assert op not in plan, f"{name}: {op}"
+    # Rows are only shuffled by aggregations and joins, never by an explicit
+    # repartition that would move a hot key's raw rows into one task.
+    assert "REPARTITION_BY_COL" not in plan, name
 
 
 def test_scorecard_scans_are_pruned_and_filtered(spark):
