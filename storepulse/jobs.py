@@ -217,8 +217,7 @@ def daily_employee_scorecard(spark: SparkSession, root: str, report_date: DateLi
     if not publish:
         return scorecard
     snapshots = SnapshotStore(spark, reports_root(spark, output_root))
-    snapshots.publish("employee_scorecard", scorecard, d)
-    return snapshots.read("employee_scorecard", d)
+    return snapshots.publish("employee_scorecard", scorecard, d)
 
 
 def employee_month_totals(spark: SparkSession, root: str,
@@ -319,8 +318,7 @@ def delivery_outbox(spark: SparkSession, root: str, report_date: DateLike = None
     if not publish:
         return outbox
     snapshots = SnapshotStore(spark, reports_root(spark, output_root))
-    snapshots.publish("outbox", outbox, d)
-    return snapshots.read("outbox", d)
+    return snapshots.publish("outbox", outbox, d)
 
 
 def daily_report_run(spark: SparkSession, root: str, report_date: DateLike = None,

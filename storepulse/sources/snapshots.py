@@ -123,12 +123,16 @@ class SnapshotStore:
             self._fs.write_text(f"{self._commit_dir(kind, d)}/{run_id}.json", json.dumps(marker))
 
     def publish(self, kind: str, df: DataFrame, report_date: dt.date,
-                run_id: str | None = None) -> int:
-        """Writes and publishes ``df`` as the output of ``kind`` for one date."""
+                run_id: str | None = None) -> DataFrame:
+        """Writes and publishes ``df`` as the output of ``kind`` for one date.
+
+        Returns the rows this run wrote (not whatever is latest, should
+        another run publish the same date at the same time).
+        """
         run_id = run_id or new_run_id()
         counts = self.write(kind, df, run_id, report_date=report_date)
         self.commit(kind, run_id, [report_date], df.schema, counts)
-        return counts.get(report_date, 0)
+        return self.read_run(kind, run_id, report_date, df.schema)
 
     def read_run(self, kind: str, run_id: str, report_date: dt.date | None,
                  schema: T.StructType) -> DataFrame:

@@ -112,9 +112,9 @@ def live_employee_scorecard(spark: SparkSession, root: str, report_date: dt.date
                                        report_date, aliases)
         published.append(snapshots.publish("live_employee_scorecard", scorecard, report_date))
 
-    published: list[int] = []
+    published: list[DataFrame] = []
     _run(agg, checkpoint, publish)
     if not published:
         # Nothing new since the last run: publish the scorecard of the current table.
         publish(spark.createDataFrame([], agg.schema), -1)
-    return snapshots.read("live_employee_scorecard", report_date)
+    return published[-1]

@@ -1,6 +1,7 @@
 """The worked nine-row case: store and employee scorecards with known values.
 
 The report date is 2023-03-30, so MTD is 1-30 March and LMTD 1-28 February.
+Names, logins and phones are made up for the test.
 """
 
 import datetime as dt

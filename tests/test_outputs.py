@@ -1,5 +1,7 @@
 """Published outputs: reruns replace, empty reruns leave no stale rows,
-other dates stay untouched, and streams resume without recounting."""
+other dates stay untouched, and streams resume without recounting.
+
+Store names, logins and phone numbers are made up for the test."""
 
 import datetime as dt
 
@@ -120,3 +122,36 @@ def test_daily_run_publishes_the_same_results_as_the_queries(spark, tmp_path):
                       ("outbox", DELIVERY_OUTBOX_SQL)):
         assert differences(store.read(kind, day), con, with_report_date(sql, day)) == [], kind
     assert store.read("store_cards", day).count() == jobs.store_card_keys(spark, root, day).count()
+
+
+def test_streams_over_several_batches_equal_the_batch_results(spark, tmp_path):
+    from storepulse.schemas import SALES_DETAILS
+    from storepulse.streaming import live
+    from tests.builders import as_field_value
+    from tests.compare import normalized
+
+    root = str(tmp_path / "shop")
+    write_tables(spark, root, {"store_master": STORES, "employeedata": EMPS,
+                               "target_till_dec": [{"date": D, "store": 1,
+                                                    "daytargetmultiplier": 100.0}]})
+    loads = [
+        [sale("2023-03-30", 1, "11_a", 10.0, 1, 1), sale("2023-02-27", 1, "11_a", 4.0, 1, 1)],
+        [sale("2023-03-30", 1, "11_b", 5.5, 2, 1), sale("2023-03-29", 2, "11_a", 7.0, 1, 1)],
+        # A late row for a day already reported, and the same row twice.
+        [sale("2023-02-27", 1, "11_a", 1.0, 1, 1), sale("2023-03-30", 1, "11_a", 2.0, 1, 1),
+         sale("2023-03-30", 1, "11_a", 2.0, 1, 1)],
+    ]
+    path = f"{root}/sales_details.parquet"
+    spark.createDataFrame([], SALES_DETAILS).write.mode("overwrite").parquet(path)
+    for rows in loads:
+        data = [tuple(as_field_value(f, r.get(f.name)) for f in SALES_DETAILS.fields) for r in rows]
+        spark.createDataFrame(data, SALES_DETAILS).coalesce(1).write.mode("append").parquet(path)
+    base = str(tmp_path / "streams")
+    stream = live.store_daily_sales_stream(spark, root, base, files_per_batch=1)
+    assert normalized(stream.collect()) == normalized(jobs.store_daily_sales(spark, root).collect())
+    emp = live.employee_daily_sales_stream(spark, root, base=base, files_per_batch=1)
+    assert normalized(emp.collect()) == normalized(jobs.employee_daily_sales(spark, root).collect())
+    card = live.live_employee_scorecard(spark, root, D, base=base,
+                                        output_root=str(tmp_path / "out"), files_per_batch=1)
+    want = jobs.daily_employee_scorecard(spark, root, D, publish=False)
+    assert normalized(card.collect()) == normalized(want.collect())
