@@ -147,3 +147,37 @@ class Warehouse:
     def latest_bill_date(self) -> dt.date | None:
         """The latest bill date of the sales table: the default report date."""
         return self.sales_details.agg(F.max("billdate")).first()[0]
+
+
+class JdbcWarehouse(Warehouse):
+    """The seven tables read from a database over JDBC.
+
+    ``tables`` maps a table name to the database table when they differ;
+    ``partitioning`` maps a table name to ``(column, lower, upper, parts)``
+    for a parallel read in range slices.  Every report plan accepts this in
+    place of a :class:`Warehouse`, and its date filters become part of the
+    SQL sent to the database.
+    """
+
+    def __init__(self, spark: SparkSession, url: str,
+                 properties: Mapping[str, str] | None = None,
+                 tables: Mapping[str, str] | None = None,
+                 partitioning: Mapping[str, tuple[str, int, int, int]] | None = None):
+        super().__init__(spark, url, fmt="jdbc")
+        self.url = url
+        self.properties = dict(properties or {})
+        self.tables = dict(tables or {})
+        self.partitioning = dict(partitioning or {})
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            part = self.partitioning.get(name)
+            kwargs = {}
+            if part is not None:
+                col, lo, hi, n = part
+                kwargs = {"partition_column": col, "lower_bound": lo, "upper_bound": hi,
+                          "num_partitions": n}
+            self._cache[name] = read_jdbc_table(self.spark, self.url, name,
+                                                table=self.tables.get(name, name),
+                                                properties=self.properties, **kwargs)
+        return self._cache[name]

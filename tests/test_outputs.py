@@ -155,3 +155,35 @@ def test_streams_over_several_batches_equal_the_batch_results(spark, tmp_path):
                                         output_root=str(tmp_path / "out"), files_per_batch=1)
     want = jobs.daily_employee_scorecard(spark, root, D, publish=False)
     assert normalized(card.collect()) == normalized(want.collect())
+
+
+def test_reports_over_a_jdbc_warehouse_equal_the_parquet_ones(spark, tmp_path):
+    from storepulse.plans.employee_report import daily_employee_scorecard
+    from storepulse.plans.store_report import daily_store_scorecard
+    from storepulse.schemas import TABLES
+    from storepulse.sources.warehouse import JdbcWarehouse, Warehouse
+    from tests.compare import data_dir, normalized
+
+    source = Warehouse(spark, data_dir("sf0.001"))
+    root = str(tmp_path / "copy")
+    url = "jdbc:derby:memory:storepulse_wh;create=true"
+    for name, schema in TABLES.items():
+        text = [f.name for f in schema.fields if f.dataType.typeName() == "string"]
+        # The embedded database stores no NULL in VARCHAR columns written by
+        # Spark, so both copies blank missing text alike.
+        table = source.table(name).fillna("", subset=text) if text else source.table(name)
+        table.write.parquet(f"{root}/{name}.parquet")
+        writer = table.write.format("jdbc").option("url", url).option(
+            "dbtable", name.upper()).mode("overwrite")
+        if text:
+            writer = writer.option("createTableColumnTypes",
+                                   ", ".join(f"{c} VARCHAR(400)" for c in text))
+        writer.save()
+    parquet = Warehouse(spark, root)
+    db = JdbcWarehouse(spark, url, tables={n: n.upper() for n in TABLES},
+                       partitioning={"sales_details": ("alternatestorecode", 0, 200000, 4)})
+    day = dt.date(2026, 12, 15)
+    for plan in (daily_store_scorecard, daily_employee_scorecard):
+        assert normalized(plan(db, day).collect()) == normalized(plan(parquet, day).collect())
+    scan = plan_text(daily_store_scorecard(db, day))
+    assert '"billdate" >= ' in scan
