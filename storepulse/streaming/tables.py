@@ -9,6 +9,10 @@ is the row of each key from its latest committed batch.  A batch replayed
 after a stop finds its marker and is skipped, or, if it stopped before its
 marker, is written again under a new attempt, so no row is lost or counted
 twice.
+
+Every ``compact_every`` batches the current table is written whole as a base
+(``base=<id>/attempt=<uuid>`` and a marker); reads then take the latest
+base and the batches after it, so a read never grows with the stream's age.
 """
 
 from __future__ import annotations
@@ -28,21 +32,27 @@ BATCH = "_batch"
 class KeyedStreamTable:
     """Latest-row-per-key table fed by ``foreachBatch``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
+                 compact_every: int = 50):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
         self._fs = HadoopFiles(spark)
 
-    def _markers(self) -> dict[int, dict]:
+    def _markers(self, folder: str = "_batches") -> dict[int, dict]:
         found: dict[int, dict] = {}
-        for name in sorted(self._fs.list_names(f"{self.path}/_batches")):
+        for name in sorted(self._fs.list_names(f"{self.path}/{folder}")):
             if name.endswith(".json") and not name.startswith("."):
                 batch = int(name.split("-", 1)[0])
                 if batch not in found:
-                    found[batch] = json.loads(self._fs.read_text(f"{self.path}/_batches/{name}"))
+                    found[batch] = json.loads(self._fs.read_text(f"{self.path}/{folder}/{name}"))
         return found
 
+    def base_batches(self) -> list[int]:
+        """The batches through which a compacted base has been written."""
+        return sorted(self._markers("_bases"))
+
     def committed(self, batch_id: int) -> bool:
         return batch_id in self._markers()
 
@@ -55,6 +65,22 @@ class KeyedStreamTable:
         batch.write.mode("errorifexists").parquet(data)
         marker = {"batch": batch_id, "path": data, "schema": batch.schema.json()}
         self._fs.write_text(f"{self.path}/_batches/{batch_id:012d}-{attempt}.json", json.dumps(marker))
+        bases = self._markers("_bases")
+        since = [b for b in self._markers() if b > max(bases, default=-1)]
+        if len(since) >= self.compact_every:
+            self.compact()
+
+    def compact(self) -> None:
+        """Writes the current table whole as a base for later reads."""
+        through = max(self._markers(), default=None)
+        if through is None:
+            return
+        current = self.read()
+        attempt = uuid.uuid4().hex[:12]
+        data = f"{self.path}/base={through:012d}/attempt={attempt}"
+        current.write.mode("errorifexists").parquet(data)
+        marker = {"batch": through, "path": data, "schema": current.schema.json()}
+        self._fs.write_text(f"{self.path}/_bases/{through:012d}-{attempt}.json", json.dumps(marker))
 
     def read(self, empty_schema: T.StructType | None = None) -> DataFrame:
         """The current table: each key's row from its latest committed batch.
@@ -67,9 +93,18 @@ class KeyedStreamTable:
                 raise FileNotFoundError(f"no committed batch in {self.path}")
             return self.spark.createDataFrame([], empty_schema)
         schema = T.StructType.fromJson(json.loads(markers[max(markers)]["schema"]))
-        paths = [m["path"] for _, m in sorted(markers.items())]
-        rows = self.spark.read.schema(schema).parquet(*paths).withColumn(
-            BATCH, F.regexp_extract(F.col("_metadata.file_path"), r"batch=([0-9]+)/", 1).cast("long"))
+        bases = self._markers("_bases")
+        through = max(bases, default=-1)
+        paths = [m["path"] for b, m in sorted(markers.items()) if b > through]
+        parts = []
+        if paths:
+            parts.append(self.spark.read.schema(schema).parquet(*paths).withColumn(
+                BATCH, F.regexp_extract(F.col("_metadata.file_path"), r"batch=([0-9]+)/", 1)
+                .cast("long")))
+        if through >= 0:
+            parts.append(self.spark.read.schema(schema).parquet(bases[through]["path"])
+                         .withColumn(BATCH, F.lit(through).cast("long")))
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         values = [c for c in schema.names if c not in self.keys]
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH)).alias("row"))

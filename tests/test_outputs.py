@@ -187,3 +187,17 @@ def test_reports_over_a_jdbc_warehouse_equal_the_parquet_ones(spark, tmp_path):
         assert normalized(plan(db, day).collect()) == normalized(plan(parquet, day).collect())
     scan = plan_text(daily_store_scorecard(db, day))
     assert '"billdate" >= ' in scan
+
+
+def test_compacted_stream_table_keeps_the_latest_row_per_key(spark, tmp_path):
+    from storepulse.streaming.tables import KeyedStreamTable
+    from tests.compare import normalized
+
+    table = KeyedStreamTable(spark, str(tmp_path / "table"), ["k"], compact_every=2)
+    schema = "k long, v long"
+    batches = [[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 21), (4, 40)], [(1, 12)]]
+    for i, rows in enumerate(batches):
+        table.append(spark.createDataFrame(rows, schema), i)
+    table.append(spark.createDataFrame([(1, 99)], schema), 1)  # a replayed batch is skipped
+    assert normalized(table.read().collect()) == [(1, 12), (2, 21), (3, 30), (4, 40)]
+    assert table.base_batches() == [1, 3]
