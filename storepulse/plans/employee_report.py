@@ -38,14 +38,27 @@ def scorecard_columns() -> list[str]:
 
 
 def employee_period_totals(daily: DataFrame, report_date: dt.date) -> DataFrame:
-    """MTD and LMTD sums per employee across stores, one row per (empcode, period)."""
+    """MTD and LMTD sums per employee across stores, one row per (empcode, period).
+
+    One aggregate computes both periods; each employee's row is then
+    unstacked into its period rows.
+    """
     b = period_bounds(report_date)
-    parts = []
+    aggs: list[Column] = []
     for p in ("mtd", "lmtd"):
-        rows = daily.where(in_period(F.col("billdate"), b, p))
-        parts.append(rows.groupBy("empcode").agg(
-            F.lit(p).alias("period"), *[F.sum(m).alias(m) for m in EMPLOYEE_MEASURES]))
-    return parts[0].unionByName(parts[1])
+        lo, hi = b.periods()[p]
+        cond = between_sql("billdate", lo, hi)
+        aggs.append(F.expr(f"max({cond})").alias(f"in_{p}"))
+        aggs.extend(F.expr(f"sum(CASE WHEN {cond} THEN {ident(m)} END)").alias(f"{m}_{p}")
+                    for m in EMPLOYEE_MEASURES)
+    in_any = in_period(F.col("billdate"), b, "mtd") | in_period(F.col("billdate"), b, "lmtd")
+    sums = daily.where(in_any).groupBy("empcode").agg(*aggs)
+    periods = F.array(*[
+        F.struct(F.lit(p).alias("period"), F.col(f"in_{p}").alias("present"),
+                 *[F.col(f"{m}_{p}").cast("long").alias(m) for m in EMPLOYEE_MEASURES])
+        for p in ("mtd", "lmtd")])
+    rows = sums.select("empcode", F.inline(periods))
+    return rows.where(F.col("present")).drop("present")
 
 
 def _store_employee_sums(rows: DataFrame, bounds: PeriodBounds) -> DataFrame:

@@ -110,17 +110,20 @@ def _whole_period(cols: Sequence[str], suffix: str) -> list[Column]:
 
 def store_period_totals(facts: DataFrame, report_date: dt.date,
                         products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
-    """MTD and LMTD sums per store, one row per (store, period) present."""
+    """MTD and LMTD sums per store, one row per (store, period) present.
+
+    One aggregate computes both periods; each store's row is then unstacked
+    into its period rows.
+    """
     b = period_bounds(report_date)
     cols = period_columns(products)
     sums = _fused_period_sums(facts, b, cols, ["mtd", "lmtd"])
-    parts = [
-        sums.where(F.col(f"in_{p}")).select(
-            "store", F.lit(p).alias("period"),
-            *[F.col(c + PERIOD_SUFFIXES[p]).cast("long").alias(c) for c in cols])
-        for p in ("mtd", "lmtd")
-    ]
-    return parts[0].unionByName(parts[1])
+    periods = F.array(*[
+        F.struct(F.lit(p).alias("period"), F.col(f"in_{p}").alias("present"),
+                 *[F.col(c + PERIOD_SUFFIXES[p]).cast("long").alias(c) for c in cols])
+        for p in ("mtd", "lmtd")])
+    rows = sums.select("store", F.inline(periods))
+    return rows.where(F.col("present")).drop("present")
 
 
 def scorecard_columns(products: Sequence[int] = TRACKED_PRODUCTS) -> list[str]:
