@@ -1,7 +1,7 @@
 """DuckDB SQL of the input audits."""
 
 from storepulse.plans.common_sql import (
-    EMPLOYEE_MASTER, FACTS_ALL, SALES_MEASURES, SALES_ROWS, STORE_DAILY, bill_date, cents,
+    EMPLOYEE_MASTER, SALES_MEASURES, SALES_ROWS, STORE_DAILY, bill_date, cents,
     code_of, unified_targets_cte, whole,
 )
 
@@ -93,4 +93,4 @@ WHERE t.store IS NULL OR s.store IS NULL"""
 __all__ = ["SALES_INPUT_AUDIT_SQL", "PRODUCT_INPUT_AUDIT_SQL", "DUPLICATE_TARGET_DAYS_SQL",
            "EMPLOYEE_MASTER_CONFLICTS_SQL", "STORES_MISSING_FROM_MASTER_SQL",
            "EMPLOYEES_MISSING_FROM_MASTER_SQL", "PRODUCT_NAME_VARIANTS_SQL",
-           "UNMATCHED_STORE_DAYS_SQL", "FACTS_ALL"]
+           "UNMATCHED_STORE_DAYS_SQL"]

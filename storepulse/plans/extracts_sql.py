@@ -1,7 +1,7 @@
 """DuckDB SQL of the typed extracts, code maps and calendar."""
 
 from storepulse.plans.common_sql import (
-    BOUNDS, EMPLOYEE_MASTER, PARAMS, PRODUCT_LINES, SALES_ROWS, WS, code_of,
+    BOUNDS, EMPLOYEE_MASTER, PARAMS, PRODUCT_LINES, SALES_ROWS, code_of,
 )
 
 SALES_EXTRACT_SQL = f"""{PARAMS}, {BOUNDS}, {SALES_ROWS}
@@ -25,4 +25,4 @@ REPORT_CALENDAR_SQL = """SELECT DISTINCT billdate,
 FROM sales_details"""
 
 __all__ = ["SALES_EXTRACT_SQL", "PRODUCT_SALES_EXTRACT_SQL", "EMPLOYEE_MASTER_SQL",
-           "USERNAME_EMPLOYEE_CODES_SQL", "REPORT_CALENDAR_SQL", "WS"]
+           "USERNAME_EMPLOYEE_CODES_SQL", "REPORT_CALENDAR_SQL"]

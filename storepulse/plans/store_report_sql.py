@@ -2,7 +2,7 @@
 
 from storepulse.plans.common_sql import (
     BOUNDS, FACTS_ALL, PARAMS, PRODUCT_DAILY, PRODUCT_LINES, PRODUCTS, SALES_ROWS,
-    STORE_DAILY, STORE_MEASURES, TRACKED, ratio, unified_targets_cte,
+    STORE_DAILY, STORE_MEASURES, ratio, unified_targets_cte,
 )
 
 PERIOD_TARGETS = ("daytargetmultiplier", "offertarget", "otctarget")
@@ -83,4 +83,4 @@ SELECT *, {ratio("amount", "daytargetmultiplier", 2, True)} AS achievement FROM
 
 __all__ = ["STORE_DAILY_SALES_SQL", "STORE_DAILY_PRODUCT_QUANTITIES_SQL", "UNIFIED_TARGETS_SQL",
            "STORE_DAY_FACTS_SQL", "STORE_PERIOD_TOTALS_SQL", "STORE_DAILY_KPIS_SQL",
-           "DAILY_STORE_SCORECARD_SQL", "STORE_MONTH_TOTALS_SQL", "TRACKED"]
+           "DAILY_STORE_SCORECARD_SQL", "STORE_MONTH_TOTALS_SQL"]
