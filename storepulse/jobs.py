@@ -279,9 +279,12 @@ def employee_scorecard_lines(spark: SparkSession, root: str,
     return cards.employee_scorecard_lines(_employee_scorecard(spark, root, report_date))
 
 
-def store_report_cards(spark: SparkSession, root: str, report_date: DateLike = None) -> DataFrame:
-    """One HTML report card per store card key."""
-    return cards.store_report_cards(_store_scorecard(spark, root, report_date))
+def store_report_cards(spark: SparkSession, root: str, report_date: DateLike = None,
+                       products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
+    """One HTML report card per store card key, tracked products named as sold."""
+    labels = cards.tracked_product_labels(Warehouse(spark, root).offer_otc_sale, products)
+    return cards.store_report_cards(_store_scorecard(spark, root, report_date, products),
+                                    products, labels)
 
 
 def employee_report_cards(spark: SparkSession, root: str,

@@ -9,7 +9,9 @@ card, drawn from the row with the highest store code.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import html
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -37,8 +39,31 @@ SECTION_TITLES = {"sales": "Sales", "generic": "Generic", "new_customer": "New C
                   "offer": "Offer", "otc": "OTC", "products": "Tracked products"}
 
 
-def store_layout(products: Sequence[int] = TRACKED_PRODUCTS) -> list[Line]:
-    """The 26 lines of a store card, in display order."""
+def tracked_product_labels(products_table: DataFrame,
+                           products: Sequence[int] = TRACKED_PRODUCTS) -> dict[int, str]:
+    """The card label of each tracked product: its most frequent name spelling.
+
+    Names are trimmed and their runs of blanks made single before counting;
+    ties go to the alphabetically last spelling.  The result has at most one
+    entry per tracked code, so it is small whatever the table's size.
+    """
+    name = F.regexp_replace(F.trim(F.col("productname")), r"\s+", " ")
+    spellings = (products_table.where(F.col("productcode").isin(list(products))
+                                      & F.col("productname").isNotNull())
+                 .select("productcode", name.alias("name"))
+                 .groupBy("productcode", "name").agg(F.count(F.lit(1)).alias("n")))
+    best = spellings.groupBy("productcode").agg(
+        F.max_by("name", F.struct("n", "name")).alias("name"))
+    return {r.productcode: r.name for r in best.collect()}
+
+
+def store_layout(products: Sequence[int] = TRACKED_PRODUCTS,
+                 labels: Mapping[int, str] | None = None) -> list[Line]:
+    """The 26 lines of a store card, in display order.
+
+    ``labels`` names the tracked products; a product without one shows its code.
+    """
+    labels = labels or {}
     return [
         Line("sales", "amount", "Sales", "money"),
         Line("sales", "billnumber", "Total Bills", "count"),
@@ -61,7 +86,7 @@ def store_layout(products: Sequence[int] = TRACKED_PRODUCTS) -> list[Line]:
         Line("otc", "otctarget", "OTC Target", "count"),
         Line("otc", "otcsale", "OTC Sales", "money"),
         Line("otc", "otc_contri", "OTC Contribution %", "percent"),
-        *[Line("products", f"prod_{c}", f"Product {c}", "count") for c in products],
+        *[Line("products", f"prod_{c}", labels.get(c, f"Product {c}"), "count") for c in products],
     ]
 
 
@@ -203,7 +228,7 @@ def _table(layout: Sequence[Line]) -> list[str]:
             seen.add(ln.section)
             head += (f'<td class="sec" rowspan="{spans[ln.section]}">'
                      f"{SECTION_TITLES[ln.section]}</td>")
-        parts.append(string_literal(f'{head}<td class="lbl">{ln.label}</td>'))
+        parts.append(string_literal(f'{head}<td class="lbl">{html.escape(ln.label)}</td>'))
         for s in PERIOD_SUFFIXES:
             parts += ["'<td>'", escaped(cell_text(ln.parameter + s, ln.kind)), "'</td>'"]
         parts.append("'</tr>'")
@@ -226,14 +251,14 @@ def _pair(label_a: str, a: str, label_b: str, b: str) -> list[str]:
             "'</strong></div>'"]
 
 
-def store_report_cards(scorecard: DataFrame,
-                       products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
+def store_report_cards(scorecard: DataFrame, products: Sequence[int] = TRACKED_PRODUCTS,
+                       labels: Mapping[int, str] | None = None) -> DataFrame:
     """One HTML card per store card key: (card_key, date, store, html)."""
     rows = _one_row_per_key(with_store_card_key(scorecard))
     header = (_pair("Date", "date_format(`date`, 'dd-MMMM-yyyy')", "Store Name", "`branch`")
               + _pair("ASM/CSM Name", "`asms`", "Store Code", "`store`"))
-    html = _document("Store Level Daily Report", header, store_layout(products))
-    return rows.select("card_key", "date", "store", html.alias("html"))
+    doc = _document("Store Level Daily Report", header, store_layout(products, labels))
+    return rows.select("card_key", "date", "store", doc.alias("html"))
 
 
 def employee_report_cards(scorecard: DataFrame) -> DataFrame:
@@ -243,5 +268,5 @@ def employee_report_cards(scorecard: DataFrame) -> DataFrame:
               + _pair("Employee Code", "`empcode`", "ASM/CSM Name", "`asms`")
               + [string_literal('<div class="hdr"><strong>Store Name: '), escaped("`branch`"),
                  "'</strong></div>'"])
-    html = _document("Employee Level Daily Report", header, EMPLOYEE_LAYOUT)
-    return rows.select("card_key", "date", "empcode", "store", html.alias("html"))
+    doc = _document("Employee Level Daily Report", header, EMPLOYEE_LAYOUT)
+    return rows.select("card_key", "date", "empcode", "store", doc.alias("html"))

@@ -82,7 +82,8 @@ def run_daily_report(spark: SparkSession, wh: Warehouse, params: ReportParams,
     store_plan, employee_plan = both_scorecards(wh, params, logins)
     store_sc = write("store_scorecard", store_plan)
     emp_sc = write("employee_scorecard", employee_plan)
-    write("store_cards", cards.store_report_cards(store_sc, params.products))
+    labels = cards.tracked_product_labels(wh.offer_otc_sale, params.products)
+    write("store_cards", cards.store_report_cards(store_sc, params.products, labels))
     write("employee_cards", cards.employee_report_cards(emp_sc))
     write("outbox", outbox_for(wh, store_sc, emp_sc, params))
     for kind in KINDS:

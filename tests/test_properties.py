@@ -79,3 +79,26 @@ def test_employee_scorecard_ignores_order_partitioning_and_outside_rows(spark, d
     outside = [r for r in data if b.lmtd_end < r[0] < b.mtd_start or r[0] > D or r[0] < b.lmtd_start]
     inside = [r for r in data if r not in outside]
     assert card(_df(spark, inside)) == base
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(-10**7, 10**7), st.integers(-10**4, 10**4)),
+                min_size=1, max_size=60))
+def test_ratio_rounds_like_numpy(spark, pairs):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from storepulse.functions.numbers import ratio
+
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = df.select(ratio("n", "d", 2).alias("r"), ratio("n", "d", 2, percent=True).alias("p"),
+                    ratio("n", "d", 0).alias("w"), F.col("n"), F.col("d")).collect()
+    for row in got:
+        n, d = row.n, row.d
+        if d == 0:
+            assert (row.r, row.p, row.w) == ((0.0,) * 3 if n == 0 else (None,) * 3)
+            continue
+        q = np.float64(n) / np.float64(d)
+        assert row.r == float(np.rint(q * 100) / 100) + 0.0
+        assert row.p == float(np.rint((q * 100) * 100) / 100) + 0.0
+        assert row.w == float(np.rint(q)) + 0.0

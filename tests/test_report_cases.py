@@ -113,3 +113,14 @@ def test_lines_count(spark, shop):
     assert sorted({r.line for r in lines}) == list(range(1, 27))
     emp_lines = jobs.employee_scorecard_lines(spark, shop, D).collect()
     assert len(emp_lines) == 10 * 2
+
+
+def test_tracked_product_labels_take_the_most_frequent_spelling(spark):
+    from storepulse.operators.cards import tracked_product_labels
+
+    # Product names made up for the test, in the spellings tills produce.
+    rows = [(19233, "CALM  TABS 10 "), (19233, "CALM TABS 10"), (19233, "calm tabs 10"),
+            (19233, None), (19233, None), (19233, None), (19343, "B&B <GEL>"), (11111, "OTHER")]
+    df = spark.createDataFrame(rows, "productcode long, productname string")
+    labels = tracked_product_labels(df)
+    assert labels == {19233: "CALM TABS 10", 19343: "B&B <GEL>"}
