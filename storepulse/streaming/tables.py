@@ -40,15 +40,25 @@ class KeyedStreamTable:
         self.compact_every = compact_every
         self._fs = HadoopFiles(spark)
 
-    def _markers(self, folder: str = "_batches") -> dict[int, dict]:
-        found: dict[int, dict] = {}
+    def _markers(self, folder: str = "_batches") -> dict[int, str]:
+        """Committed batch (or base) ids with the attempt that committed each.
+
+        Only file names are listed; a marker's content is read when needed.
+        """
+        found: dict[int, str] = {}
         for name in sorted(self._fs.list_names(f"{self.path}/{folder}")):
             if name.endswith(".json") and not name.startswith("."):
-                batch = int(name.split("-", 1)[0])
-                if batch not in found:
-                    found[batch] = json.loads(self._fs.read_text(f"{self.path}/{folder}/{name}"))
+                batch, attempt = name[:-len(".json")].split("-", 1)
+                found.setdefault(int(batch), attempt)
         return found
 
+    def _data_path(self, prefix: str, batch: int, attempt: str) -> str:
+        return f"{self.path}/{prefix}={batch:012d}/attempt={attempt}"
+
+    def _schema(self, folder: str, batch: int, attempt: str) -> T.StructType:
+        marker = json.loads(self._fs.read_text(f"{self.path}/{folder}/{batch:012d}-{attempt}.json"))
+        return T.StructType.fromJson(json.loads(marker["schema"]))
+
     def base_batches(self) -> list[int]:
         """The batches through which a compacted base has been written."""
         return sorted(self._markers("_bases"))
@@ -61,7 +71,7 @@ class KeyedStreamTable:
         if self.committed(batch_id):
             return
         attempt = uuid.uuid4().hex[:12]
-        data = f"{self.path}/batch={batch_id:012d}/attempt={attempt}"
+        data = self._data_path("batch", batch_id, attempt)
         batch.write.mode("errorifexists").parquet(data)
         marker = {"batch": batch_id, "path": data, "schema": batch.schema.json()}
         self._fs.write_text(f"{self.path}/_batches/{batch_id:012d}-{attempt}.json", json.dumps(marker))
@@ -77,7 +87,7 @@ class KeyedStreamTable:
             return
         current = self.read()
         attempt = uuid.uuid4().hex[:12]
-        data = f"{self.path}/base={through:012d}/attempt={attempt}"
+        data = self._data_path("base", through, attempt)
         current.write.mode("errorifexists").parquet(data)
         marker = {"batch": through, "path": data, "schema": current.schema.json()}
         self._fs.write_text(f"{self.path}/_bases/{through:012d}-{attempt}.json", json.dumps(marker))
@@ -92,17 +102,19 @@ class KeyedStreamTable:
             if empty_schema is None:
                 raise FileNotFoundError(f"no committed batch in {self.path}")
             return self.spark.createDataFrame([], empty_schema)
-        schema = T.StructType.fromJson(json.loads(markers[max(markers)]["schema"]))
+        last = max(markers)
+        schema = self._schema("_batches", last, markers[last])
         bases = self._markers("_bases")
         through = max(bases, default=-1)
-        paths = [m["path"] for b, m in sorted(markers.items()) if b > through]
+        paths = [self._data_path("batch", b, a) for b, a in sorted(markers.items()) if b > through]
         parts = []
         if paths:
             parts.append(self.spark.read.schema(schema).parquet(*paths).withColumn(
                 BATCH, F.regexp_extract(F.col("_metadata.file_path"), r"batch=([0-9]+)/", 1)
                 .cast("long")))
         if through >= 0:
-            parts.append(self.spark.read.schema(schema).parquet(bases[through]["path"])
+            base = self._data_path("base", through, bases[through])
+            parts.append(self.spark.read.schema(schema).parquet(base)
                          .withColumn(BATCH, F.lit(through).cast("long")))
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         values = [c for c in schema.names if c not in self.keys]
