@@ -7,7 +7,7 @@ import datetime as dt
 
 from storepulse import jobs
 from storepulse.sources.snapshots import SnapshotStore
-from storepulse.sources.warehouse import read_jdbc_table
+from storepulse.sources.warehouse import Warehouse, read_jdbc_table
 from tests.builders import sale, write_tables
 from tests.compare import plan_text
 
@@ -201,3 +201,20 @@ def test_compacted_stream_table_keeps_the_latest_row_per_key(spark, tmp_path):
     table.append(spark.createDataFrame([(1, 99)], schema), 1)  # a replayed batch is skipped
     assert normalized(table.read().collect()) == [(1, 12), (2, 21), (3, 30), (4, 40)]
     assert table.base_batches() == [1, 3]
+
+
+def test_keys_are_unique_and_a_rerun_changes_nothing(spark, tmp_path):
+    from tests.compare import data_dir, normalized
+
+    root = data_dir("odd")
+    for job in (jobs.store_card_keys, jobs.employee_card_keys, jobs.recipient_directory,
+                jobs.store_report_cards, jobs.employee_report_cards):
+        df = job(spark, root)
+        assert df.count() == df.select("card_key").distinct().count(), job.__name__
+    out = str(tmp_path / "reports")
+    first = normalized(jobs.delivery_outbox(spark, root, output_root=out).collect())
+    again = normalized(jobs.delivery_outbox(spark, root, output_root=out).collect())
+    assert first == again
+    store = SnapshotStore(spark, out)
+    latest = store.latest("outbox", jobs.resolve_report_date(Warehouse(spark, root), None))
+    assert latest is not None and latest["rows"] == len(first)

@@ -124,3 +124,17 @@ def test_tracked_product_labels_take_the_most_frequent_spelling(spark):
     df = spark.createDataFrame(rows, "productcode long, productname string")
     labels = tracked_product_labels(df)
     assert labels == {19233: "CALM TABS 10", 19343: "B&B <GEL>"}
+
+
+def test_empty_warehouse(spark, tmp_path):
+    root = write_tables(spark, str(tmp_path / "empty"), {})
+    with pytest.raises(ValueError, match="pass report_date"):
+        jobs.daily_store_scorecard(spark, root)
+    assert jobs.daily_store_scorecard(spark, root, D).count() == 0
+    assert jobs.daily_employee_scorecard(spark, root, D, publish=False).count() == 0
+    assert jobs.store_report_cards(spark, root, D).count() == 0
+    assert jobs.sales_input_audit(spark, root).count() == 0
+    counts = {r.kind: r.rows for r in
+              jobs.daily_report_run(spark, root, D, output_root=str(tmp_path / "out")).collect()}
+    assert counts == {"store_scorecard": 0, "employee_scorecard": 0, "store_cards": 0,
+                      "employee_cards": 0, "outbox": 0}
