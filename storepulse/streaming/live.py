@@ -43,14 +43,18 @@ def sales_stream(spark: SparkSession, root: str, files_per_batch: int | None = N
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def stream_folders(spark: SparkSession, job: str, root: str, base: str | None = None) -> tuple[str, str]:
+def stream_folders(spark: SparkSession, job: str, root: str, base: str | None = None,
+                   **params) -> tuple[str, str]:
     """Checkpoint and table folders of a streaming job over the tables of ``root``.
 
     They lie below ``base`` (by default the session's shared folder), keyed
-    by the source, so rerunning the job resumes where it stopped.
+    by the source and the job's parameters, so rerunning the same job
+    resumes where it stopped, while a job with other parameters starts its
+    own state.
     """
     base = (base or f"{shared_dir(spark)}/storepulse/streams").rstrip("/")
-    tag = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
+    key = repr((root.rstrip("/"), sorted((k, repr(v)) for k, v in params.items())))
+    tag = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{base}/{job}-{tag}/checkpoint", f"{base}/{job}-{tag}/table"
 
 
@@ -75,7 +79,8 @@ def employee_daily_sales_stream(spark: SparkSession, root: str,
                                 store_cutoff: int = STORE_CUTOFF, base: str | None = None,
                                 files_per_batch: int | None = None) -> DataFrame:
     """Employee daily totals per company store kept current from the sales stream."""
-    checkpoint, table_dir = stream_folders(spark, "employee_daily_sales", root, base)
+    checkpoint, table_dir = stream_folders(spark, "employee_daily_sales", root, base,
+                                           aliases=dict(aliases), store_cutoff=store_cutoff)
     table = KeyedStreamTable(spark, table_dir, ["billdate", "store", "empcode"])
     agg = employee_daily_sales(sales_rows(sales_stream(spark, root, files_per_batch)),
                                aliases, store_cutoff)
@@ -94,8 +99,9 @@ def live_employee_scorecard(spark: SparkSession, root: str, report_date: dt.date
     each micro-batch the scorecard is recomputed from them and published
     as the live scorecard of the date, replacing the previous version.
     """
-    checkpoint, table_dir = stream_folders(spark, f"live_employee_scorecard-{report_date}",
-                                           root, base)
+    checkpoint, table_dir = stream_folders(spark, "live_employee_scorecard", root, base,
+                                           report_date=report_date, aliases=dict(aliases),
+                                           store_cutoff=store_cutoff)
     table = KeyedStreamTable(spark, table_dir, ["billdate", "store", "empcode"])
     wh = Warehouse(spark, root)
     snapshots = SnapshotStore(
