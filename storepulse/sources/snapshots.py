@@ -17,7 +17,7 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
 
 DATE_PARTITION = "report_date"
@@ -103,11 +103,15 @@ class SnapshotStore:
         All rows belong to ``report_date``, or, with ``date_col``, each row to
         the date in that column.  Returns the rows written per date.
         """
-        if date_col is None:
-            out = df.withColumn(DATE_PARTITION, F.lit(report_date).cast("date"))
-        else:
-            out = df.withColumn(DATE_PARTITION, F.col(date_col))
         path = self._data_path(kind, run_id)
+        if date_col is None:
+            # One date: the write itself counts its rows.
+            seen = Observation(f"rows-{kind}-{run_id}")
+            out = df.withColumn(DATE_PARTITION, F.lit(report_date).cast("date")).observe(
+                seen, F.count(F.lit(1)).alias("rows"))
+            out.write.mode("errorifexists").partitionBy(DATE_PARTITION).parquet(path)
+            return {report_date: int(seen.get["rows"])}
+        out = df.withColumn(DATE_PARTITION, F.col(date_col))
         out.write.mode("errorifexists").partitionBy(DATE_PARTITION).parquet(path)
         written = self.spark.read.schema(out.schema).parquet(path)
         return {r[0]: r[1] for r in written.groupBy(DATE_PARTITION).count().collect()}
