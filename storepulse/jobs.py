@@ -281,9 +281,14 @@ def employee_scorecard_lines(spark: SparkSession, root: str,
 
 def store_report_cards(spark: SparkSession, root: str, report_date: DateLike = None,
                        products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
-    """One HTML report card per store card key, tracked products named as sold."""
-    labels = cards.tracked_product_labels(Warehouse(spark, root).offer_otc_sale, products)
-    return cards.store_report_cards(_store_scorecard(spark, root, report_date, products),
+    """One HTML report card per store card key, tracked products named as sold
+    in the report's periods."""
+    wh = Warehouse(spark, root)
+    d = resolve_report_date(wh, report_date)
+    lines = extracts.product_lines_in_ranges(wh.offer_otc_sale,
+                                             extracts.report_ranges(period_bounds(d)))
+    labels = cards.tracked_product_labels(lines, products)
+    return cards.store_report_cards(store_report.daily_store_scorecard(wh, d, products),
                                     products, labels)
 
 

@@ -41,7 +41,8 @@ SECTION_TITLES = {"sales": "Sales", "generic": "Generic", "new_customer": "New C
 
 def tracked_product_labels(products_table: DataFrame,
                            products: Sequence[int] = TRACKED_PRODUCTS) -> dict[int, str]:
-    """The card label of each tracked product: its most frequent name spelling.
+    """The card label of each tracked product: its most frequent name spelling
+    among ``products_table``'s lines (typically those of the report's periods).
 
     Names are trimmed and their runs of blanks made single before counting;
     ties go to the alphabetically last spelling.  The result has at most one

@@ -22,7 +22,9 @@ from storepulse.operators import cards, delivery
 from storepulse.operators.masters import employee_master
 from storepulse.functions.dates import period_bounds
 from storepulse.operators.daily import employee_rows, login_daily_sales
-from storepulse.operators.extracts import report_ranges, sales_in_ranges
+from storepulse.operators.extracts import (
+    product_lines_in_ranges, report_ranges, sales_in_ranges,
+)
 from storepulse.plans.employee_report import employee_scorecard
 from storepulse.plans.store_report import report_day_facts, store_scorecard
 from storepulse.sources.snapshots import SnapshotStore, new_run_id
@@ -82,7 +84,8 @@ def run_daily_report(spark: SparkSession, wh: Warehouse, params: ReportParams,
     store_plan, employee_plan = both_scorecards(wh, params, logins)
     store_sc = write("store_scorecard", store_plan)
     emp_sc = write("employee_scorecard", employee_plan)
-    labels = cards.tracked_product_labels(wh.offer_otc_sale, params.products)
+    lines = product_lines_in_ranges(wh.offer_otc_sale, report_ranges(period_bounds(d)))
+    labels = cards.tracked_product_labels(lines, params.products)
     write("store_cards", cards.store_report_cards(store_sc, params.products, labels))
     write("employee_cards", cards.employee_report_cards(emp_sc))
     write("outbox", outbox_for(wh, store_sc, emp_sc, params))
