@@ -20,6 +20,11 @@ CODE_ALIASES: dict[str, str] = {"E107": "107"}
 # employee report.
 STORE_CUTOFF = 100
 
+# Messaging template, card location and card file extension of the outbox.
+DEFAULT_CAMPAIGN = "daily_report_card"
+DEFAULT_BASE_URL = "https://reports.example.com/cards"
+DEFAULT_EXT = ".png"
+
 
 @dataclass(frozen=True)
 class ReportParams:
@@ -38,9 +43,9 @@ class ReportParams:
     aliases: dict[str, str] = field(default_factory=lambda: dict(CODE_ALIASES))
     store_cutoff: int = STORE_CUTOFF
     fallback_phone: str | None = None
-    campaign: str = "daily_report_card"
-    base_url: str = "https://reports.example.com/cards"
-    ext: str = ".png"
+    campaign: str = DEFAULT_CAMPAIGN
+    base_url: str = DEFAULT_BASE_URL
+    ext: str = DEFAULT_EXT
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "report_date", as_date(self.report_date))

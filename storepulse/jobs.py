@@ -15,7 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storepulse.config import (
-    CODE_ALIASES, STORE_CUTOFF, TRACKED_PRODUCTS, ReportParams, as_date, as_utc_timestamp,
+    CODE_ALIASES, DEFAULT_BASE_URL, DEFAULT_CAMPAIGN, DEFAULT_EXT, STORE_CUTOFF,
+    TRACKED_PRODUCTS, ReportParams, as_date, as_utc_timestamp,
 )
 from storepulse.functions.dates import period_bounds, period_bounds_columns
 from storepulse.functions.text import employee_code_from_login
@@ -28,9 +29,6 @@ from storepulse.sources.snapshots import SnapshotStore, new_run_id
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming import live
 
-DEFAULT_CAMPAIGN = ReportParams.__dataclass_fields__["campaign"].default
-DEFAULT_BASE_URL = ReportParams.__dataclass_fields__["base_url"].default
-
 DateLike = dt.date | str | None
 
 
@@ -310,7 +308,7 @@ def recipient_directory(spark: SparkSession, root: str, fallback_phone: str | No
 
 def delivery_outbox(spark: SparkSession, root: str, report_date: DateLike = None,
                     campaign: str = DEFAULT_CAMPAIGN, base_url: str = DEFAULT_BASE_URL,
-                    ext: str = ".png", fallback_phone: str | None = None,
+                    ext: str = DEFAULT_EXT, fallback_phone: str | None = None,
                     publish: bool = True, output_root: str | None = None) -> DataFrame:
     """One message per recipient of the report date, with its JSON payload.
 
@@ -331,7 +329,7 @@ def delivery_outbox(spark: SparkSession, root: str, report_date: DateLike = None
 
 def daily_report_run(spark: SparkSession, root: str, report_date: DateLike = None,
                      output_root: str | None = None, campaign: str = DEFAULT_CAMPAIGN,
-                     base_url: str = DEFAULT_BASE_URL, ext: str = ".png",
+                     base_url: str = DEFAULT_BASE_URL, ext: str = DEFAULT_EXT,
                      fallback_phone: str | None = None) -> DataFrame:
     """Writes both scorecards, their cards and the outbox of the report date.
 
