@@ -35,9 +35,9 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     ])
 
 
-def table_path(root: str, name: str) -> str:
-    """Where table ``name`` lies below ``root``: ``<root>/<name>.parquet``."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    """Where table ``name`` lies below ``root``: ``<root>/<name>.<format>``."""
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
@@ -45,12 +45,14 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     """Reads one warehouse table with its declared schema.
 
     Parquet and ORC are read with the declared schema directly, so no schema
-    is inferred and pushdown applies.  Franchise targets accept the older
-    column spelling ``otc ext``.
+    is inferred and pushdown applies.  Text formats (CSV with a header line,
+    JSON) are read as text and conformed by column name.  Franchise targets
+    accept the older column spelling ``otc ext``.
     """
     schema = TABLES[name]
-    reader = spark.read.options(**(options or {}))
-    path = table_path(root, name) if fmt == "parquet" else f"{root.rstrip('/')}/{name}"
+    defaults = {"header": "true"} if fmt == "csv" else {}
+    reader = spark.read.options(**{**defaults, **(options or {})})
+    path = table_path(root, name, fmt)
     if fmt in ("parquet", "orc"):
         if name == "fofo_targets":
             legacy = T.StructType(FOFO_TARGETS.fields + [T.StructField("otc ext", T.DoubleType())])
@@ -59,6 +61,11 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
                 *[F.col(c) for c in ("date", "store", "sale_ext", "offer_ext")],
                 F.coalesce(F.col("otc_ext"), F.col("`otc ext`")).alias("otc_ext"))
         return reader.schema(schema).format(fmt).load(path)
+    if fmt in ("csv", "json"):
+        text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+        raw = reader.format(fmt).load(path)
+        return conform(raw, text).select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return conform(reader.format(fmt).load(path), schema)
 
 

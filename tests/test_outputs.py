@@ -218,3 +218,24 @@ def test_keys_are_unique_and_a_rerun_changes_nothing(spark, tmp_path):
     store = SnapshotStore(spark, out)
     latest = store.latest("outbox", jobs.resolve_report_date(Warehouse(spark, root), None))
     assert latest is not None and latest["rows"] == len(first)
+
+
+def test_text_sources_and_the_older_column_spelling(spark, tmp_path):
+    from storepulse.sources.warehouse import read_table
+
+    root = str(tmp_path / "wh")
+    legacy = spark.createDataFrame([(dt.date(2023, 3, 1), 101, 10.0, 10.5, 8.25)],
+                                   "date date, store long, sale_ext double, offer_ext double, "
+                                   "`otc ext` double")
+    legacy.write.parquet(f"{root}/fofo_targets.parquet")
+    got = read_table(spark, root, "fofo_targets").first()
+    assert (got.otc_ext, got.offer_ext) == (8.25, 10.5)
+    spark.createDataFrame([(1, "One", "A", 5550000001.0, 1), (2, None, None, None, 2)],
+                          "storecode long, branch string, asms string, phonenumber double, "
+                          "row_seq long").write.option("header", "true").csv(
+        f"{root}/store_master.csv")
+    stores = read_table(spark, root, "store_master", fmt="csv")
+    assert dict(stores.dtypes) == {"storecode": "bigint", "branch": "string", "asms": "string",
+                                   "phonenumber": "double", "row_seq": "bigint"}
+    assert sorted(tuple(r) for r in stores.collect()) == [(1, "One", "A", 5550000001.0, 1),
+                                                          (2, None, None, None, 2)]
