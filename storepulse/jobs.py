@@ -454,22 +454,32 @@ def employee_scorecard_backfill(spark: SparkSession, root: str, start: DateLike
 
 # --- streams ----------------------------------------------------------------------
 
-def store_daily_sales_stream(spark: SparkSession, root: str,
-                             stream_root: str | None = None) -> DataFrame:
-    """Store daily totals kept current from the sales table read as a stream."""
-    return live.store_daily_sales_stream(spark, root, stream_root)
+def store_daily_sales_stream(spark: SparkSession, root: str, stream_root: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """Store daily totals kept current from the sales table read as a stream.
+
+    ``files_per_batch`` bounds each micro-batch, so a large backlog of sales
+    files is taken in steps rather than in one batch.
+    """
+    return live.store_daily_sales_stream(spark, root, stream_root, files_per_batch)
 
 
-def employee_daily_sales_stream(spark: SparkSession, root: str,
-                                stream_root: str | None = None) -> DataFrame:
+def employee_daily_sales_stream(spark: SparkSession, root: str, stream_root: str | None = None,
+                                files_per_batch: int | None = None,
+                                aliases: Mapping[str, str] = CODE_ALIASES,
+                                store_cutoff: int = STORE_CUTOFF) -> DataFrame:
     """Employee daily totals kept current from the sales table read as a stream."""
-    return live.employee_daily_sales_stream(spark, root, base=stream_root)
+    return live.employee_daily_sales_stream(spark, root, aliases, store_cutoff, base=stream_root,
+                                            files_per_batch=files_per_batch)
 
 
 def live_employee_scorecard(spark: SparkSession, root: str, report_date: DateLike = None,
-                            stream_root: str | None = None,
-                            output_root: str | None = None) -> DataFrame:
+                            stream_root: str | None = None, output_root: str | None = None,
+                            files_per_batch: int | None = None,
+                            aliases: Mapping[str, str] = CODE_ALIASES,
+                            store_cutoff: int = STORE_CUTOFF) -> DataFrame:
     """The employee scorecard of the report date kept current from the sales stream."""
     d = resolve_report_date(Warehouse(spark, root), report_date)
-    return live.live_employee_scorecard(spark, root, d, base=stream_root,
-                                        output_root=reports_root(spark, output_root))
+    return live.live_employee_scorecard(spark, root, d, aliases, store_cutoff, base=stream_root,
+                                        output_root=reports_root(spark, output_root),
+                                        files_per_batch=files_per_batch)
