@@ -443,13 +443,37 @@ def employee_scorecard_backfill(spark: SparkSession, root: str, start: DateLike
     scorecards = history.employee_scorecard_backfill(wh, first, last, aliases, store_cutoff)
     if not publish:
         return scorecards
+    return _publish_dates(spark, output_root, "employee_scorecard", scorecards, first, last)
+
+
+def store_scorecard_backfill(spark: SparkSession, root: str, start: DateLike = None,
+                             end: DateLike = None, products: Sequence[int] = TRACKED_PRODUCTS,
+                             publish: bool = True, output_root: str | None = None) -> DataFrame:
+    """Store scorecards of every report date from ``start`` to ``end``.
+
+    By default the range is the report date's month up to the report date.
+    With ``publish`` each date's rows are written as the store scorecard of
+    that date, replacing earlier ones (a date without rows is published
+    empty).
+    """
+    wh = Warehouse(spark, root)
+    last = as_date(end) if end is not None else resolve_report_date(wh, None)
+    first = as_date(start) if start is not None else last.replace(day=1)
+    scorecards = history.store_scorecard_backfill(wh, first, last, products)
+    if not publish:
+        return scorecards
+    return _publish_dates(spark, output_root, "store_scorecard", scorecards, first, last)
+
+
+def _publish_dates(spark: SparkSession, output_root: str | None, kind: str, df: DataFrame,
+                   first: dt.date, last: dt.date) -> DataFrame:
+    """Publishes ``df`` as ``kind`` for every date from ``first`` to ``last``."""
     snapshots = SnapshotStore(spark, reports_root(spark, output_root))
     run_id = new_run_id()
-    counts = snapshots.write("employee_scorecard", scorecards, run_id, date_col="date")
+    counts = snapshots.write(kind, df, run_id, date_col="date")
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    snapshots.commit("employee_scorecard", run_id, days, scorecards.schema, counts)
-    written = snapshots.read_run("employee_scorecard", run_id, None, scorecards.schema)
-    return written.drop("report_date")
+    snapshots.commit(kind, run_id, days, df.schema, counts)
+    return snapshots.read_run(kind, run_id, None, df.schema).drop("report_date")
 
 
 # --- streams ----------------------------------------------------------------------

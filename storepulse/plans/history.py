@@ -13,17 +13,18 @@ overload a task.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from storepulse.config import CODE_ALIASES, STORE_CUTOFF
+from storepulse.config import CODE_ALIASES, STORE_CUTOFF, TRACKED_PRODUCTS
 from storepulse.functions.dates import period_bounds, period_bounds_columns
 from storepulse.functions.numbers import whole
 from storepulse.operators.daily import employee_rows
 from storepulse.operators.extracts import sales_in_ranges
-from storepulse.operators.kpis import employee_kpis
+from storepulse.operators.kpis import employee_kpis, store_kpis
 from storepulse.operators.masters import employee_master, store_names
+from storepulse.plans import store_report
 from storepulse.plans.employee_report import SUFFIXES, daily_employee_scorecard, scorecard_columns
 from storepulse.schemas import EMPLOYEE_MEASURES
 from storepulse.session import shared_dir
@@ -53,6 +54,39 @@ def late_sales_restatement(sales: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.sum(whole("billnumber")).alias("billnumber"))
 
 
+def running_period_sums(per_day: DataFrame, key: str, cols: Sequence[str],
+                        wanted: DataFrame) -> DataFrame:
+    """MTD and LMTD sums of ``cols`` for each (``key``, ``date``) of ``wanted``.
+
+    ``per_day`` holds one row per (``key``, ``billdate``), and every wanted
+    pair has a row on its date.  The MTD of a date is the running sum of its
+    month on that date; the LMTD is the previous month's running sum as of
+    the LMTD end, found by sorting the lookups among the data rows of the
+    same (key, month) and taking the last value seen.  Each window partition
+    holds one key's days of one month.  Returns ``key``, ``date`` and
+    ``<col>_mtd``, ``<col>_lmtd`` (NULL where a period has no rows).
+    """
+    month = F.trunc("billdate", "month")
+    running = Window.partitionBy(key, "month").orderBy("billdate").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    cum = per_day.withColumn("month", month).select(
+        key, "month", "billdate", *[F.sum(c).over(running).alias(c) for c in cols])
+    mtd = cum.select(key, F.col("billdate").alias("date"), *[F.col(c).alias(c + "_mtd") for c in cols])
+    types = {f.name: f.dataType for f in cum.schema.fields}
+    bounds = period_bounds_columns(F.col("date"))
+    lookups = wanted.select(
+        key, bounds["lmtd_start"].alias("month"), bounds["lmtd_end"].alias("at"),
+        F.lit(1).alias("tag"), "date", *[F.lit(None).cast(types[c]).alias(c) for c in cols])
+    data = cum.select(key, "month", F.col("billdate").alias("at"), F.lit(0).alias("tag"),
+                      F.lit(None).cast("date").alias("date"), *cols)
+    ordered = Window.partitionBy(key, "month").orderBy("at", "tag").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    as_of = lookups.unionByName(data).select(
+        key, "tag", "date", *[F.last(c, ignorenulls=True).over(ordered).alias(c + "_lmtd") for c in cols])
+    lmtd = as_of.where(F.col("tag") == 1).drop("tag")
+    return wanted.join(mtd, [key, "date"], "left").join(lmtd, [key, "date"], "left")
+
+
 def employee_scorecard_backfill(wh: Warehouse, start: dt.date, end: dt.date,
                                 aliases: Mapping[str, str] = CODE_ALIASES,
                                 store_cutoff: int = STORE_CUTOFF) -> DataFrame:
@@ -71,35 +105,13 @@ def employee_scorecard_backfill(wh: Warehouse, start: dt.date, end: dt.date,
     # Day rows: one per (report date, store, employee) with sales on that date.
     day = (daily.where(F.col("billdate").between(F.lit(start), F.lit(end)))
            .withColumnRenamed("billdate", "date"))
-
-    # Running sums of each employee's month, across stores.
-    per_day = daily.groupBy("empcode", "billdate").agg(*sums).withColumn(
-        "month", F.trunc("billdate", "month"))
-    running = Window.partitionBy("empcode", "month").orderBy("billdate").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    cum = per_day.select("empcode", "month", "billdate",
-                         *[F.sum(m).over(running).alias(m) for m in EMPLOYEE_MEASURES])
-
-    wanted = day.select("empcode", "date").distinct()
-    mtd = cum.select("empcode", F.col("billdate").alias("date"),
-                     *[F.col(m).alias(m + "_mtd") for m in EMPLOYEE_MEASURES])
-
-    # LMTD: the running sum of the previous month as of each date's LMTD end.
-    bounds = period_bounds_columns(F.col("date"))
-    lookups = wanted.select(
-        "empcode", bounds["lmtd_start"].alias("month"), bounds["lmtd_end"].alias("at"),
-        F.lit(1).alias("tag"), "date", *[F.lit(None).cast("long").alias(m) for m in EMPLOYEE_MEASURES])
-    data = cum.select("empcode", "month", F.col("billdate").alias("at"), F.lit(0).alias("tag"),
-                      F.lit(None).cast("date").alias("date"), *EMPLOYEE_MEASURES)
-    ordered = Window.partitionBy("empcode", "month").orderBy("at", "tag").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    as_of = lookups.unionByName(data).select(
-        "empcode", "tag", "date",
-        *[F.last(m, ignorenulls=True).over(ordered).alias(m + "_lmtd") for m in EMPLOYEE_MEASURES])
-    lmtd = as_of.where(F.col("tag") == 1).drop("tag")
+    # Period sums of each employee across stores.
+    per_day = daily.groupBy("empcode", "billdate").agg(*sums)
+    periods = running_period_sums(per_day, "empcode", EMPLOYEE_MEASURES,
+                                  day.select("empcode", "date").distinct())
 
     zero = F.lit(0).cast("long")
-    joined = (day.join(mtd, ["empcode", "date"], "left").join(lmtd, ["empcode", "date"], "left"))
+    joined = day.join(periods, ["empcode", "date"], "left")
     totals = joined.select(
         "date", "store", "empcode", *EMPLOYEE_MEASURES,
         *[F.coalesce(F.col(m + s), zero).cast("long").alias(m + s)
@@ -109,3 +121,30 @@ def employee_scorecard_backfill(wh: Warehouse, start: dt.date, end: dt.date,
     named = (with_kpis.join(master, "empcode", "left")
              .join(store_names(wh.store_master), "store", "inner"))
     return named.select(*scorecard_columns())
+
+
+def store_scorecard_backfill(wh: Warehouse, start: dt.date, end: dt.date,
+                             products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
+    """Store scorecards of every report date from ``start`` to ``end``, as
+    separate daily runs would give them; ``date`` is the report date."""
+    first = period_bounds(start).lmtd_start
+    # Store day facts of the whole range, checkpointed: one scan of each table.
+    shared_dir(wh.spark)
+    facts = store_report.day_facts_between(wh, first, end, products).checkpoint()
+    cols = store_report.period_columns(products)
+
+    day = facts.where(F.col("date").between(F.lit(start), F.lit(end))
+                      & (F.col("amount") > 0))
+    periods = running_period_sums(facts.withColumnRenamed("date", "billdate"), "store", cols,
+                                  day.select("store", "date"))
+    joined = day.join(periods, ["store", "date"], "left")
+    zero = F.lit(0).cast("long")
+    sums = joined.select(
+        "date", "store", *[F.col(c).cast("long").alias(c) for c in store_report.DAY_ONLY_TARGETS],
+        *[F.col(c).cast("long").alias(c) for c in cols],
+        *[F.coalesce(F.col(c + s).cast("long"), zero).alias(c + s)
+          for s in ("_mtd", "_lmtd") for c in cols])
+    with_kpis = sums.select("*", *store_kpis("", truncate_aov=True), *store_kpis("_mtd"),
+                             *store_kpis("_lmtd"))
+    named = with_kpis.join(store_names(wh.store_master), "store", "left")
+    return named.select(*store_report.scorecard_columns(products))

@@ -66,6 +66,18 @@ def store_day_facts(wh: Warehouse, products: Sequence[int] = TRACKED_PRODUCTS) -
     return _facts(targets, daily, quantities, products)
 
 
+def day_facts_between(wh: Warehouse, first: dt.date, last: dt.date,
+                      products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
+    """Store day facts of the dates from ``first`` to ``last``."""
+    ranges = [(first, last)]
+    targets = unified_targets(wh.target_till_dec, wh.offer_otc_target, wh.fofo_targets,
+                              first, last)
+    daily = store_daily_sales(sales_in_ranges(wh.sales_details, ranges))
+    quantities = tracked_product_quantities(product_lines_in_ranges(wh.offer_otc_sale, ranges),
+                                            products, truncate=False)
+    return _facts(targets, daily, quantities, products)
+
+
 def report_day_facts(wh: Warehouse, bounds: PeriodBounds,
                      products: Sequence[int] = TRACKED_PRODUCTS,
                      sales: DataFrame | None = None) -> DataFrame:

@@ -239,3 +239,21 @@ def test_text_sources_and_the_older_column_spelling(spark, tmp_path):
                                    "phonenumber": "double", "row_seq": "bigint"}
     assert sorted(tuple(r) for r in stores.collect()) == [(1, "One", "A", 5550000001.0, 1),
                                                           (2, None, None, None, 2)]
+
+
+def test_backfilled_dates_equal_their_daily_scorecards(spark, tmp_path):
+    from tests.compare import data_dir, normalized
+
+    root = data_dir("odd")
+    start, end = dt.date(2026, 10, 29), dt.date(2026, 11, 2)
+    stores = jobs.store_scorecard_backfill(spark, root, start, end, output_root=str(tmp_path / "s"))
+    emps = jobs.employee_scorecard_backfill(spark, root, start, end, publish=False)
+    for i in range((end - start).days + 1):
+        day = start + dt.timedelta(days=i)
+        got = normalized(stores.where(stores.date == day).collect())
+        assert got == normalized(jobs.daily_store_scorecard(spark, root, day).collect()), day
+        got = normalized(emps.where(emps.date == day).collect())
+        want = jobs.daily_employee_scorecard(spark, root, day, publish=False)
+        assert got == normalized(want.collect()), day
+    published = SnapshotStore(spark, str(tmp_path / "s")).read("store_scorecard", end)
+    assert published.count() == stores.where(stores.date == end).count()

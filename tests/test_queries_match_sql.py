@@ -57,6 +57,7 @@ CASES = {
     "live_employee_scorecard": employee_report_sql.DAILY_EMPLOYEE_SCORECARD_SQL,
     "area_manager_scorecard": manager_report_sql.AREA_MANAGER_SCORECARD_SQL,
     "store_achievement_ranking": manager_report_sql.STORE_ACHIEVEMENT_RANKING_SQL,
+    "store_scorecard_backfill": history_sql.STORE_SCORECARD_BACKFILL_SQL,
 }
 
 
