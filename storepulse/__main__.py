@@ -3,6 +3,8 @@
     python -m storepulse daily_report_run --root /data/warehouse --date 2026-12-15 \\
         --output-root /shared/reports
     python -m storepulse daily_store_scorecard --root /data/warehouse --write /shared/out
+    python -m storepulse store_scorecard_backfill --root /data/warehouse \\
+        --start 2026-11-01 --end 2026-11-30 --output-root /shared/reports
 
 Under ``spark-submit`` the job joins the submitted application's session;
 otherwise it starts a local one.  The result is shown, or written as
@@ -32,6 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=_job_names())
     parser.add_argument("--root", required=True, help="folder of the warehouse tables")
     parser.add_argument("--date", help="report date, yyyy-MM-dd (default: latest bill date)")
+    parser.add_argument("--start", help="first report date of a backfill, yyyy-MM-dd")
+    parser.add_argument("--end", help="last report date of a backfill, yyyy-MM-dd")
     parser.add_argument("--output-root", help="folder for published outputs")
     parser.add_argument("--write", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
@@ -48,6 +52,9 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["report_date"] = args.date
     if args.output_root and "output_root" in params:
         kwargs["output_root"] = args.output_root
+    for name in ("start", "end"):
+        if getattr(args, name) and name in params:
+            kwargs[name] = getattr(args, name)
     result = job(spark, args.root, **kwargs)
     if args.write:
         result.write.mode("errorifexists").parquet(args.write)
