@@ -69,6 +69,28 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     return conform(reader.format(fmt).load(path), schema)
 
 
+def jdbc_options(url: str, table: str, properties: Mapping[str, str] | None = None,
+                 partition_column: str | None = None, lower_bound: int | None = None,
+                 upper_bound: int | None = None,
+                 num_partitions: int | None = None) -> dict[str, str]:
+    """The JDBC reader options for one table.
+
+    With ``partition_column`` the read is split into ``num_partitions``
+    (default 8) range queries over ``[lower_bound, upper_bound]``; the bounds
+    only set the slice width, rows outside them land in the first and last
+    slice, so none are lost.
+    """
+    opts = {"url": url, "dbtable": table}
+    opts.update({k: str(v) for k, v in (properties or {}).items()})
+    if partition_column is not None:
+        if lower_bound is None or upper_bound is None:
+            raise ValueError("a partitioned JDBC read needs lower_bound and upper_bound")
+        opts.update({"partitionColumn": partition_column, "lowerBound": str(lower_bound),
+                     "upperBound": str(upper_bound),
+                     "numPartitions": str(num_partitions or 8)})
+    return opts
+
+
 def read_jdbc_table(spark: SparkSession, url: str, name: str, table: str | None = None,
                     properties: Mapping[str, str] | None = None,
                     partition_column: str | None = None, lower_bound: int | None = None,
@@ -79,14 +101,9 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, table: str | None
     ``num_partitions`` parallel range queries.  Filters on the result are
     pushed into the SQL sent to the database.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table or name)
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    if partition_column is not None:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
-                  .option("numPartitions", str(num_partitions or 8)))
-    df = reader.load()
+    opts = jdbc_options(url, table or name, properties, partition_column, lower_bound,
+                        upper_bound, num_partitions)
+    df = spark.read.format("jdbc").options(**opts).load()
     df = df.toDF(*[c.lower() for c in df.columns])
     return conform(df, TABLES[name])
 
@@ -176,15 +193,18 @@ class JdbcWarehouse(Warehouse):
         self.tables = dict(tables or {})
         self.partitioning = dict(partitioning or {})
 
+    def read_arguments(self, name: str) -> dict:
+        """The arguments of :func:`read_jdbc_table` for table ``name``."""
+        args = {"table": self.tables.get(name, name), "properties": self.properties}
+        part = self.partitioning.get(name)
+        if part is not None:
+            col, lo, hi, n = part
+            args.update(partition_column=col, lower_bound=lo, upper_bound=hi,
+                        num_partitions=n)
+        return args
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            part = self.partitioning.get(name)
-            kwargs = {}
-            if part is not None:
-                col, lo, hi, n = part
-                kwargs = {"partition_column": col, "lower_bound": lo, "upper_bound": hi,
-                          "num_partitions": n}
             self._cache[name] = read_jdbc_table(self.spark, self.url, name,
-                                                table=self.tables.get(name, name),
-                                                properties=self.properties, **kwargs)
+                                                **self.read_arguments(name))
         return self._cache[name]

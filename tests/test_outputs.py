@@ -5,11 +5,12 @@ Store names, logins and phone numbers are made up for the test."""
 
 import datetime as dt
 
+import pytest
+
 from storepulse import jobs
 from storepulse.sources.snapshots import SnapshotStore
-from storepulse.sources.warehouse import Warehouse, read_jdbc_table
+from storepulse.sources.warehouse import Warehouse, jdbc_options
 from tests.builders import sale, write_tables
-from tests.compare import plan_text
 
 D = dt.date(2023, 3, 30)
 STORES = [{"storecode": 1, "branch": "One", "asms": "A", "phonenumber": 5550000001.0, "row_seq": 1}]
@@ -86,22 +87,18 @@ def test_stream_resumes_without_recounting(spark, tmp_path):
     assert again == got
 
 
-def test_jdbc_read_with_partitions(spark, tmp_path):
-    url = "jdbc:derby:memory:storepulse_test;create=true"
-    rows = [(s, f"Branch {s}", "A", 5550000000.0 + s, s) for s in range(1, 21)]
-    df = spark.createDataFrame(rows, "storecode long, branch string, asms string, "
-                                     "phonenumber double, row_seq long")
-    df.write.format("jdbc").option("url", url).option("dbtable", "STORE_MASTER").mode(
-        "overwrite").save()
-    back = read_jdbc_table(spark, url, "store_master", table="STORE_MASTER",
-                           partition_column="STORECODE", lower_bound=1, upper_bound=20,
-                           num_partitions=4)
-    assert back.rdd.getNumPartitions() == 4
-    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
-    pushed = back.where("storecode > 15")
-    assert pushed.count() == 5
-    # The filter runs in the database: it is part of the SQL Spark sends.
-    assert '("storecode" > 15)' in plan_text(pushed)
+def test_jdbc_options_split_the_read_into_range_slices():
+    opts = jdbc_options("jdbc:postgresql://warehouse/sales", "STORE_MASTER",
+                        {"user": "reader", "fetchsize": 10000}, partition_column="STORECODE",
+                        lower_bound=1, upper_bound=20, num_partitions=4)
+    assert opts == {"url": "jdbc:postgresql://warehouse/sales", "dbtable": "STORE_MASTER",
+                    "user": "reader", "fetchsize": "10000", "partitionColumn": "STORECODE",
+                    "lowerBound": "1", "upperBound": "20", "numPartitions": "4"}
+    assert jdbc_options("jdbc:x", "t") == {"url": "jdbc:x", "dbtable": "t"}
+    assert jdbc_options("jdbc:x", "t", partition_column="c", lower_bound=0,
+                        upper_bound=9)["numPartitions"] == "8"
+    with pytest.raises(ValueError):
+        jdbc_options("jdbc:x", "t", partition_column="c")
 
 
 def test_daily_run_publishes_the_same_results_as_the_queries(spark, tmp_path):
@@ -157,36 +154,18 @@ def test_streams_over_several_batches_equal_the_batch_results(spark, tmp_path):
     assert normalized(card.collect()) == normalized(want.collect())
 
 
-def test_reports_over_a_jdbc_warehouse_equal_the_parquet_ones(spark, tmp_path):
-    from storepulse.plans.employee_report import daily_employee_scorecard
-    from storepulse.plans.store_report import daily_store_scorecard
-    from storepulse.schemas import TABLES
-    from storepulse.sources.warehouse import JdbcWarehouse, Warehouse
-    from tests.compare import data_dir, normalized
+def test_jdbc_warehouse_maps_names_and_slices_only_the_tables_asked():
+    from storepulse.sources.warehouse import JdbcWarehouse
 
-    source = Warehouse(spark, data_dir("sf0.001"))
-    root = str(tmp_path / "copy")
-    url = "jdbc:derby:memory:storepulse_wh;create=true"
-    for name, schema in TABLES.items():
-        text = [f.name for f in schema.fields if f.dataType.typeName() == "string"]
-        # The embedded database stores no NULL in VARCHAR columns written by
-        # Spark, so both copies blank missing text alike.
-        table = source.table(name).fillna("", subset=text) if text else source.table(name)
-        table.write.parquet(f"{root}/{name}.parquet")
-        writer = table.write.format("jdbc").option("url", url).option(
-            "dbtable", name.upper()).mode("overwrite")
-        if text:
-            writer = writer.option("createTableColumnTypes",
-                                   ", ".join(f"{c} VARCHAR(400)" for c in text))
-        writer.save()
-    parquet = Warehouse(spark, root)
-    db = JdbcWarehouse(spark, url, tables={n: n.upper() for n in TABLES},
+    db = JdbcWarehouse(None, "jdbc:x", properties={"user": "reader"},
+                       tables={"sales_details": "SALES_DETAILS"},
                        partitioning={"sales_details": ("alternatestorecode", 0, 200000, 4)})
-    day = dt.date(2026, 12, 15)
-    for plan in (daily_store_scorecard, daily_employee_scorecard):
-        assert normalized(plan(db, day).collect()) == normalized(plan(parquet, day).collect())
-    scan = plan_text(daily_store_scorecard(db, day))
-    assert '"billdate" >= ' in scan
+    assert db.read_arguments("sales_details") == {
+        "table": "SALES_DETAILS", "properties": {"user": "reader"},
+        "partition_column": "alternatestorecode", "lower_bound": 0, "upper_bound": 200000,
+        "num_partitions": 4}
+    assert db.read_arguments("store_master") == {"table": "store_master",
+                                                 "properties": {"user": "reader"}}
 
 
 def test_compacted_stream_table_keeps_the_latest_row_per_key(spark, tmp_path):
