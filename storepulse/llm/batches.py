@@ -83,6 +83,19 @@ def spaced_parts(text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut[:len(text)])
 
 
+def word_parts(text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where the parts of each text start, cutting before every word.
+
+    A part is a word with the white space after it; a text that starts with white space
+    has a part for that.
+    """
+    white = white_bytes(text)
+    cut = np.zeros(len(text) + 1, bool)
+    cut[1:-1] = ~white[1:] & white[:-1]
+    cut[bounds[:-1]] = True
+    return np.flatnonzero(cut[:len(text)])
+
+
 def distinct_runs(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Groups equal runs of integers: the first run of each group, and each run's group.
 
