@@ -96,6 +96,17 @@ def word_parts(text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut[:len(text)])
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of integers; run i begins at starts[i], none is empty."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    lengths = np.diff(starts, append=len(values))
+    place = np.arange(len(values)) - np.repeat(starts, lengths)
+    powers = np.cumprod(np.full(int(lengths.max()), 0x9E3779B97F4A7C15, np.uint64), dtype=np.uint64)
+    terms = (values.astype(np.uint64) + np.uint64(1)) * powers[place]
+    return np.add.reduceat(terms, starts) ^ (lengths.astype(np.uint64) << np.uint64(40))
+
+
 def distinct_runs(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Groups equal runs of integers: the first run of each group, and each run's group.
 
@@ -106,11 +117,7 @@ def distinct_runs(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     lengths = np.diff(starts, append=len(values))
     place = np.arange(len(values)) - np.repeat(starts, lengths)
-    powers = np.full(int(lengths.max()), 0x9E3779B97F4A7C15, np.uint64)
-    powers = np.cumprod(powers, dtype=np.uint64)
-    terms = (values.astype(np.uint64) + np.uint64(1)) * powers[place]
-    hashes = np.add.reduceat(terms, starts) ^ (lengths.astype(np.uint64) << np.uint64(40))
-    _, first, group = np.unique(hashes, return_index=True, return_inverse=True)
+    _, first, group = np.unique(run_hashes(values, starts), return_index=True, return_inverse=True)
     same = np.repeat(starts[first][group], lengths) + place
     if not np.array_equal(lengths[first][group], lengths) or not np.array_equal(values[same], values):
         runs = [values[a:a + n].tobytes() for a, n in zip(starts.tolist(), lengths.tolist())]

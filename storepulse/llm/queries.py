@@ -13,7 +13,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import byte_bpe, packing, secret_scan, simhash, spot_signatures, top_k, warc
+from storepulse.llm import (
+    byte_bpe, language_id, line_dedup, packing, secret_scan, simhash, spot_signatures, top_k, toxicity, warc,
+)
 from storepulse.session import shared_dir
 
 SEQUENCE_TOKENS = 4096
@@ -36,6 +38,37 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
+def lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones, and how many it lost."""
+    return line_dedup.without_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def _remainder(parts: int):
+    """Which of ``parts`` equal shares a document belongs to, by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language; a third of the documents is held out from training."""
+    documents = _table(spark, folder, "documents")
+    model = language_id.learn(documents.where(_remainder(3) != 1))
+    return language_id.identify(documents, model).select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Trained on the labelled documents but for the fifth that is held out."""
+    return toxicity.learn(documents.where(_remainder(5) != 0), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity; a fifth of the documents is held out from training."""
+    documents = _table(spark, folder, "documents")
+    model = toxicity_model(documents, _table(spark, folder, "labels"))
+    return toxicity.score(documents, model).select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 best matches of every hundredth vector by inner product."""
     vectors = top_k.whole_vectors(_table(spark, folder, "embeddings"))

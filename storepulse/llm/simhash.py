@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.batches import in_portions, texts_of
 from storepulse.llm.components import connected_components
+from storepulse.llm.tables import whole_groups
 from storepulse.session import shared_dir
 
 SEED = 42
@@ -173,24 +174,6 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     return dealt.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, "a long, b long")
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, least: int) -> Iterator[pa.Table]:
-    """Rows sorted by ``key``, in tables of at least ``least`` rows that don't cut a group."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        waiting.append(batch)
-        if sum(x.num_rows for x in waiting) > least:
-            table = pa.Table.from_batches(waiting)
-            keys = table.column(key).to_numpy()
-            end = int(np.searchsorted(keys, keys[-1]))
-            if end:
-                yield table.slice(0, end)
-                waiting = table.slice(end).to_batches()
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def near_duplicates(texts: DataFrame, words: int = 3, distance: int = 3, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """One row per input row: its id, ``fingerprint`` and ``component_id``.

@@ -268,3 +268,14 @@ def score(texts: DataFrame, model: ToxicityModel, id_column: str = "doc_id", tex
 
     chosen = texts.select(id_column, text_column)
     return chosen.mapInArrow(run, f"`{id_column}` {chosen.schema[0].dataType.simpleString()}, score double")
+
+
+def without_toxic(texts: DataFrame, model: ToxicityModel, text_column: str = "text", least: float = 0.5) -> DataFrame:
+    """The same rows and columns without the texts that score ``least`` or more."""
+    shared, at = texts.sparkSession.sparkContext.broadcast(model), texts.columns.index(text_column)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches, text_at=at):
+            yield batch.filter(pa.array(shared.value.probabilities(shared.value.margins(batch.column(at))) < least))
+
+    return texts.mapInArrow(run, texts.schema)
