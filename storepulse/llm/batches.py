@@ -17,6 +17,11 @@ BATCH_BYTES = 2_000_000
 
 _ASCII_WHITE = np.zeros(256, bool)
 _ASCII_WHITE[[*range(9, 14), *range(28, 33)]] = True
+#: Punctuation but for the apostrophe, which can belong to the letters around it.
+_MARK = np.zeros(256, bool)
+_MARK[[*range(33, 39), *range(40, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
+_ASCII_WORD = np.zeros(256, bool)
+_ASCII_WORD[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 
 
 def texts_of(column: pa.Array) -> list[str]:
@@ -71,14 +76,19 @@ def white_bytes(text: np.ndarray) -> np.ndarray:
 
 
 def spaced_parts(text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where the parts of each text start, cutting before every single space between words.
+    """Where the parts of each text start, cutting before every single space between words
+    and before a mark that follows a letter or digit.
 
     A space next to other white space doesn't cut, so each part keeps its own runs.
+    Tokenizers that separate words and marks give the same for a text as for its parts.
     """
     white = white_bytes(text)
     cut = np.zeros(len(text) + 1, bool)
     if len(text) > 2:
         cut[1:-2] = (text[1:-1] == 32) & ~white[:-2] & ~white[2:]
+        word = _ASCII_WORD[text]
+        word[1:] |= (text[:-1] == 0xC3) & (text[1:] != 0x97) & (text[1:] != 0xB7)
+        cut[1:-1] |= _MARK[text[1:]] & word[:-1]
     cut[bounds[:-1]] = True
     return np.flatnonzero(cut[:len(text)])
 

@@ -38,7 +38,7 @@ def _word_encoder(model: str):
         out: dict[bytes, bytes] = {}
         for tokenizer, some in ((plain, [x for x in words if x.isascii()]),
                                 (full, [x for x in words if not x.isascii()])):
-            texts = [x.lower().decode() if tokenizer is plain else x.decode() for x in some]
+            texts = [x.decode() for x in some]
             for start in range(0, len(texts), 20_000):
                 found = tokenizer.encode_batch_fast(texts[start:start + 20_000], add_special_tokens=False)
                 out.update(zip(some[start:], (np.array(x.ids, "<u4").tobytes() for x in found)))
@@ -52,7 +52,7 @@ def tokenize(texts: DataFrame, tokenizer: str, end_id: int, id_column: str = "do
     """One row per input row: its id column and ``ids``, the text's token ids and then
     ``end_id``, as little-endian unsigned 32-bit integers.
 
-    ``tokenizer`` is the path of a tokenizers file that drops white space. A null text
+    ``tokenizer`` is the path of a tokenizers file that drops white space and case. A null text
     counts as empty and has the end id alone.
     """
     with open(tokenizer, encoding="utf-8") as file:
@@ -62,6 +62,7 @@ def tokenize(texts: DataFrame, tokenizer: str, end_id: int, id_column: str = "do
         encoder = Remembered(_word_encoder(model.value))
         for batch in in_portions(batches):
             values, bounds = buffer_of(batch.column(1))
+            values = np.where((values >= 65) & (values < 91), values + 32, values).astype(np.uint8)
             ids, at = mapped_runs(values, spaced_parts(values, bounds), bounds, encoder, "<u4")
             ids = np.insert(ids, at[1:], end_id)
             yield pa.record_batch([batch.column(0), binary_column(ids, at + np.arange(len(at)))], [id_column, "ids"])
