@@ -124,24 +124,46 @@ def within_edits(chars: np.ndarray, a: np.ndarray, a_lengths: np.ndarray, b: np.
     return out
 
 
-def _near_later(lines: list[str], order: np.ndarray, group: np.ndarray, owns: np.ndarray, part: np.ndarray,
-                edits: int) -> np.ndarray:
-    """Rows whose line is near another of its group that comes before it in ``order``."""
-    chars, starts, lengths = _flat(lines)
+def _pairs(group: np.ndarray, owns: np.ndarray, part: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows that meet in a group, about ``PAIRS`` pairs at a time: one owns the entry, and
+    they come from two parts (0 and 1) or from a group that is whole (2)."""
     bounds = np.flatnonzero(np.diff(group, prepend=group[0] - 1, append=group[-1] + 1))
-    later = np.zeros(len(lines), bool)
+    left, right, size = [], [], 0
     for first, end in zip(bounds.tolist(), bounds[1:].tolist()):
         holders = first + np.flatnonzero(owns[first:end])
-        for start in range(0, len(holders), max(1, PAIRS // (end - first))):
-            some = holders[start:start + max(1, PAIRS // (end - first))]
-            a, b = (x.ravel() for x in np.meshgrid(some, np.arange(first, end), indexing="ij"))
-            # rows of one part meet in the task of that part alone
-            fit = (order[a] != order[b]) & ~(later[a] & later[b]) & ((part[a] != part[b]) | (part[a] == 2))
-            a, b = a[fit], b[fit]
-            swap = lengths[a] < lengths[b]
-            a, b = np.where(swap, b, a), np.where(swap, a, b)
-            near = within_edits(chars, starts[a], lengths[a], starts[b], lengths[b], edits)
-            later[np.where(order[a] > order[b], a, b)[near]] = True
+        step = max(1, PAIRS // (end - first))
+        for start in range(0, len(holders), step):
+            some = holders[start:start + step]
+            a, b = np.repeat(some, end - first), np.tile(np.arange(first, end), len(some))
+            fit = (part[a] != part[b]) | (part[a] == 2)
+            left.append(a[fit])
+            right.append(b[fit])
+            size += len(left[-1])
+            if size >= PAIRS:
+                yield np.concatenate(left), np.concatenate(right)
+                left, right, size = [], [], 0
+    if size:
+        yield np.concatenate(left), np.concatenate(right)
+
+
+def _near_later(lines: list[str], order: np.ndarray, row: np.ndarray, pairs: Iterable[tuple[np.ndarray, np.ndarray]],
+                edits: int) -> np.ndarray:
+    """Distinct lines that are near another one before them in ``order``.
+
+    ``pairs`` are pairs of rows, and row i holds line row[i]; each pair of lines is compared once
+    per portion.
+    """
+    chars, starts, lengths = _flat(lines)
+    later = np.zeros(len(lines), bool)
+    for a, b in pairs:
+        a, b = row[a], row[b]
+        a, b = np.where(order[a] < order[b], a, b), np.where(order[a] < order[b], b, a)
+        fit = (a != b) & ~later[b] & (np.abs(lengths[a] - lengths[b]) <= edits)
+        a, b = np.divmod(np.unique(a[fit] * len(lines) + b[fit]), len(lines))
+        swap = lengths[a] < lengths[b]
+        near = within_edits(chars, starts[np.where(swap, b, a)], np.maximum(lengths[a], lengths[b]),
+                            starts[np.where(swap, a, b)], np.minimum(lengths[a], lengths[b]), edits)
+        later[b[near]] = True
     return np.flatnonzero(later)
 
 
@@ -213,13 +235,14 @@ def _near_keys(docs: DataFrame, found: DataFrame, meeting: DataFrame, edits: int
     rows = dealt.join(texts, "key").select("group", "key", "text", "first.id", "first.line", "owns", "part")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "group", 5000):
+        for table in whole_groups(batches, "group", 20_000):
             group, key, id_, line, owns, part = (table.column(x).to_numpy() for x in ("group", "key", "id", "line", "owns", "part"))
-            order = np.empty(len(key), np.int64)
-            order[np.lexsort((line, id_))] = np.arange(len(key))
-            _, first, own = np.unique(key, return_index=True, return_inverse=True)
-            later = _near_later(table.column("text").to_pylist(), order[first][own], group, owns, part, edits)
-            yield pa.record_batch([pa.array(np.unique(key[later]))], ["key"])
+            distinct, first, row = np.unique(key, return_index=True, return_inverse=True)
+            order = np.empty(len(distinct), np.int64)
+            order[np.lexsort((line[first], id_[first]))] = np.arange(len(distinct))
+            later = _near_later(table.column("text").take(pa.array(first)).to_pylist(), order, row,
+                                _pairs(group, owns, part), edits)
+            yield pa.record_batch([pa.array(distinct[later])], ["key"])
 
     return rows.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "key long").distinct().checkpoint()
 
