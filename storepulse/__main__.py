@@ -6,8 +6,8 @@
     python -m storepulse store_scorecard_backfill --root /data/warehouse \\
         --start 2026-11-01 --end 2026-11-30 --output-root /shared/reports
 
-Under ``spark-submit`` the job joins the submitted application's session;
-otherwise it starts a local one.  The result is shown, or written as
+The session takes the master and settings that ``spark-submit`` was given.  Options
+that a job does not take are refused.  The result is shown, or written as
 Parquet to a new folder with ``--write``.
 """
 
@@ -37,24 +37,21 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--start", help="first report date of a backfill, yyyy-MM-dd")
     parser.add_argument("--end", help="last report date of a backfill, yyyy-MM-dd")
     parser.add_argument("--output-root", help="folder for published outputs")
+    parser.add_argument("--campaign", help="campaign name of the messages")
+    parser.add_argument("--base-url", help="address below which the cards are published")
+    parser.add_argument("--fallback-phone", help="phone for recipients without one")
     parser.add_argument("--write", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        from storepulse.session import local_session
-        spark = local_session()
     job = getattr(jobs, args.job)
-    params = inspect.signature(job).parameters
-    kwargs = {}
-    if args.date and "report_date" in params:
-        kwargs["report_date"] = args.date
-    if args.output_root and "output_root" in params:
-        kwargs["output_root"] = args.output_root
-    for name in ("start", "end"):
-        if getattr(args, name) and name in params:
-            kwargs[name] = getattr(args, name)
+    given = {"report_date": args.date, **{name: getattr(args, name) for name in (
+        "start", "end", "output_root", "campaign", "base_url", "fallback_phone")}}
+    kwargs = {name: value for name, value in given.items() if value is not None}
+    if unknown := [name for name in kwargs if name not in inspect.signature(job).parameters]:
+        parser.error(f"{args.job} takes no {', '.join(unknown)}")
+
+    spark = SparkSession.builder.appName("storepulse").getOrCreate()
     result = job(spark, args.root, **kwargs)
     if args.write:
         result.write.mode("errorifexists").parquet(args.write)

@@ -44,7 +44,7 @@ def message_payload(card_key, phone, campaign: str, base_url: str, ext: str):
     file_name = F.concat(card_key, F.lit(ext))
     body = F.struct(
         F.lit(campaign).alias("campaignName"), phone.alias("destination"), phone.alias("userName"),
-        F.struct(F.concat(F.lit(base_url.rstrip("/") + "/"), file_name).alias("url"),
+        F.struct(F.concat(F.lit(base_url + "/"), file_name).alias("url"),
                  file_name.alias("filename")).alias("media"))
     return F.to_json(body, {"ignoreNullFields": "false"})
 

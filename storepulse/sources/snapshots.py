@@ -42,6 +42,12 @@ class HadoopFiles:
         path, fs = self._path(p)
         return bool(fs.exists(path)) and bool(fs.getFileStatus(path).isDirectory())
 
+    def stamp(self, p: str) -> list[int]:
+        """Size and modification time of a file, which change when it is rewritten."""
+        path, fs = self._path(p)
+        status = fs.getFileStatus(path)
+        return [status.getLen(), status.getModificationTime()]
+
     def list_names(self, p: str) -> list[str]:
         path, fs = self._path(p)
         if not fs.exists(path):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -30,10 +31,12 @@ def sales_stream(spark: SparkSession, root: str, files_per_batch: int | None = N
     """``sales_details`` of ``root`` as a stream with the declared schema.
 
     Files are taken oldest first, so rows arrive in load order;
-    ``files_per_batch`` bounds each micro-batch.
+    ``files_per_batch`` bounds each micro-batch.  Files count however old they
+    are; Spark's default would skip those a week older than the newest.
     """
     path = table_path(root, "sales_details")
-    reader = spark.readStream.schema(SALES_DETAILS).option("latestFirst", "false")
+    reader = (spark.readStream.schema(SALES_DETAILS).option("latestFirst", "false")
+              .option("maxFileAge", "36500d"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     if HadoopFiles(spark).is_dir(path):
@@ -58,6 +61,32 @@ def stream_folders(spark: SparkSession, job: str, root: str, base: str | None =
     return f"{base}/{job}-{tag}/checkpoint", f"{base}/{job}-{tag}/table"
 
 
+def check_source_grows_by_files(spark: SparkSession, root: str, checkpoint: str) -> None:
+    """Refuses a single-file sales table that was rewritten since the stream first read it.
+
+    A stream reads every file once, so rows added by rewriting a file would be lost.
+    """
+    path, files = table_path(root, "sales_details"), HadoopFiles(spark)
+    if files.is_dir(path):
+        return
+    now = json.dumps(files.stamp(path))
+    seen = f"{checkpoint}/source.json"
+    if not files.exists(seen):
+        files.write_text(seen, now)
+    elif files.read_text(seen).strip() != now:
+        raise ValueError(f"{path} was rewritten since the stream read it; streamed tables must be "
+                         "folders that grow by new files")
+
+
+def stream_table(spark: SparkSession, folder: str, checkpoint: str, keys: list[str]) -> KeyedStreamTable:
+    """The table of the query that owns ``checkpoint``.
+
+    A new checkpoint starts counting anew, so it gets a table of its own.
+    """
+    query = json.loads(HadoopFiles(spark).read_text(f"{checkpoint}/metadata"))["id"]
+    return KeyedStreamTable(spark, f"{folder}/{query}", keys)
+
+
 def _run(agg: DataFrame, checkpoint: str, on_batch) -> None:
     query = (agg.writeStream.outputMode("update").foreachBatch(on_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -68,10 +97,12 @@ def store_daily_sales_stream(spark: SparkSession, root: str, base: str | None =
                              files_per_batch: int | None = None) -> DataFrame:
     """Store daily totals kept current from the sales stream; returns the table."""
     checkpoint, table_dir = stream_folders(spark, "store_daily_sales", root, base)
-    table = KeyedStreamTable(spark, table_dir, ["billdate", "store"])
+    check_source_grows_by_files(spark, root, checkpoint)
+    keys = ["billdate", "store"]
     agg = store_daily_sales(sales_rows(sales_stream(spark, root, files_per_batch)))
-    _run(agg, checkpoint, table.append)
-    return table.read(agg.schema)
+    _run(agg, checkpoint, lambda batch, batch_id: stream_table(
+        spark, table_dir, checkpoint, keys).append(batch, batch_id))
+    return stream_table(spark, table_dir, checkpoint, keys).read(agg.schema)
 
 
 def employee_daily_sales_stream(spark: SparkSession, root: str,
@@ -81,11 +112,13 @@ def employee_daily_sales_stream(spark: SparkSession, root: str,
     """Employee daily totals per company store kept current from the sales stream."""
     checkpoint, table_dir = stream_folders(spark, "employee_daily_sales", root, base,
                                            aliases=dict(aliases), store_cutoff=store_cutoff)
-    table = KeyedStreamTable(spark, table_dir, ["billdate", "store", "empcode"])
+    check_source_grows_by_files(spark, root, checkpoint)
+    keys = ["billdate", "store", "empcode"]
     agg = employee_daily_sales(sales_rows(sales_stream(spark, root, files_per_batch)),
                                aliases, store_cutoff)
-    _run(agg, checkpoint, table.append)
-    return table.read(agg.schema)
+    _run(agg, checkpoint, lambda batch, batch_id: stream_table(
+        spark, table_dir, checkpoint, keys).append(batch, batch_id))
+    return stream_table(spark, table_dir, checkpoint, keys).read(agg.schema)
 
 
 def live_employee_scorecard(spark: SparkSession, root: str, report_date: dt.date,
@@ -102,7 +135,8 @@ def live_employee_scorecard(spark: SparkSession, root: str, report_date: dt.date
     checkpoint, table_dir = stream_folders(spark, "live_employee_scorecard", root, base,
                                            report_date=report_date, aliases=dict(aliases),
                                            store_cutoff=store_cutoff)
-    table = KeyedStreamTable(spark, table_dir, ["billdate", "store", "empcode"])
+    check_source_grows_by_files(spark, root, checkpoint)
+    keys = ["billdate", "store", "empcode"]
     wh = Warehouse(spark, root)
     snapshots = SnapshotStore(
         spark, output_root or f"{shared_dir(spark)}/storepulse/reports")
@@ -112,6 +146,7 @@ def live_employee_scorecard(spark: SparkSession, root: str, report_date: dt.date
     agg = employee_daily_sales(rows, aliases, store_cutoff)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        table = stream_table(spark, table_dir, checkpoint, keys)
         if batch_id >= 0:
             table.append(batch, batch_id)
         scorecard = employee_scorecard(table.read(agg.schema), wh.employeedata, wh.store_master,

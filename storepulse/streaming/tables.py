@@ -67,8 +67,13 @@ class KeyedStreamTable:
         return batch_id in self._markers()
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Writes one micro-batch of updated rows; a committed batch is skipped."""
+        """Writes one micro-batch of updated rows.
+
+        A committed batch is not written again, but still executed: Spark
+        commits the state store only for batches that ran.
+        """
         if self.committed(batch_id):
+            batch.write.format("noop").mode("overwrite").save()
             return
         attempt = uuid.uuid4().hex[:12]
         data = self._data_path("batch", batch_id, attempt)

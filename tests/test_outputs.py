@@ -87,6 +87,55 @@ def test_stream_resumes_without_recounting(spark, tmp_path):
     assert again == got
 
 
+def _totals(spark, root, streams):
+    return {(r.billdate.day, r.store): r.amount
+            for r in jobs.store_daily_sales_stream(spark, root, streams).collect()}
+
+
+def test_streams_count_old_files_and_survive_stops_and_new_checkpoints(spark, tmp_path):
+    import glob
+    import os
+    import time
+
+    root, streams = str(tmp_path / "shop"), str(tmp_path / "streams")
+    _shop(spark, root, [sale("2023-03-01", 1, "11_a", 10.0, 1, 1)])
+    assert _totals(spark, root, streams) == {(1, 1): 10}
+    before = set(glob.glob(f"{root}/sales_details.parquet/*.parquet"))
+    other = str(tmp_path / "other")
+    _shop(spark, other, [sale("2023-03-02", 1, "11_a", 5.0, 1, 1)])
+    spark.read.parquet(f"{other}/sales_details.parquet").coalesce(1).write.mode("append").parquet(
+        f"{root}/sales_details.parquet")
+    for file in set(glob.glob(f"{root}/sales_details.parquet/*.parquet")) - before:
+        os.utime(file, (time.time() - 10 * 86400,) * 2)
+    both = {(1, 1): 10, (2, 1): 5}
+    assert _totals(spark, root, streams) == both
+    # A stop after the batch's marker but before Spark's own commit: the batch runs again.
+    checkpoint, = glob.glob(f"{streams}/*/checkpoint")
+    last = max(glob.glob(f"{checkpoint}/commits/[0-9]*"), key=lambda x: int(os.path.basename(x)))
+    os.remove(last)
+    os.remove(f"{checkpoint}/commits/.{os.path.basename(last)}.crc")
+    assert _totals(spark, root, streams) == both
+    # A new checkpoint beside the old table counts everything anew.
+    os.rename(checkpoint, f"{checkpoint}-lost")
+    assert _totals(spark, root, streams) == both
+
+
+def test_stream_refuses_a_rewritten_single_file(spark, tmp_path):
+    import glob
+    import os
+
+    root, streams = str(tmp_path / "shop"), str(tmp_path / "streams")
+    _shop(spark, str(tmp_path / "made"), [sale("2023-03-01", 1, "11_a", 10.0, 1, 1)])
+    part = glob.glob(f"{tmp_path}/made/sales_details.parquet/*.parquet")[0]
+    os.makedirs(root)
+    with open(part, "rb") as made, open(f"{root}/sales_details.parquet", "wb") as table:
+        table.write(made.read())
+    assert _totals(spark, root, streams) == _totals(spark, root, streams)
+    os.utime(f"{root}/sales_details.parquet", (1, 1))
+    with pytest.raises(ValueError, match="rewritten"):
+        _totals(spark, root, streams)
+
+
 def test_jdbc_options_split_the_read_into_range_slices():
     opts = jdbc_options("jdbc:postgresql://warehouse/sales", "STORE_MASTER",
                         {"user": "reader", "fetchsize": 10000}, partition_column="STORECODE",
