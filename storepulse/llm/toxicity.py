@@ -239,8 +239,8 @@ def _calibrate(model: ToxicityModel, margins: np.ndarray, toxic: np.ndarray) ->
     model.middle = float((margins[max(cut - 1, 0)] + margins[min(cut, len(margins) - 1)]) / 2)
 
 
-def learn(texts: DataFrame, labels: DataFrame, id_column: str = "doc_id", most: int = 2500,
-          most_chars: int = 20_000) -> ToxicityModel:
+def learn(texts: DataFrame, labels: DataFrame, id_column: str = "doc_id", most: int = 1500,
+          most_chars: int = 10_000) -> ToxicityModel:
     """Trains on a sample of the labelled texts: up to ``most`` toxic and as many clean ones,
     none longer than ``most_chars``.
 
