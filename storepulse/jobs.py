@@ -1,7 +1,8 @@
 """Job entry points: each takes a session and the folder of the warehouse tables.
 
 Every job reads the tables below ``root`` (``<root>/<table>.parquet``) and
-returns a lazy DataFrame.  The report date ``report_date`` defaults to the
+returns a DataFrame.  Batch jobs also take a ``Warehouse`` as ``root``, such as
+one read over JDBC.  The report date ``report_date`` defaults to the
 latest bill date in the sales table, which on a daily schedule is
 yesterday.  Jobs that publish output write below ``output_root``, by
 default a folder in the session's shared ``spark.checkpoint.dir``.
@@ -26,10 +27,11 @@ from storepulse.operators import extracts, masters, targets
 from storepulse.plans import daily_run, employee_report, history, manager_report, store_report
 from storepulse.session import shared_dir
 from storepulse.sources.snapshots import SnapshotStore, new_run_id
-from storepulse.sources.warehouse import Warehouse
+from storepulse.sources.warehouse import Warehouse, open_warehouse
 from storepulse.streaming import live
 
 DateLike = dt.date | str | None
+Source = str | Warehouse
 
 
 def resolve_report_date(wh: Warehouse, report_date: DateLike) -> dt.date:
@@ -55,112 +57,123 @@ def default_as_of(report_date: dt.date) -> dt.datetime:
 
 # --- typed extracts and code maps -------------------------------------------------
 
-def sales_extract(spark: SparkSession, root: str, report_date: DateLike = None) -> DataFrame:
+def sales_extract(spark: SparkSession, root: Source, report_date: DateLike = None) -> DataFrame:
     """Typed sales rows from the first of the previous month through the report date."""
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     return extracts.sales_extract(wh.sales_details, resolve_report_date(wh, report_date))
 
 
-def product_sales_extract(spark: SparkSession, root: str,
+def product_sales_extract(spark: SparkSession, root: Source,
                           report_date: DateLike = None) -> DataFrame:
     """Typed offer and OTC product lines from the first of the previous month
     through the report date."""
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     return extracts.product_sales_extract(wh.offer_otc_sale, resolve_report_date(wh, report_date))
 
 
-def employee_master(spark: SparkSession, root: str,
+def employee_master(spark: SparkSession, root: Source,
                     aliases: Mapping[str, str] = CODE_ALIASES) -> DataFrame:
     """One row per normalized employee code: first name and phone, latest phone."""
-    return masters.employee_master(Warehouse(spark, root).employeedata, aliases)
+    return masters.employee_master(open_warehouse(spark, root).employeedata, aliases)
 
 
-def username_employee_codes(spark: SparkSession, root: str,
+def username_employee_codes(spark: SparkSession, root: Source,
                             aliases: Mapping[str, str] = CODE_ALIASES) -> DataFrame:
     """Each distinct POS login with the employee code it bills for (NULL if none)."""
-    sales = Warehouse(spark, root).sales_details
+    sales = open_warehouse(spark, root).sales_details
     logins = sales.select("username").where(F.col("username").isNotNull()).distinct()
     return logins.select("username", employee_code_from_login(F.col("username"), aliases)
                          .alias("empcode"))
 
 
-def report_calendar(spark: SparkSession, root: str) -> DataFrame:
+def report_calendar(spark: SparkSession, root: Source) -> DataFrame:
     """Period bounds of every bill date of the sales table taken as report date."""
-    dates = Warehouse(spark, root).sales_details.select("billdate").distinct()
+    dates = open_warehouse(spark, root).sales_details.select("billdate").distinct()
     bounds = period_bounds_columns(F.col("billdate"))
     return dates.select("billdate", *[c.alias(n) for n, c in bounds.items()])
 
 
 # --- store report ---------------------------------------------------------------
 
-def store_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+def store_daily_sales(spark: SparkSession, root: Source) -> DataFrame:
     """Daily sums of the ten store measures per store over the whole sales table."""
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     return daily_ops.store_daily_sales(extracts.sales_rows(wh.sales_details))
 
 
-def store_daily_product_quantities(spark: SparkSession, root: str,
+def store_daily_product_quantities(spark: SparkSession, root: Source,
                                    products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
     """Daily whole quantities of the tracked products per store, one column each."""
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     return daily_ops.tracked_product_quantities(extracts.product_lines(wh.offer_otc_sale),
                                                 products, truncate=True)
 
 
-def unified_targets(spark: SparkSession, root: str, report_date: DateLike = None) -> DataFrame:
+def unified_targets(spark: SparkSession, root: Source, report_date: DateLike = None) -> DataFrame:
     """Company and franchise targets per (date, store) from the first of the
     previous month to the end of the report date's month."""
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     b = period_bounds(resolve_report_date(wh, report_date))
     return targets.unified_targets(wh.target_till_dec, wh.offer_otc_target, wh.fofo_targets,
                                    b.lmtd_start, b.month_end)
 
 
-def store_day_facts(spark: SparkSession, root: str,
+def store_target_run_rate(spark: SparkSession, root: Source, report_date: DateLike = None) -> DataFrame:
+    """What each store must sell per remaining day to reach its month's sales
+    target, beside what it has sold per day so far."""
+    wh = open_warehouse(spark, root)
+    b = period_bounds(resolve_report_date(wh, report_date))
+    month = targets.unified_targets(wh.target_till_dec, wh.offer_otc_target, wh.fofo_targets,
+                                    b.mtd_start, b.month_end)
+    sales = extracts.sales_in_ranges(wh.sales_details, [(b.mtd_start, b.report_date)])
+    return targets.target_run_rate(month, daily_ops.store_daily_sales(sales), b)
+
+
+def store_day_facts(spark: SparkSession, root: Source,
                     products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
     """Every store day with a target and sales: targets, sums and product quantities."""
-    return store_report.store_day_facts(Warehouse(spark, root), products)
+    return store_report.store_day_facts(open_warehouse(spark, root), products)
 
 
-def store_period_totals(spark: SparkSession, root: str, report_date: DateLike = None,
+def store_period_totals(spark: SparkSession, root: Source, report_date: DateLike = None,
                         products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
     """MTD and LMTD sums of targets, measures and products per store."""
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     d = resolve_report_date(wh, report_date)
     facts = store_report.report_day_facts(wh, period_bounds(d), products)
     return store_report.store_period_totals(facts, d, products)
 
 
-def store_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+def store_daily_kpis(spark: SparkSession, root: Source) -> DataFrame:
     """The nine store KPIs of every store day with a target and sales."""
-    return store_report.store_daily_kpis(store_report.store_day_facts(Warehouse(spark, root)))
+    return store_report.store_daily_kpis(store_report.store_day_facts(open_warehouse(spark, root)))
 
 
-def daily_store_scorecard(spark: SparkSession, root: str, report_date: DateLike = None,
+def daily_store_scorecard(spark: SparkSession, root: Source, report_date: DateLike = None,
                           products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
     """The 87-column store scorecard of the report date."""
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     return store_report.daily_store_scorecard(wh, resolve_report_date(wh, report_date), products)
 
 
-def store_month_totals(spark: SparkSession, root: str,
+def store_month_totals(spark: SparkSession, root: Source,
                        products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
     """Whole-month sums per store with target achievement."""
-    facts = store_report.store_day_facts(Warehouse(spark, root), products)
+    facts = store_report.store_day_facts(open_warehouse(spark, root), products)
     return store_report.store_month_totals(facts, products)
 
 
-def area_manager_scorecard(spark: SparkSession, root: str,
+def area_manager_scorecard(spark: SparkSession, root: Source,
                            report_date: DateLike = None) -> DataFrame:
     """MTD and LMTD sales, targets, achievement and growth per area manager."""
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     d = resolve_report_date(wh, report_date)
     facts = store_report.report_day_facts(wh, period_bounds(d))
     totals = store_report.store_period_totals(facts, d)
     return manager_report.area_manager_scorecard(totals, wh.store_master, d)
 
 
-def store_achievement_ranking(spark: SparkSession, root: str, report_date: DateLike = None,
+def store_achievement_ranking(spark: SparkSession, root: Source, report_date: DateLike = None,
                               top: int = 5) -> DataFrame:
     """The top stores of each area manager by MTD target achievement."""
     return manager_report.store_achievement_ranking(
@@ -174,33 +187,33 @@ def _employee_daily(wh: Warehouse, aliases: Mapping[str, str], store_cutoff: int
                                           store_cutoff)
 
 
-def employee_daily_sales(spark: SparkSession, root: str,
+def employee_daily_sales(spark: SparkSession, root: Source,
                          aliases: Mapping[str, str] = CODE_ALIASES,
                          store_cutoff: int = STORE_CUTOFF) -> DataFrame:
     """Daily sums of the eight employee measures per company store and employee."""
-    return _employee_daily(Warehouse(spark, root), aliases, store_cutoff)
+    return _employee_daily(open_warehouse(spark, root), aliases, store_cutoff)
 
 
-def employee_period_totals(spark: SparkSession, root: str, report_date: DateLike = None,
+def employee_period_totals(spark: SparkSession, root: Source, report_date: DateLike = None,
                            aliases: Mapping[str, str] = CODE_ALIASES,
                            store_cutoff: int = STORE_CUTOFF) -> DataFrame:
     """MTD and LMTD sums of the employee measures per employee across stores."""
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     d = resolve_report_date(wh, report_date)
     typed = extracts.sales_in_ranges(wh.sales_details, extracts.report_ranges(period_bounds(d)))
     daily = daily_ops.employee_daily_sales(typed, aliases, store_cutoff)
     return employee_report.employee_period_totals(daily, d)
 
 
-def employee_daily_kpis(spark: SparkSession, root: str,
+def employee_daily_kpis(spark: SparkSession, root: Source,
                         aliases: Mapping[str, str] = CODE_ALIASES,
                         store_cutoff: int = STORE_CUTOFF) -> DataFrame:
     """Average bill value, selling price and basket size of every employee day."""
     return employee_report.employee_daily_kpis(
-        _employee_daily(Warehouse(spark, root), aliases, store_cutoff))
+        _employee_daily(open_warehouse(spark, root), aliases, store_cutoff))
 
 
-def daily_employee_scorecard(spark: SparkSession, root: str, report_date: DateLike = None,
+def daily_employee_scorecard(spark: SparkSession, root: Source, report_date: DateLike = None,
                              aliases: Mapping[str, str] = CODE_ALIASES,
                              store_cutoff: int = STORE_CUTOFF, publish: bool = True,
                              output_root: str | None = None) -> DataFrame:
@@ -209,7 +222,7 @@ def daily_employee_scorecard(spark: SparkSession, root: str, report_date: DateLi
     With ``publish`` it is written as the employee scorecard of that date,
     replacing any earlier one, and the published rows are returned.
     """
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     d = resolve_report_date(wh, report_date)
     scorecard = employee_report.daily_employee_scorecard(wh, d, aliases, store_cutoff)
     if not publish:
@@ -218,70 +231,70 @@ def daily_employee_scorecard(spark: SparkSession, root: str, report_date: DateLi
     return snapshots.publish("employee_scorecard", scorecard, d)
 
 
-def employee_month_totals(spark: SparkSession, root: str,
+def employee_month_totals(spark: SparkSession, root: Source,
                           aliases: Mapping[str, str] = CODE_ALIASES,
                           store_cutoff: int = STORE_CUTOFF) -> DataFrame:
     """Whole-month sums per employee across company stores, with KPIs."""
     return employee_report.employee_month_totals(
-        _employee_daily(Warehouse(spark, root), aliases, store_cutoff))
+        _employee_daily(open_warehouse(spark, root), aliases, store_cutoff))
 
 
 # --- presentation -----------------------------------------------------------------
 
-def _store_scorecard(spark: SparkSession, root: str, report_date: DateLike,
+def _store_scorecard(spark: SparkSession, root: Source, report_date: DateLike,
                      products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     return store_report.daily_store_scorecard(wh, resolve_report_date(wh, report_date), products)
 
 
-def _employee_scorecard(spark: SparkSession, root: str, report_date: DateLike,
+def _employee_scorecard(spark: SparkSession, root: Source, report_date: DateLike,
                         aliases: Mapping[str, str] = CODE_ALIASES,
                         store_cutoff: int = STORE_CUTOFF) -> DataFrame:
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     return employee_report.daily_employee_scorecard(
         wh, resolve_report_date(wh, report_date), aliases, store_cutoff)
 
 
-def store_scorecard_display(spark: SparkSession, root: str,
+def store_scorecard_display(spark: SparkSession, root: Source,
                             report_date: DateLike = None) -> DataFrame:
     """Display text of the store scorecard: long date, money with separators."""
     return cards.store_scorecard_display(_store_scorecard(spark, root, report_date))
 
 
-def employee_scorecard_display(spark: SparkSession, root: str,
+def employee_scorecard_display(spark: SparkSession, root: Source,
                                report_date: DateLike = None) -> DataFrame:
     """Display text of the employee scorecard: money and whole-number ratios."""
     return cards.employee_scorecard_display(_employee_scorecard(spark, root, report_date))
 
 
-def store_card_keys(spark: SparkSession, root: str, report_date: DateLike = None) -> DataFrame:
+def store_card_keys(spark: SparkSession, root: Source, report_date: DateLike = None) -> DataFrame:
     """The file key of each store card and the scorecard row it is drawn from."""
     return cards.store_card_keys(_store_scorecard(spark, root, report_date))
 
 
-def employee_card_keys(spark: SparkSession, root: str,
+def employee_card_keys(spark: SparkSession, root: Source,
                        report_date: DateLike = None) -> DataFrame:
     """The file key of each employee card and the scorecard row it is drawn from."""
     return cards.employee_card_keys(_employee_scorecard(spark, root, report_date))
 
 
-def store_scorecard_lines(spark: SparkSession, root: str,
+def store_scorecard_lines(spark: SparkSession, root: Source,
                           report_date: DateLike = None) -> DataFrame:
     """The store scorecard as the 26 ordered lines of a store card."""
     return cards.store_scorecard_lines(_store_scorecard(spark, root, report_date))
 
 
-def employee_scorecard_lines(spark: SparkSession, root: str,
+def employee_scorecard_lines(spark: SparkSession, root: Source,
                              report_date: DateLike = None) -> DataFrame:
     """The employee scorecard as the 10 ordered lines of an employee card."""
     return cards.employee_scorecard_lines(_employee_scorecard(spark, root, report_date))
 
 
-def store_report_cards(spark: SparkSession, root: str, report_date: DateLike = None,
+def store_report_cards(spark: SparkSession, root: Source, report_date: DateLike = None,
                        products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
     """One HTML report card per store card key, tracked products named as sold
     in the report's periods."""
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     d = resolve_report_date(wh, report_date)
     lines = extracts.product_lines_in_ranges(wh.offer_otc_sale,
                                              extracts.report_ranges(period_bounds(d)))
@@ -290,7 +303,7 @@ def store_report_cards(spark: SparkSession, root: str, report_date: DateLike = N
                                     products, labels)
 
 
-def employee_report_cards(spark: SparkSession, root: str,
+def employee_report_cards(spark: SparkSession, root: Source,
                           report_date: DateLike = None) -> DataFrame:
     """One HTML report card per employee code."""
     return cards.employee_report_cards(_employee_scorecard(spark, root, report_date))
@@ -298,15 +311,25 @@ def employee_report_cards(spark: SparkSession, root: str,
 
 # --- delivery ---------------------------------------------------------------------
 
-def recipient_directory(spark: SparkSession, root: str, fallback_phone: str | None = None,
+def recipient_directory(spark: SparkSession, root: Source, fallback_phone: str | None = None,
                         aliases: Mapping[str, str] = CODE_ALIASES) -> DataFrame:
     """One messaging phone per store branch name and per employee code."""
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     return delivery.recipient_directory(
         wh.store_master, masters.employee_master(wh.employeedata, aliases), fallback_phone)
 
 
-def delivery_outbox(spark: SparkSession, root: str, report_date: DateLike = None,
+def undelivered_cards(spark: SparkSession, root: Source, report_date: DateLike = None,
+                      fallback_phone: str | None = None) -> DataFrame:
+    """Report cards of the date that reach nobody, each with the reason."""
+    wh = open_warehouse(spark, root)
+    params = ReportParams(resolve_report_date(wh, report_date), fallback_phone=fallback_phone)
+    store_sc, employee_sc = daily_run.both_scorecards(wh, params)
+    return delivery.undelivered_cards(recipient_directory(spark, wh, fallback_phone),
+                                      cards.store_card_keys(store_sc), cards.employee_card_keys(employee_sc))
+
+
+def delivery_outbox(spark: SparkSession, root: Source, report_date: DateLike = None,
                     campaign: str = DEFAULT_CAMPAIGN, base_url: str = DEFAULT_BASE_URL,
                     ext: str = DEFAULT_EXT, fallback_phone: str | None = None,
                     publish: bool = True, output_root: str | None = None) -> DataFrame:
@@ -315,7 +338,7 @@ def delivery_outbox(spark: SparkSession, root: str, report_date: DateLike = None
     With ``publish`` it is written as the outbox of that date, replacing any
     earlier one, and the published rows are returned.
     """
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     d = resolve_report_date(wh, report_date)
     params = ReportParams(d, campaign=campaign, base_url=base_url, ext=ext,
                           fallback_phone=fallback_phone)
@@ -327,7 +350,7 @@ def delivery_outbox(spark: SparkSession, root: str, report_date: DateLike = None
     return snapshots.publish("outbox", outbox, d)
 
 
-def daily_report_run(spark: SparkSession, root: str, report_date: DateLike = None,
+def daily_report_run(spark: SparkSession, root: Source, report_date: DateLike = None,
                      output_root: str | None = None, campaign: str = DEFAULT_CAMPAIGN,
                      base_url: str = DEFAULT_BASE_URL, ext: str = DEFAULT_EXT,
                      fallback_phone: str | None = None) -> DataFrame:
@@ -335,7 +358,7 @@ def daily_report_run(spark: SparkSession, root: str, report_date: DateLike = Non
 
     Returns (kind, rows) for each of the five outputs.
     """
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     params = ReportParams(resolve_report_date(wh, report_date), campaign=campaign,
                           base_url=base_url, ext=ext, fallback_phone=fallback_phone)
     return daily_run.run_daily_report(spark, wh, params, reports_root(spark, output_root))
@@ -343,57 +366,57 @@ def daily_report_run(spark: SparkSession, root: str, report_date: DateLike = Non
 
 # --- audits -----------------------------------------------------------------------
 
-def sales_input_audit(spark: SparkSession, root: str,
+def sales_input_audit(spark: SparkSession, root: Source,
                       aliases: Mapping[str, str] = CODE_ALIASES) -> DataFrame:
     """Per bill date, counts of sales rows the reports drop or repair."""
-    return audits.sales_input_audit(Warehouse(spark, root).sales_details, aliases)
+    return audits.sales_input_audit(open_warehouse(spark, root).sales_details, aliases)
 
 
-def product_input_audit(spark: SparkSession, root: str) -> DataFrame:
+def product_input_audit(spark: SparkSession, root: Source) -> DataFrame:
     """Per store, counts of product lines the reports drop or repair."""
-    return audits.product_input_audit(Warehouse(spark, root).offer_otc_sale)
+    return audits.product_input_audit(open_warehouse(spark, root).offer_otc_sale)
 
 
-def duplicate_target_days(spark: SparkSession, root: str) -> DataFrame:
+def duplicate_target_days(spark: SparkSession, root: Source) -> DataFrame:
     """Store days with two or more rows in a target table."""
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     return audits.duplicate_target_days({
         "target_till_dec": wh.target_till_dec, "offer_otc_target": wh.offer_otc_target,
         "fofo_targets": wh.fofo_targets})
 
 
-def employee_master_conflicts(spark: SparkSession, root: str,
+def employee_master_conflicts(spark: SparkSession, root: Source,
                               aliases: Mapping[str, str] = CODE_ALIASES) -> DataFrame:
     """Employee codes listed more than once in the employee master."""
-    return audits.employee_master_conflicts(Warehouse(spark, root).employeedata, aliases)
+    return audits.employee_master_conflicts(open_warehouse(spark, root).employeedata, aliases)
 
 
-def stores_missing_from_master(spark: SparkSession, root: str) -> DataFrame:
+def stores_missing_from_master(spark: SparkSession, root: Source) -> DataFrame:
     """Store codes that sell or have targets but no store master row."""
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     return audits.stores_missing_from_master(
         wh.sales_details, [wh.target_till_dec, wh.offer_otc_target, wh.fofo_targets],
         wh.store_master)
 
 
-def employees_missing_from_master(spark: SparkSession, root: str,
+def employees_missing_from_master(spark: SparkSession, root: Source,
                                   aliases: Mapping[str, str] = CODE_ALIASES,
                                   store_cutoff: int = STORE_CUTOFF) -> DataFrame:
     """Employee codes billing in company stores that the employee master lacks."""
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     return audits.employees_missing_from_master(
         wh.sales_details, masters.employee_master(wh.employeedata, aliases), aliases, store_cutoff)
 
 
-def product_name_variants(spark: SparkSession, root: str,
+def product_name_variants(spark: SparkSession, root: Source,
                           products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
     """Product codes sold under more than one name spelling."""
-    return audits.product_name_variants(Warehouse(spark, root).offer_otc_sale, products)
+    return audits.product_name_variants(open_warehouse(spark, root).offer_otc_sale, products)
 
 
-def unmatched_store_days(spark: SparkSession, root: str) -> DataFrame:
+def unmatched_store_days(spark: SparkSession, root: Source) -> DataFrame:
     """Store days with a target but no sales, or sales but no target."""
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     t = targets.unified_targets(wh.target_till_dec, wh.offer_otc_target, wh.fofo_targets)
     return audits.unmatched_store_days(
         t, daily_ops.store_daily_sales(extracts.sales_rows(wh.sales_details)))
@@ -401,32 +424,32 @@ def unmatched_store_days(spark: SparkSession, root: str) -> DataFrame:
 
 # --- history ----------------------------------------------------------------------
 
-def late_sales_restatement(spark: SparkSession, root: str,
+def late_sales_restatement(spark: SparkSession, root: Source,
                            as_of: dt.datetime | str | None = None,
                            report_date: DateLike = None) -> DataFrame:
     """Per store day, sales loaded after ``as_of`` for bills dated before it.
 
     ``as_of`` defaults to the end of the report date, when its report ran.
     """
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     t = as_utc_timestamp(as_of) if as_of is not None else default_as_of(
         resolve_report_date(wh, report_date))
     return history.late_sales_restatement(wh.sales_details, t)
 
 
-def employee_scorecard_as_of(spark: SparkSession, root: str, report_date: DateLike = None,
+def employee_scorecard_as_of(spark: SparkSession, root: Source, report_date: DateLike = None,
                              as_of: dt.datetime | str | None = None,
                              aliases: Mapping[str, str] = CODE_ALIASES,
                              store_cutoff: int = STORE_CUTOFF) -> DataFrame:
     """The employee scorecard as it stood at load time ``as_of`` (default: the
     end of the report date)."""
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     d = resolve_report_date(wh, report_date)
     t = as_utc_timestamp(as_of) if as_of is not None else default_as_of(d)
     return history.employee_scorecard_as_of(wh, d, t, aliases, store_cutoff)
 
 
-def employee_scorecard_backfill(spark: SparkSession, root: str, start: DateLike = None,
+def employee_scorecard_backfill(spark: SparkSession, root: Source, start: DateLike = None,
                                 end: DateLike = None, aliases: Mapping[str, str] = CODE_ALIASES,
                                 store_cutoff: int = STORE_CUTOFF, publish: bool = True,
                                 output_root: str | None = None) -> DataFrame:
@@ -437,7 +460,7 @@ def employee_scorecard_backfill(spark: SparkSession, root: str, start: DateLike
     of that date, replacing earlier ones (a date without rows is published
     empty).
     """
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     last = as_date(end) if end is not None else resolve_report_date(wh, None)
     first = as_date(start) if start is not None else last.replace(day=1)
     scorecards = history.employee_scorecard_backfill(wh, first, last, aliases, store_cutoff)
@@ -446,7 +469,7 @@ def employee_scorecard_backfill(spark: SparkSession, root: str, start: DateLike
     return _publish_dates(spark, output_root, "employee_scorecard", scorecards, first, last)
 
 
-def store_scorecard_backfill(spark: SparkSession, root: str, start: DateLike = None,
+def store_scorecard_backfill(spark: SparkSession, root: Source, start: DateLike = None,
                              end: DateLike = None, products: Sequence[int] = TRACKED_PRODUCTS,
                              publish: bool = True, output_root: str | None = None) -> DataFrame:
     """Store scorecards of every report date from ``start`` to ``end``.
@@ -456,7 +479,7 @@ def store_scorecard_backfill(spark: SparkSession, root: str, start: DateLike = N
     that date, replacing earlier ones (a date without rows is published
     empty).
     """
-    wh = Warehouse(spark, root)
+    wh = open_warehouse(spark, root)
     last = as_date(end) if end is not None else resolve_report_date(wh, None)
     first = as_date(start) if start is not None else last.replace(day=1)
     scorecards = history.store_scorecard_backfill(wh, first, last, products)
@@ -503,7 +526,7 @@ def live_employee_scorecard(spark: SparkSession, root: str, report_date: DateLik
                             aliases: Mapping[str, str] = CODE_ALIASES,
                             store_cutoff: int = STORE_CUTOFF) -> DataFrame:
     """The employee scorecard of the report date kept current from the sales stream."""
-    d = resolve_report_date(Warehouse(spark, root), report_date)
+    d = resolve_report_date(open_warehouse(spark, root), report_date)
     return live.live_employee_scorecard(spark, root, d, aliases, store_cutoff, base=stream_root,
                                         output_root=reports_root(spark, output_root),
                                         files_per_batch=files_per_batch)

@@ -1,9 +1,9 @@
 """Input audits: rows the reports drop or repair, and master-data gaps.
 
 Each audit is a grouped count over a whole table.  Repeated rows are found
-by grouping on every column (partial aggregation first, so a large group of
-copies costs one row per task before the shuffle) and counting copies
-beyond the first.
+by a 128-bit fingerprint of every column, so only fingerprints and the audited
+values are shuffled, never whole rows.  Grouping is partial first: a large
+group of copies costs one row per task before the shuffle.
 """
 
 from __future__ import annotations
@@ -23,15 +23,26 @@ def _copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _issue_rows(grouped: DataFrame, group_col: str, issues: Mapping[str, Column],
+def _fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes of a row; which columns are NULL counts too."""
+    missing = F.array(*[F.col(c).isNull() for c in columns])
+    return [F.xxhash64(F.lit(seed), missing, *columns).alias(f"row_{seed}") for seed in (1, 2)]
+
+
+def _issue_rows(df: DataFrame, group_col: str, issues: Mapping[str, Column],
                 value: Column, value_name: str, zero: Column) -> DataFrame:
     """Per (group, issue): rows with the issue (weighted by copies) and their value sum.
 
     ``repeated_row`` counts copies beyond the first of each distinct row.
     """
-    n = F.col("n")
+    carried = df.select(group_col, *_fingerprint(df.columns), value.alias("value"),
+                        *[cond.alias(name) for name, cond in issues.items()])
+    grouped = carried.groupBy(group_col, "row_1", "row_2").agg(
+        F.count(F.lit(1)).alias("n"), F.max("value").alias("value"), *[F.max(name).alias(name) for name in issues])
+    n, value = F.col("n"), F.col("value")
     aggs = []
-    for name, cond in issues.items():
+    for name in issues:
+        cond = F.col(name)
         aggs += [F.sum(F.when(cond, n).otherwise(0)).alias(f"{name}__rows"),
                  F.sum(F.when(cond, value * n).otherwise(zero)).alias(f"{name}__value")]
     aggs += [F.sum(n - 1).alias("repeated_row__rows"),
@@ -48,7 +59,6 @@ def _issue_rows(grouped: DataFrame, group_col: str, issues: Mapping[str, Column]
 def sales_input_audit(sales: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """Per (billdate, issue): sales rows with a missing store, missing login,
     unusable employee code, missing measure, or repeated in every column."""
-    grouped = _copies(sales)
     any_missing: Column = F.lit(False)
     for m in SALES_MEASURES:
         any_missing = any_missing | F.col(m).isNull()
@@ -59,20 +69,19 @@ def sales_input_audit(sales: DataFrame, aliases: Mapping[str, str]) -> DataFrame
         "code_unusable": user.isNotNull() & employee_code_from_login(user, aliases).isNull(),
         "measure_missing": any_missing,
     }
-    return _issue_rows(grouped, "billdate", issues, whole("amount"), "amount",
+    return _issue_rows(sales, "billdate", issues, whole("amount"), "amount",
                        F.lit(0).cast("long"))
 
 
 def product_input_audit(products: DataFrame) -> DataFrame:
     """Per (store, issue): product lines with an unreadable date, missing
     quantity or name, or repeated in every column."""
-    grouped = _copies(products).withColumnRenamed("alternatestorecode", "store")
     issues = {
         "date_unparsed": bill_date_from_text(F.col("billdate")).isNull(),
         "quantity_missing": F.col("quantity").isNull(),
         "name_missing": F.col("productname").isNull(),
     }
-    out = _issue_rows(grouped, "store", issues, decimal_cents("quantity"), "quantity",
+    out = _issue_rows(products.withColumnRenamed("alternatestorecode", "store"), "store", issues, decimal_cents("quantity"), "quantity",
                       F.lit(0).cast("decimal(18,2)"))
     return out.withColumn("quantity", F.col("quantity").cast("decimal(18,2)"))
 

@@ -49,6 +49,19 @@ def message_payload(card_key, phone, campaign: str, base_url: str, ext: str):
     return F.to_json(body, {"ignoreNullFields": "false"})
 
 
+def undelivered_cards(directory: DataFrame, store_keys: DataFrame, employee_keys: DataFrame) -> DataFrame:
+    """Cards that reach nobody: (card_key, kind, store, reason).
+
+    ``no_recipient`` when the directory has no such key of that kind,
+    ``no_phone`` when its recipient has no phone.
+    """
+    cards = (store_keys.select("card_key", F.lit("store").alias("kind"), "store")
+             .unionByName(employee_keys.select("card_key", F.lit("employee").alias("kind"), "store")))
+    listed = directory.select("card_key", "kind", "phone", F.lit(True).alias("listed"))
+    return cards.join(listed, ["card_key", "kind"], "left").where(F.col("phone").isNull()).select(
+        "card_key", "kind", "store", F.when(F.col("listed"), "no_phone").otherwise("no_recipient").alias("reason"))
+
+
 def delivery_outbox(directory: DataFrame, store_keys: DataFrame, employee_keys: DataFrame,
                     campaign: str, base_url: str, ext: str = ".png") -> DataFrame:
     """One message row per recipient: (card_key, kind, phone, has_card, payload)."""

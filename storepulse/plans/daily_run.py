@@ -5,7 +5,7 @@ The sales rows of the report's periods are scanned once and summed by
 feeds both scorecards.  The scorecards are written next, and cards, card
 keys and the outbox are derived from the written scorecards, which cuts
 their lineage and avoids computing anything twice.  All five outputs
-are written under one run id and published together at the end, so a run
+are written under one run id and published by one marker at the end, so a run
 that stops midway leaves the previously published outputs in place and a
 rerun publishes one clean set.
 """
@@ -27,6 +27,7 @@ from storepulse.operators.extracts import (
 )
 from storepulse.plans.employee_report import employee_scorecard
 from storepulse.plans.store_report import report_day_facts, store_scorecard
+from storepulse.session import shared_dir
 from storepulse.sources.snapshots import SnapshotStore, new_run_id
 from storepulse.sources.warehouse import Warehouse
 
@@ -49,12 +50,13 @@ def both_scorecards(wh: Warehouse, params: ReportParams,
     """The store and employee scorecards of a date from one scan of the sales rows.
 
     Both are derived from the sums per (bill date, store, login) -- given as
-    ``logins``, or computed, in which case the two plans share that exchange.
+    ``logins``, or computed once and checkpointed in the shared folder.
     """
     bounds = period_bounds(params.report_date)
     if logins is None:
         typed = sales_in_ranges(wh.sales_details, report_ranges(bounds))
-        logins = login_daily_sales(typed)
+        shared_dir(wh.spark)
+        logins = login_daily_sales(typed).checkpoint()
     facts = report_day_facts(wh, bounds, params.products, sales=logins)
     store_sc = store_scorecard(facts, wh.store_master, params.report_date, params.products)
     emp_rows = employee_rows(logins, params.aliases, params.store_cutoff)
@@ -89,8 +91,6 @@ def run_daily_report(spark: SparkSession, wh: Warehouse, params: ReportParams,
     write("store_cards", cards.store_report_cards(store_sc, params.products, labels))
     write("employee_cards", cards.employee_report_cards(emp_sc))
     write("outbox", outbox_for(wh, store_sc, emp_sc, params))
-    for kind in KINDS:
-        schema, counts = written[kind]
-        store.commit(kind, run_id, [d], schema, counts)
+    store.commit_together(run_id, d, {kind: written[kind] for kind in KINDS})
     rows = [(kind, int(written[kind][1].get(d, 0))) for kind in KINDS]
     return spark.createDataFrame(rows, "kind string, rows bigint")

@@ -3,7 +3,8 @@
 A run writes its rows below ``<root>/<kind>/run=<run id>/report_date=<D>/``
 through Spark's commit protocol, then publishes them by adding a small
 commit marker ``<root>/<kind>/_commits/report_date=<D>/<run id>.json``.
-Readers take the latest committed run of a date.  So a rerun replaces the
+Outputs that belong together share one marker below ``<root>/_commits``, so
+readers see all of them or none.  Readers take the latest committed run of a date.  So a rerun replaces the
 earlier output of that date even when it has fewer or no rows, a run that
 stops before its commit leaves the published output untouched, and other
 dates are never touched.  Nothing is deleted: superseded versions stay on
@@ -99,8 +100,10 @@ class SnapshotStore:
     def _data_path(self, kind: str, run_id: str) -> str:
         return f"{self.root}/{kind}/run={run_id}"
 
-    def _commit_dir(self, kind: str, d: dt.date) -> str:
-        return f"{self.root}/{kind}/_commits/{DATE_PARTITION}={d.isoformat()}"
+    def _commit_dir(self, kind: str | None, d: dt.date) -> str:
+        """Where the markers of a kind lie, or with None those of several kinds at once."""
+        base = self.root if kind is None else f"{self.root}/{kind}"
+        return f"{base}/_commits/{DATE_PARTITION}={d.isoformat()}"
 
     def write(self, kind: str, df: DataFrame, run_id: str, report_date: dt.date | None = None,
               date_col: str | None = None) -> dict[dt.date, int]:
@@ -117,7 +120,8 @@ class SnapshotStore:
                 seen, F.count(F.lit(1)).alias("rows"))
             out.write.mode("errorifexists").partitionBy(DATE_PARTITION).parquet(path)
             return {report_date: int(seen.get["rows"])}
-        out = df.withColumn(DATE_PARTITION, F.col(date_col))
+        # Rows of a date meet in one task, or in a few when they are many, so each date gets few files.
+        out = df.withColumn(DATE_PARTITION, F.col(date_col)).hint("rebalance", F.col(DATE_PARTITION))
         out.write.mode("errorifexists").partitionBy(DATE_PARTITION).parquet(path)
         written = self.spark.read.schema(out.schema).parquet(path)
         return {r[0]: r[1] for r in written.groupBy(DATE_PARTITION).count().collect()}
@@ -132,6 +136,16 @@ class SnapshotStore:
             marker = {"run_id": run_id, "rows": int(counts.get(d, 0)), "schema": schema.json()}
             self._fs.write_text(f"{self._commit_dir(kind, d)}/{run_id}.json", json.dumps(marker))
 
+    def commit_together(self, run_id: str, report_date: dt.date,
+                        outputs: Mapping[str, tuple[T.StructType, Mapping[dt.date, int]]]) -> None:
+        """Publishes several kinds of one run and date at the same moment.
+
+        ``outputs`` maps each kind to its schema and the rows written per date.
+        """
+        markers = {kind: {"run_id": run_id, "rows": int(counts.get(report_date, 0)), "schema": schema.json()}
+                   for kind, (schema, counts) in outputs.items()}
+        self._fs.write_text(f"{self._commit_dir(None, report_date)}/{run_id}.json", json.dumps(markers))
+
     def publish(self, kind: str, df: DataFrame, report_date: dt.date,
                 run_id: str | None = None) -> DataFrame:
         """Writes and publishes ``df`` as the output of ``kind`` for one date.
@@ -162,11 +176,16 @@ class SnapshotStore:
 
     def latest(self, kind: str, report_date: dt.date) -> dict | None:
         """The commit marker of the published run of a date, or None."""
-        names = sorted(n for n in self._fs.list_names(self._commit_dir(kind, report_date))
-                       if n.endswith(".json") and not n.startswith("."))
-        if not names:
-            return None
-        return json.loads(self._fs.read_text(f"{self._commit_dir(kind, report_date)}/{names[-1]}"))
+        found = sorted(((name, folder) for folder in (self._commit_dir(kind, report_date),
+                                                      self._commit_dir(None, report_date))
+                        for name in self._fs.list_names(folder)
+                        if name.endswith(".json") and not name.startswith(".")), reverse=True)
+        for name, folder in found:
+            marker = json.loads(self._fs.read_text(f"{folder}/{name}"))
+            marker = marker if "run_id" in marker else marker.get(kind)
+            if marker is not None:
+                return marker
+        return None
 
     def read(self, kind: str, report_date: dt.date) -> DataFrame:
         """The published output of ``kind`` for ``report_date``."""

@@ -128,6 +128,10 @@ def scan_months(df: DataFrame, date_col: str, months: Sequence[str]) -> DataFram
     return df.where(cond)
 
 
+#: Tables that grow with every bill and are never read over a single connection.
+LARGE_TABLES = ("sales_details", "offer_otc_sale")
+
+
 class Warehouse:
     """The seven warehouse tables of one source, read on first use."""
 
@@ -178,9 +182,9 @@ class JdbcWarehouse(Warehouse):
 
     ``tables`` maps a table name to the database table when they differ;
     ``partitioning`` maps a table name to ``(column, lower, upper, parts)``
-    for a parallel read in range slices.  Every report plan accepts this in
-    place of a :class:`Warehouse`, and its date filters become part of the
-    SQL sent to the database.
+    for a parallel read in range slices, which the tables in ``LARGE_TABLES``
+    need.  Every batch job accepts this in place of a folder, and its date
+    filters become part of the SQL sent to the database.
     """
 
     def __init__(self, spark: SparkSession, url: str,
@@ -197,6 +201,8 @@ class JdbcWarehouse(Warehouse):
         """The arguments of :func:`read_jdbc_table` for table ``name``."""
         args = {"table": self.tables.get(name, name), "properties": self.properties}
         part = self.partitioning.get(name)
+        if part is None and name in LARGE_TABLES:
+            raise ValueError(f"{name} is too large for one connection: name its range slices in partitioning")
         if part is not None:
             col, lo, hi, n = part
             args.update(partition_column=col, lower_bound=lo, upper_bound=hi,
@@ -208,3 +214,8 @@ class JdbcWarehouse(Warehouse):
             self._cache[name] = read_jdbc_table(self.spark, self.url, name,
                                                 **self.read_arguments(name))
         return self._cache[name]
+
+
+def open_warehouse(spark: SparkSession, source: str | Warehouse) -> Warehouse:
+    """The warehouse in a folder of Parquet tables, or ``source`` itself if it is one."""
+    return source if isinstance(source, Warehouse) else Warehouse(spark, source)

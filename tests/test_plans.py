@@ -1,6 +1,8 @@
 """Plan checks: date filters reach the scan, only needed columns are read,
 and no Python UDF or cartesian product appears in any job."""
 
+import re
+
 import pytest
 
 from storepulse import jobs
@@ -51,3 +53,13 @@ def test_scorecard_scans_are_pruned_and_filtered(spark):
 def test_as_of_pushes_the_load_time(spark):
     plan = plan_text(jobs.employee_scorecard_as_of(spark, data_dir("sf0.01"), "2026-12-15"))
     assert "LessThanOrEqual(synced_at," in plan
+
+
+def test_targets_are_shuffled_twice(spark):
+    plan = plan_text(jobs.unified_targets(spark, data_dir("sf0.01"), "2026-12-15"))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 2
+
+
+def test_outbox_scans_the_sales_rows_once(spark):
+    plan = plan_text(jobs.delivery_outbox(spark, data_dir("sf0.01"), "2026-12-15", publish=False))
+    assert "sales_details.parquet" not in plan  # both scorecards read the sums kept from one scan

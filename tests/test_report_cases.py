@@ -9,6 +9,8 @@ import json
 import pytest
 
 from storepulse import jobs
+from storepulse.plans.daily_run import KINDS
+from storepulse.sources.snapshots import SnapshotStore
 from tests.builders import sale, write_tables
 
 D = dt.date(2023, 3, 30)
@@ -138,3 +140,35 @@ def test_empty_warehouse(spark, tmp_path):
               jobs.daily_report_run(spark, root, D, output_root=str(tmp_path / "out")).collect()}
     assert counts == {"store_scorecard": 0, "employee_scorecard": 0, "store_cards": 0,
                       "employee_cards": 0, "outbox": 0}
+
+
+def test_cards_that_reach_nobody(spark, shop):
+    rows = {tuple(r) for r in jobs.undelivered_cards(spark, shop, D).collect()}
+    assert rows == {("store-3", "store", 3, "no_recipient"), ("Franchise", "store", 101, "no_phone"),
+                    ("22", "employee", 1, "no_recipient")}
+
+
+def test_sales_needed_per_day(spark, shop):
+    rows = {r.store: tuple(r)[1:] for r in jobs.store_target_run_rate(spark, shop, D).collect()}
+    assert rows == {1: (100, 4294, -4194, 1, 143.13, 0.0), 3: (100, 100, 0, 1, 3.33, 0.0),
+                    101: (20, 120, -100, 1, 4.0, 0.0)}
+    before = {r.store: r for r in jobs.store_target_run_rate(spark, shop, "2023-03-29").collect()}
+    assert (before[1].remaining, before[1].days_left, before[1].needed_per_day) == (100, 2, 50.0)
+
+
+def test_rows_that_differ_only_in_what_is_missing_are_no_copies(spark, tmp_path):
+    one, other = sale("2023-03-30", 1, "21_a", 5.0, None, 7.0), sale("2023-03-30", 1, "21_a", 5.0, 7.0, None)
+    root = write_tables(spark, str(tmp_path), {"sales_details": [one, other, other]})
+    rows = {r.issue: (r.rows, r.amount) for r in jobs.sales_input_audit(spark, root).collect()}
+    assert rows == {"measure_missing": (3, 15), "repeated_row": (1, 5)}
+
+
+def test_outputs_of_a_run_appear_together(spark, shop, tmp_path, monkeypatch):
+    out = SnapshotStore(spark, str(tmp_path))
+    jobs.daily_report_run(spark, shop, D, output_root=str(tmp_path))
+    first = {kind: out.latest(kind, D)["run_id"] for kind in KINDS}
+    assert len(set(first.values())) == 1
+    monkeypatch.setattr(SnapshotStore, "commit_together", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+    with pytest.raises(OSError):
+        jobs.daily_report_run(spark, shop, D, output_root=str(tmp_path))
+    assert {kind: out.latest(kind, D)["run_id"] for kind in KINDS} == first
