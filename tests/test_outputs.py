@@ -215,6 +215,8 @@ def test_jdbc_warehouse_maps_names_and_slices_only_the_tables_asked():
         "num_partitions": 4}
     assert db.read_arguments("store_master") == {"table": "store_master",
                                                  "properties": {"user": "reader"}}
+    with pytest.raises(ValueError, match="offer_otc_sale"):
+        db.read_arguments("offer_otc_sale")
 
 
 def test_compacted_stream_table_keeps_the_latest_row_per_key(spark, tmp_path):
@@ -285,3 +287,10 @@ def test_backfilled_dates_equal_their_daily_scorecards(spark, tmp_path):
         assert got == normalized(want.collect()), day
     published = SnapshotStore(spark, str(tmp_path / "s")).read("store_scorecard", end)
     assert published.count() == stores.where(stores.date == end).count()
+
+
+def test_a_backfill_writes_few_files_for_each_date(spark, tmp_path):
+    rows = spark.range(0, 3000, 1, 30).selectExpr("id", "date_add(date'2023-03-01', cast(id % 3 AS int)) AS date")
+    counts = SnapshotStore(spark, str(tmp_path)).write("lines", rows, "r1", date_col="date")
+    assert sorted(counts.values()) == [1000, 1000, 1000]
+    assert len(list(tmp_path.glob("lines/run=r1/*/*.parquet"))) == 3
