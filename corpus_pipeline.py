@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm import line_dedup, queries, secret_scan, simhash, toxicity
-from storepulse.llm.tables import bounded
+from storepulse.llm.tables import bounded, unused
 from storepulse.session import shared_dir
 
 
@@ -30,12 +30,16 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Removes lines that repeat earlier ones, and documents of which nothing is left then."""
-    kept = line_dedup.without_repeated_lines(documents)
-    return _recounted(kept.where("removed_lines = 0 OR trim(text) <> ''"), documents.columns)
+    removed = unused("removed_lines", documents.columns)
+    kept = line_dedup.without_repeated_lines(documents, count_column=removed)
+    return _recounted(kept.where(f"{removed} = 0 OR trim(text) <> ''"), documents.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    Ids are unique; rows that share that smallest id all stay.
+    """
     groups = simhash.near_duplicates(documents, words=3, distance=3)
     copies = groups.where("doc_id <> component_id").select("doc_id").checkpoint()
     return documents.join(bounded(copies), "doc_id", "left_anti").select(*documents.columns)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.batches import in_portions, texts_of
-from storepulse.llm.tables import bounded, whole_groups
+from storepulse.llm.tables import bounded, unused, whole_groups
 from storepulse.session import shared_dir
 
 #: Lines that a task remembers having indexed, pairs compared at a time, lines of an entry in one part.
@@ -248,15 +248,17 @@ def _near_keys(docs: DataFrame, found: DataFrame, meeting: DataFrame, edits: int
 
 
 def without_repeated_lines(texts: DataFrame, edits: int = 2, shortest: int = 40, id_column: str = "doc_id",
-                           text_column: str = "text") -> DataFrame:
-    """The same rows and columns without repeated lines, and ``removed_lines``, how many went.
+                           text_column: str = "text", count_column: str = "removed_lines") -> DataFrame:
+    """The same rows and columns without repeated lines, and ``count_column``, how many went.
 
     Null texts stay null. Ids are whole numbers; rows that share an id lose the same lines.
+    A column that is already called ``count_column`` is replaced.
     """
+    lines = unused("lines", texts.columns)
     gone = (repeated_lines(texts, edits, shortest, id_column, text_column).distinct().groupBy(id_column)
-            .agg(F.collect_set(F.col("line").cast("int")).alias("_gone")).checkpoint())
-    kept = F.expr(f"array_join(filter(split(`{text_column}`, '\\n'), (x, i) -> NOT array_contains(_gone, i)), '\\n')")
-    joined = texts.drop("_gone", "removed_lines").join(bounded(gone), id_column, "left")
-    return joined.select(*(F.when(F.col("_gone").isNull(), F.col(name)).otherwise(kept).alias(name) if name == text_column
-                           else F.col(name) for name in texts.columns if name not in ("_gone", "removed_lines")),
-                         F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines"))
+            .agg(F.collect_set(F.col("line").cast("int")).alias(lines)).checkpoint())
+    kept = F.expr(f"array_join(filter(split(`{text_column}`, '\\n'), (x, i) -> NOT array_contains({lines}, i)), '\\n')")
+    return (texts.join(bounded(gone), id_column, "left")
+            .withColumn(text_column, F.when(F.col(lines).isNull(), F.col(text_column)).otherwise(kept))
+            .select(*(F.col(f"`{name}`") for name in texts.columns if name.lower() != count_column.lower()),
+                    F.coalesce(F.size(lines), F.lit(0)).alias(count_column)))

@@ -18,6 +18,14 @@ def bounded(small: DataFrame) -> DataFrame:
     return F.broadcast(small) if small.count() <= BROADCAST_ROWS else small
 
 
+def unused(name: str, columns: list[str]) -> str:
+    """``name``, with underscores after it until no column is called so."""
+    taken = {column.lower() for column in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, least: int) -> Iterator[pa.Table]:
     """Rows sorted by ``key``, in tables of at least ``least`` rows that don't cut a group."""
     waiting: list[pa.RecordBatch] = []

@@ -122,7 +122,9 @@ class WarcReader(DataSourceReader):
         names = [x.path for x in found if x.is_file and x.size and not x.base_name.startswith(("_", "."))]
         return [ArchiveFile(name) for name in sorted(names)]
 
-    def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: ArchiveFile | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # Spark's one partition of a folder without records
+            return
         files, _ = fs.FileSystem.from_uri(self.folder)
         rows, size = [], 0
         with io.BufferedReader(files.open_input_file(partition.path), 1 << 20) as file:

@@ -53,9 +53,18 @@ def test_lines_go_and_columns_stay(spark):
                                  "doc_id long, text string, _gone string")
     rows = line_dedup.without_repeated_lines(docs).orderBy("doc_id").collect()
     assert [(r.text, r.removed_lines) for r in rows] == [(f"{line}\nown", 0), ("a\nb", 1), (None, 0), ("", 0)]
+    assert [r._gone for r in rows] == ["x", None, "y", "z"]
     assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_line_dedup_keeps_columns_called_like_its_own(spark):
+    line = "this line is long enough to count as repeated text"
+    names = ["id", "line", "lines", "key", "first", "near", "removed_lines"]
+    docs = spark.createDataFrame([(1, line, *names), (2, f"{line}\nb", *names)], ["doc_id", "text", *names])
+    rows = line_dedup.without_repeated_lines(docs, count_column="went").orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == [(1, line, *names, 0), (2, "b", *names, 1)]
+
+
 def test_components_of_paths_and_stars(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, x) for x in range(101, 130)] + [(7, 7), (1, 0)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
@@ -116,6 +125,12 @@ def test_archives_keep_payloads_once_and_filter_by_headers(spark, tmp_path):
     assert revisits.count() == 2
 
 
+def test_an_archive_without_pages_has_no_records(spark, tmp_path):
+    folder = str(tmp_path / "archive")
+    warc.write_warc(spark.createDataFrame([], "page_id long, url string, html string"), folder)
+    assert warc.read_warc(spark, folder).collect() == []
+
+
 def test_fingerprints_beside_edits_and_next_texts(spark):
     texts = {1: "the house and the garden of my old friend", 5: "the house and the garden of my old friend", 4: None, 9: "xyz", 7: ""}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
