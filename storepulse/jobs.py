@@ -23,7 +23,7 @@ from storepulse.functions.dates import period_bounds, period_bounds_columns
 from storepulse.functions.text import employee_code_from_login
 from storepulse.operators import audits, cards, delivery
 from storepulse.operators import daily as daily_ops
-from storepulse.operators import extracts, masters, targets
+from storepulse.operators import extracts, masters, products as product_ops, targets
 from storepulse.plans import daily_run, employee_report, history, manager_report, store_report
 from storepulse.session import shared_dir
 from storepulse.sources.snapshots import SnapshotStore, new_run_id
@@ -129,6 +129,13 @@ def store_target_run_rate(spark: SparkSession, root: Source, report_date: DateLi
     return targets.target_run_rate(month, daily_ops.store_daily_sales(sales), b)
 
 
+def product_scorecard(spark: SparkSession, root: Source, report_date: DateLike = None) -> DataFrame:
+    """Quantity sold and stores reached of every offer and OTC product: day, MTD, LMTD."""
+    wh = open_warehouse(spark, root)
+    return product_ops.product_scorecard(wh.offer_otc_sale, wh.product_master,
+                                         period_bounds(resolve_report_date(wh, report_date)))
+
+
 def store_day_facts(spark: SparkSession, root: Source,
                     products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
     """Every store day with a target and sales: targets, sums and product quantities."""
@@ -364,6 +371,14 @@ def daily_report_run(spark: SparkSession, root: Source, report_date: DateLike =
     return daily_run.run_daily_report(spark, wh, params, reports_root(spark, output_root))
 
 
+def superseded_report_runs(spark: SparkSession, root: Source, report_date: DateLike = None,
+                           output_root: str | None = None) -> DataFrame:
+    """Published report versions of the date that a later run replaced, and where
+    they lie, so that an operator can prune them. Removes nothing."""
+    wanted = resolve_report_date(open_warehouse(spark, root), report_date)
+    return SnapshotStore(spark, reports_root(spark, output_root)).superseded(daily_run.KINDS, wanted)
+
+
 # --- audits -----------------------------------------------------------------------
 
 def sales_input_audit(spark: SparkSession, root: Source,

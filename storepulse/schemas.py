@@ -72,6 +72,10 @@ EMPLOYEEDATA = T.StructType([
     T.StructField("wtspnumber", _D), T.StructField("row_seq", _L),
 ])
 
+PRODUCT_MASTER = T.StructType([
+    T.StructField("productcode", _L), T.StructField("productname", _S),
+])
+
 TABLES: dict[str, T.StructType] = {
     "sales_details": SALES_DETAILS,
     "offer_otc_sale": OFFER_OTC_SALE,
@@ -80,4 +84,5 @@ TABLES: dict[str, T.StructType] = {
     "fofo_targets": FOFO_TARGETS,
     "store_master": STORE_MASTER,
     "employeedata": EMPLOYEEDATA,
+    "product_master": PRODUCT_MASTER,
 }

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -174,8 +174,8 @@ class SnapshotStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(part)
 
-    def latest(self, kind: str, report_date: dt.date) -> dict | None:
-        """The commit marker of the published run of a date, or None."""
+    def published(self, kind: str, report_date: dt.date) -> Iterator[dict]:
+        """The commit markers of a date's runs, latest first."""
         found = sorted(((name, folder) for folder in (self._commit_dir(kind, report_date),
                                                       self._commit_dir(None, report_date))
                         for name in self._fs.list_names(folder)
@@ -184,8 +184,22 @@ class SnapshotStore:
             marker = json.loads(self._fs.read_text(f"{folder}/{name}"))
             marker = marker if "run_id" in marker else marker.get(kind)
             if marker is not None:
-                return marker
-        return None
+                yield marker
+
+    def latest(self, kind: str, report_date: dt.date) -> dict | None:
+        """The commit marker of the published run of a date, or None."""
+        return next(self.published(kind, report_date), None)
+
+    def superseded(self, kinds: Iterable[str], report_date: dt.date) -> DataFrame:
+        """The versions of a date that later runs replaced; nothing reads their paths any more."""
+        rows = []
+        for kind in kinds:
+            markers = list(self.published(kind, report_date))
+            rows += [(kind, report_date, old["run_id"], old["rows"], new["run_id"],
+                      f"{self._data_path(kind, old['run_id'])}/{DATE_PARTITION}={report_date.isoformat()}")
+                     for new, old in zip(markers, markers[1:])]
+        return self.spark.createDataFrame(
+            rows, "kind string, date date, run_id string, rows bigint, superseded_by string, path string")
 
     def read(self, kind: str, report_date: dt.date) -> DataFrame:
         """The published output of ``kind`` for ``report_date``."""

@@ -172,6 +172,10 @@ class Warehouse:
     def employeedata(self) -> DataFrame:
         return self.table("employeedata")
 
+    @property
+    def product_master(self) -> DataFrame:
+        return self.table("product_master")
+
     def latest_bill_date(self) -> dt.date | None:
         """The latest bill date of the sales table: the default report date."""
         return self.sales_details.agg(F.max("billdate")).first()[0]

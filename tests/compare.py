@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("sales_details", "offer_otc_sale", "target_till_dec", "offer_otc_target",
-          "fofo_targets", "store_master", "employeedata")
+          "fofo_targets", "store_master", "employeedata", "product_master")
 
 
 def data_dir(name: str) -> str:

@@ -172,3 +172,27 @@ def test_outputs_of_a_run_appear_together(spark, shop, tmp_path, monkeypatch):
     with pytest.raises(OSError):
         jobs.daily_report_run(spark, shop, D, output_root=str(tmp_path))
     assert {kind: out.latest(kind, D)["run_id"] for kind in KINDS} == first
+
+
+def test_product_scorecard_sums_before_truncating_and_counts_stores(spark, tmp_path):
+    def line(day, store, code, quantity):
+        return {"billdate": day, "alternatestorecode": store, "productcode": code, "productname": "x", "quantity": quantity}
+
+    root = write_tables(spark, str(tmp_path), {
+        "offer_otc_sale": [line("2023-03-30", 1, 7, 0.6), line("2023-03-30", 2, 7, 0.6), line("2023-03-30", 2, 7, None),
+                           line("2023-03-01", 3, 7, -3.5), line("2023-02-28", 1, 7, 4.0), line("2023-02-10", 1, 8, 2.0),
+                           line("2023-03-31", 1, 9, 1.0), line("30-03-2023", 1, 9, 1.0)],
+        "product_master": [{"productcode": 7, "productname": "Seven & co"}]})
+    rows = {tuple(r) for r in jobs.product_scorecard(spark, root, D).collect()}
+    assert rows == {(7, "Seven & co", 1, -2, 4, 2, 3, 1), (8, None, 0, 0, 2, 0, 0, 1)}
+
+
+def test_superseded_versions_are_listed_and_not_read(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    for count in (3, 2, 1):
+        store.publish("outbox", spark.range(count), D, run_id=f"run-{9 - count}")
+    store.publish("outbox", spark.range(5), dt.date(2023, 3, 29))
+    rows = store.superseded(["outbox", "store_cards"], D).orderBy("run_id").collect()
+    assert [(r.kind, r.date, r.run_id, r.rows, r.superseded_by) for r in rows] == [
+        ("outbox", D, "run-6", 3, "run-7"), ("outbox", D, "run-7", 2, "run-8")]
+    assert [spark.read.parquet(r.path).count() for r in rows] == [3, 2] and store.read("outbox", D).count() == 1
