@@ -4,7 +4,8 @@ Three patterns find assignments to credential names, access-key ids and long
 hexadecimal runs. Beside them, every value that stands in a credential context is
 priced by dynamic programming: the cheapest way to write it as words, dates,
 repeats, keyboard walks and brute-force characters gives the guesses an attacker
-needs. Values above a threshold that no pattern covers are added.
+needs. Values above a threshold that no pattern covers whole are added, and so are
+cheaper ones of which a pattern covers a part.
 """
 
 from __future__ import annotations
@@ -98,7 +99,10 @@ def find_secrets(text: str, least_bits: float) -> list[tuple[str, int, int, floa
         covered = [(start, end) for _, start, end, _ in found]
         for match in CONTEXT.finditer(text):
             start, end = match.span(match.lastindex)
-            if all(end <= a or b <= start for a, b in covered) and (bits := guess_bits(text[start:end])) >= least_bits:
+            if any(a <= start and end <= b for a, b in covered):
+                continue
+            bits = guess_bits(text[start:end])
+            if bits >= least_bits or any(a < end and start < b for a, b in covered):
                 found.append(("value", start, end, bits))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
@@ -112,7 +116,8 @@ def scan(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text",
          least_bits: float = 40.0) -> DataFrame:
     """One row per input row: its id column and ``secrets``, the spans found, in code points.
 
-    A null or empty text has none. ``value`` spans take at least 2 ** ``least_bits`` guesses.
+    A null or empty text has none. ``value`` spans take at least 2 ** ``least_bits`` guesses
+    or complete a span of another kind.
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
                                ("guess_bits", pa.float64())]))
