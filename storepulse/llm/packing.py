@@ -3,7 +3,8 @@
 Documents longer than a sequence are first cut into full windows. What remains is
 placed best-fit decreasing: longest piece first, each into the open sequence with
 the least room that still holds it, found by a segment tree over the room left.
-Only piece lengths are shuffled, never token ids; every task packs its own share.
+Only piece lengths are shuffled, never token ids; every task packs its own share, in
+packs that hold pieces of all lengths.
 """
 
 from __future__ import annotations
@@ -140,8 +141,9 @@ def pack(pieces: DataFrame, size: int, id_column: str = "doc_id") -> DataFrame:
     Equal rows are separate pieces. Sequence ids are unique, not consecutive.
     """
     columns = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
+    # in the order of a hash, any stretch of rows holds long and short pieces
     spread = pieces.select(*columns).repartition(id_column, "start").sortWithinPartitions(
-        F.desc("length"), id_column, "start")
+        F.xxhash64(id_column, "start"), id_column, "start", F.desc("length"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40
@@ -152,7 +154,10 @@ def pack(pieces: DataFrame, size: int, id_column: str = "doc_id") -> DataFrame:
             if not waiting:
                 return
             table = pa.Table.from_batches(waiting)
-            placed = np.array(best_fit(table.column("length").to_pylist(), size), np.int64)
+            lengths = table.column("length").to_numpy()
+            falling = np.argsort(-lengths, kind="stable")
+            placed = np.empty((len(lengths), 2), np.int64)
+            placed[falling] = best_fit(lengths[falling].tolist(), size)
             yield from (table.append_column("sequence_id", pa.array(first + placed[:, 0]))
                         .append_column("offset", pa.array(placed[:, 1])).to_batches())
             first += int(placed[:, 0].max()) + 1
