@@ -27,13 +27,15 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def _lines(batches: Iterable[pa.RecordBatch], shortest: int) -> Iterator[tuple[list, list[int], list[str]]]:
-    """Document ids, line numbers and lines of at least ``shortest`` characters."""
+def _lines(batches: Iterable[pa.RecordBatch], shortest: int,
+           filled: bool = False) -> Iterator[tuple[list, list[int], list[str]]]:
+    """Document ids, line numbers and lines of at least ``shortest`` characters; with
+    ``filled``, also shorter ones that aren't blank."""
     for batch in in_portions(batches):
         ids, numbers, lines = [], [], []
         for id_, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1))):
             for number, line in enumerate(text.split("\n")):
-                if len(line) >= shortest:
+                if len(line) >= shortest or filled and line.strip():
                     ids.append(id_)
                     numbers.append(number)
                     lines.append(line)
@@ -167,18 +169,19 @@ def _near_later(lines: list[str], order: np.ndarray, row: np.ndarray, pairs: Ite
     return np.flatnonzero(later)
 
 
-def repeated_lines(texts: DataFrame, edits: int = 2, shortest: int = 40, id_column: str = "doc_id",
+def repeated_lines(texts: DataFrame, edits: int = 2, shortest: int = 20, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """The lines to remove: id, ``line`` (number from 0) and ``near``, false for exact repeats.
 
-    A line of at least ``shortest`` characters is removed if an equal line, or one at most
-    ``edits`` edits away, comes first by document id and line number.
+    A line is removed if an equal line comes first by document id and line number, or, among
+    lines of at least ``shortest`` characters, one at most ``edits`` edits away. In shorter
+    lines, such as years or names, so many edits make another line. Short blank lines stay.
     """
     shared_dir(texts.sparkSession)
     docs = texts.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, numbers, lines in _lines(batches, shortest):
+        for ids, numbers, lines in _lines(batches, shortest, filled=True):
             keys = _keys(lines)
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(numbers, pa.int64()), pa.array(keys[:, 0]),
                                    pa.array(keys[:, 1])], ["id", "line", "key", "check"])
@@ -247,7 +250,7 @@ def _near_keys(docs: DataFrame, found: DataFrame, meeting: DataFrame, edits: int
     return rows.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "key long").distinct().checkpoint()
 
 
-def without_repeated_lines(texts: DataFrame, edits: int = 2, shortest: int = 40, id_column: str = "doc_id",
+def without_repeated_lines(texts: DataFrame, edits: int = 2, shortest: int = 20, id_column: str = "doc_id",
                            text_column: str = "text", count_column: str = "removed_lines") -> DataFrame:
     """The same rows and columns without repeated lines, and ``count_column``, how many went.
 

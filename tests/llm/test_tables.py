@@ -38,11 +38,11 @@ def test_repeated_lines_equal_brute_force(spark, monkeypatch, part):
              for _ in range(80)] + [None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {(r.doc_id, r.line): r.near for r in line_dedup.repeated_lines(docs, 2, 20).collect()}
-    lines = [(i, n, x) for i, text in enumerate(texts) for n, x in enumerate((text or "").split("\n")) if len(x) >= 20]
+    lines = [(i, n, x) for i, text in enumerate(texts) for n, x in enumerate((text or "").split("\n")) if x.strip()]
     first = {}
     for i, n, x in lines:
         first.setdefault(x, (i, n))
-    order = list(first)
+    order = [x for x in first if len(x) >= 20]
     near = {b for k, b in enumerate(order) if any(edit_distance(a, b) <= 2 for a in order[:k])}
     assert got == {(i, n): first[x] == (i, n) for i, n, x in lines if first[x] != (i, n) or x in near}
 
@@ -57,6 +57,12 @@ def test_lines_go_and_columns_stay(spark):
     assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_go_only_if_equal(spark):
+    docs = spark.createDataFrame([(1, "Menu\n\n2019\n \n}"), (2, "2018\n\nMenu\n \n}\nMenu.")], "doc_id long, text string")
+    rows = line_dedup.without_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(r.text, r.removed_lines) for r in rows] == [("Menu\n\n2019\n \n}", 0), ("2018\n\n \nMenu.", 2)]
+
+
 def test_line_dedup_keeps_columns_called_like_its_own(spark):
     line = "this line is long enough to count as repeated text"
     names = ["id", "line", "lines", "key", "first", "near", "removed_lines"]
