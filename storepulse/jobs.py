@@ -24,7 +24,9 @@ from storepulse.functions.text import employee_code_from_login
 from storepulse.operators import audits, cards, delivery
 from storepulse.operators import daily as daily_ops
 from storepulse.operators import extracts, masters, products as product_ops, targets
-from storepulse.plans import daily_run, employee_report, history, manager_report, store_report
+from storepulse.plans import (
+    daily_run, employee_report, history, intake, manager_report, store_report,
+)
 from storepulse.session import shared_dir
 from storepulse.sources.snapshots import SnapshotStore, new_run_id
 from storepulse.sources.warehouse import Warehouse, open_warehouse
@@ -55,6 +57,19 @@ def default_as_of(report_date: dt.date) -> dt.datetime:
     return dt.datetime(nxt.year, nxt.month, nxt.day, tzinfo=dt.timezone.utc)
 
 
+# --- loading -----------------------------------------------------------------------
+
+def warehouse_intake(spark: SparkSession, root: Source, output_root: str | None = None,
+                     aliases: Mapping[str, str] = CODE_ALIASES) -> DataFrame:
+    """Loads every table into clean, typed tables and sets aside the rows no report can use.
+
+    Returns the rows of each table by outcome.  Reports read the loaded tables
+    through ``LoadedWarehouse(spark, output_root)``; a rerun replaces the load.
+    """
+    counts = intake.Intake(spark, reports_root(spark, output_root)).load(open_warehouse(spark, root), aliases)
+    return intake.load_summary(spark, counts)
+
+
 # --- typed extracts and code maps -------------------------------------------------
 
 def sales_extract(spark: SparkSession, root: Source, report_date: DateLike = None) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import types as T
 
 from storepulse.functions.dates import (
     PeriodBounds, bill_date_from_text, bill_text_prefilter, period_bounds,
@@ -51,10 +52,16 @@ def sales_extract(sales: DataFrame, report_date: dt.date) -> DataFrame:
     return sales_in_ranges(sales, [(b.lmtd_start, b.report_date)])
 
 
+def _has_real_dates(products: DataFrame) -> bool:
+    """Whether bill dates are dates, as in loaded tables, and not text."""
+    return products.schema["billdate"].dataType == T.DateType()
+
+
 def product_lines(products: DataFrame) -> DataFrame:
     """Product lines with a readable bill date, quantity NULL as 0."""
+    date = F.col("billdate") if _has_real_dates(products) else bill_date_from_text(F.col("billdate"))
     return (products
-            .select(bill_date_from_text(F.col("billdate")).alias("billdate"),
+            .select(date.alias("billdate"),
                     F.col("alternatestorecode").alias("store"), "productcode", "productname",
                     F.coalesce(F.col("quantity"), F.lit(0.0)).alias("quantity"))
             .where(F.col("billdate").isNotNull()))
@@ -64,10 +71,12 @@ def product_lines_in_ranges(products: DataFrame,
                             ranges: Iterable[tuple[dt.date, dt.date]]) -> DataFrame:
     """:func:`product_lines` dated in the given ranges.
 
-    Bill dates are text, so a superset test on the raw text is pushed to
+    Where bill dates are text, a superset test on the raw text is pushed to
     the scan and the exact test runs on the parsed date.
     """
     ranges = list(ranges)
+    if _has_real_dates(products):
+        return product_lines(products.where(date_ranges(F.col("billdate"), ranges)))
     lo, hi = min(r[0] for r in ranges), max(r[1] for r in ranges)
     pre = products.where(bill_text_prefilter(F.col("billdate"), lo, hi))
     lines = product_lines(pre)
