@@ -20,6 +20,9 @@ CODE_ALIASES: dict[str, str] = {"E107": "107"}
 # employee report.
 STORE_CUTOFF = 100
 
+# When the cards of a report date are sent, on the day after it (UTC).
+SEND_TIME = dt.time(6)
+
 # Messaging template, card location and card file extension of the outbox.
 DEFAULT_CAMPAIGN = "daily_report_card"
 DEFAULT_BASE_URL = "https://reports.example.com/cards"

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storepulse.config import (
-    CODE_ALIASES, DEFAULT_BASE_URL, DEFAULT_CAMPAIGN, DEFAULT_EXT, STORE_CUTOFF,
+    CODE_ALIASES, DEFAULT_BASE_URL, DEFAULT_CAMPAIGN, DEFAULT_EXT, SEND_TIME, STORE_CUTOFF,
     TRACKED_PRODUCTS, ReportParams, as_date, as_utc_timestamp,
 )
 from storepulse.functions.dates import period_bounds, period_bounds_columns
@@ -25,7 +25,8 @@ from storepulse.operators import audits, cards, delivery
 from storepulse.operators import daily as daily_ops
 from storepulse.operators import extracts, masters, products as product_ops, targets
 from storepulse.plans import (
-    daily_run, employee_report, history, intake, manager_report, store_report,
+    corrections, daily_run, daily_totals, employee_report, history, intake, manager_report, messages,
+    store_report,
 )
 from storepulse.session import shared_dir
 from storepulse.sources.snapshots import SnapshotStore, new_run_id
@@ -372,6 +373,20 @@ def delivery_outbox(spark: SparkSession, root: Source, report_date: DateLike = N
     return snapshots.publish("outbox", outbox, d)
 
 
+def send_card_messages(spark: SparkSession, root: Source, report_date: DateLike = None,
+                       campaign: str = DEFAULT_CAMPAIGN, base_url: str = DEFAULT_BASE_URL,
+                       ext: str = DEFAULT_EXT, fallback_phone: str | None = None,
+                       output_root: str | None = None) -> DataFrame:
+    """Messages of the report date's cards that are new or changed since they were last sent.
+
+    They are added to the record of sent messages, so the next run leaves them out.
+    """
+    wh = open_warehouse(spark, root)
+    params = ReportParams(resolve_report_date(wh, report_date), campaign=campaign, base_url=base_url, ext=ext,
+                          fallback_phone=fallback_phone)
+    return messages.send_card_messages(wh, params, SnapshotStore(spark, reports_root(spark, output_root)))
+
+
 def daily_report_run(spark: SparkSession, root: Source, report_date: DateLike = None,
                      output_root: str | None = None, campaign: str = DEFAULT_CAMPAIGN,
                      base_url: str = DEFAULT_BASE_URL, ext: str = DEFAULT_EXT,
@@ -479,6 +494,21 @@ def employee_scorecard_as_of(spark: SparkSession, root: Source, report_date: Dat
     return history.employee_scorecard_as_of(wh, d, t, aliases, store_cutoff)
 
 
+def store_card_corrections(spark: SparkSession, root: Source, start: DateLike = None, end: DateLike = None,
+                           send_time: dt.time | str = SEND_TIME,
+                           products: Sequence[int] = TRACKED_PRODUCTS) -> DataFrame:
+    """Store cards of the report dates from ``start`` to ``end`` that late sales changed.
+
+    Cards of a date are sent on the next day at ``send_time`` (UTC).  By default
+    the range is the report date's month up to the report date.
+    """
+    wh = open_warehouse(spark, root)
+    last = as_date(end) if end is not None else resolve_report_date(wh, None)
+    first = as_date(start) if start is not None else last.replace(day=1)
+    at = dt.time.fromisoformat(send_time) if isinstance(send_time, str) else send_time
+    return corrections.store_card_corrections(wh, first, last, at, products)
+
+
 def employee_scorecard_backfill(spark: SparkSession, root: Source, start: DateLike = None,
                                 end: DateLike = None, aliases: Mapping[str, str] = CODE_ALIASES,
                                 store_cutoff: int = STORE_CUTOFF, publish: bool = True,
@@ -529,6 +559,26 @@ def _publish_dates(spark: SparkSession, output_root: str | None, kind: str, df:
     return snapshots.read_run(kind, run_id, None, df.schema).drop("report_date")
 
 
+def incremental_daily_totals(spark: SparkSession, root: Source, load_times: Sequence[dt.datetime | str] | None = None,
+                             output_root: str | None = None, aliases: Mapping[str, str] = CODE_ALIASES,
+                             store_cutoff: int = STORE_CUTOFF) -> DataFrame:
+    """Store and employee daily totals built load by load; returns what each load changed.
+
+    A load is cut at each of ``load_times`` (rising, UTC; by default when the cards of
+    the day before and of the report date are sent), and a last one takes the rest.  Totals
+    already in ``output_root`` are continued; without it they start anew in the shared folder.
+    """
+    wh = open_warehouse(spark, root)
+    if load_times is None:
+        d = resolve_report_date(wh, None)
+        load_times = [dt.datetime.combine(d + dt.timedelta(days=i), SEND_TIME) for i in (0, 1)]
+    kept = daily_totals.DailyTotals(spark, output_root or f"{shared_dir(spark)}/storepulse/daily_totals-{new_run_id()}",
+                                    aliases, store_cutoff)
+    for until in (*map(as_utc_timestamp, load_times), None):
+        kept.load(wh.sales_details, until)
+    return kept.log()
+
+
 # --- streams ----------------------------------------------------------------------
 
 def store_daily_sales_stream(spark: SparkSession, root: str, stream_root: str | None = None,

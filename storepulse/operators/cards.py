@@ -181,6 +181,16 @@ def _one_row_per_key(keyed: DataFrame) -> DataFrame:
     return picked.select("card_key", "row.*")
 
 
+def store_card_rows(scorecard: DataFrame) -> DataFrame:
+    """The scorecard row that each store card is drawn from, with its ``card_key``."""
+    return _one_row_per_key(with_store_card_key(scorecard))
+
+
+def employee_card_rows(scorecard: DataFrame) -> DataFrame:
+    """The scorecard row that each employee card is drawn from, with its ``card_key``."""
+    return _one_row_per_key(with_employee_card_key(scorecard))
+
+
 # --- card lines -------------------------------------------------------------------
 
 def _lines(scorecard: DataFrame, keys: Sequence[str], layout: Sequence[Line]) -> DataFrame:
@@ -255,7 +265,7 @@ def _pair(label_a: str, a: str, label_b: str, b: str) -> list[str]:
 def store_report_cards(scorecard: DataFrame, products: Sequence[int] = TRACKED_PRODUCTS,
                        labels: Mapping[int, str] | None = None) -> DataFrame:
     """One HTML card per store card key: (card_key, date, store, html)."""
-    rows = _one_row_per_key(with_store_card_key(scorecard))
+    rows = store_card_rows(scorecard)
     header = (_pair("Date", "date_format(`date`, 'dd-MMMM-yyyy')", "Store Name", "`branch`")
               + _pair("ASM/CSM Name", "`asms`", "Store Code", "`store`"))
     doc = _document("Store Level Daily Report", header, store_layout(products, labels))
@@ -264,7 +274,7 @@ def store_report_cards(scorecard: DataFrame, products: Sequence[int] = TRACKED_P
 
 def employee_report_cards(scorecard: DataFrame) -> DataFrame:
     """One HTML card per employee code: (card_key, date, empcode, store, html)."""
-    rows = _one_row_per_key(with_employee_card_key(scorecard))
+    rows = employee_card_rows(scorecard)
     header = (_pair("Date", "date_format(`date`, 'yyyy-MM-dd')", "Employee Name", "`empname`")
               + _pair("Employee Code", "`empcode`", "ASM/CSM Name", "`asms`")
               + [string_literal('<div class="hdr"><strong>Store Name: '), escaped("`branch`"),

@@ -186,6 +186,18 @@ class SnapshotStore:
             if marker is not None:
                 yield marker
 
+    def read_record(self, kind: str, report_date: dt.date, schema: str) -> DataFrame:
+        """The rows of every published run of a date, with the ``run`` that wrote each.
+
+        For kinds whose runs add to each other instead of replacing.
+        """
+        paths = [f"{self._data_path(kind, m['run_id'])}/{DATE_PARTITION}={report_date.isoformat()}"
+                 for m in self.published(kind, report_date) if m["rows"]]
+        if not paths:
+            return self.spark.createDataFrame([], f"{schema}, run string")
+        run = F.regexp_extract(F.col("_metadata.file_path"), "/run=([^/]+)/", 1)
+        return self.spark.read.schema(schema).parquet(*paths).withColumn("run", run)
+
     def latest(self, kind: str, report_date: dt.date) -> dict | None:
         """The commit marker of the published run of a date, or None."""
         return next(self.published(kind, report_date), None)

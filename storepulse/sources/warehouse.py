@@ -6,6 +6,7 @@ the Parquet scan (or the JDBC query) through Catalyst's pushdown.
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
@@ -176,6 +177,16 @@ class Warehouse:
     def product_master(self) -> DataFrame:
         return self.table("product_master")
 
+    def as_of(self, moment: dt.datetime) -> Warehouse:
+        """The same tables with only the sales rows that had arrived by ``moment`` (UTC).
+
+        The other tables carry no load time and stay whole.
+        """
+        earlier = copy.copy(self)
+        earlier._cache = {**self._cache, "sales_details": self.sales_details.where(
+            F.col("synced_at") <= F.lit(moment))}
+        return earlier
+
     def latest_bill_date(self) -> dt.date | None:
         """The latest bill date of the sales table: the default report date."""
         return self.sales_details.agg(F.max("billdate")).first()[0]

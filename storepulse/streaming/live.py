@@ -2,8 +2,7 @@
 
 Late rows need no watermark: a row is added to its own bill date's key
 whenever it arrives, even weeks later, and never dropped.  The state store
-therefore keeps one entry per key (store day or employee day); for the live
-scorecard only the dates of the report's periods are kept at all.
+therefore keeps one entry per key (store day or employee day).
 """
 
 from __future__ import annotations
@@ -11,14 +10,13 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.config import CODE_ALIASES, STORE_CUTOFF
-from storepulse.functions.dates import period_bounds
 from storepulse.operators.daily import employee_daily_sales, store_daily_sales
-from storepulse.operators.extracts import date_ranges, report_ranges, sales_rows
+from storepulse.operators.extracts import sales_rows
 from storepulse.plans.employee_report import employee_scorecard
 from storepulse.schemas import SALES_DETAILS
 from storepulse.session import shared_dir
@@ -105,20 +103,39 @@ def store_daily_sales_stream(spark: SparkSession, root: str, base: str | None =
     return stream_table(spark, table_dir, checkpoint, keys).read(agg.schema)
 
 
-def employee_daily_sales_stream(spark: SparkSession, root: str,
-                                aliases: Mapping[str, str] = CODE_ALIASES,
-                                store_cutoff: int = STORE_CUTOFF, base: str | None = None,
-                                files_per_batch: int | None = None) -> DataFrame:
-    """Employee daily totals per company store kept current from the sales stream."""
+def _keep_employee_totals(spark: SparkSession, root: str, aliases: Mapping[str, str], store_cutoff: int,
+                          base: str | None, files_per_batch: int | None,
+                          after_batch: Callable[[Callable[[], DataFrame]], None] | None = None) -> Callable[[], DataFrame]:
+    """Takes new sales into the employee day sums and returns a function that reads them.
+
+    All jobs over employees share this one stream, so each sales file is read
+    once however many of them run.  ``after_batch`` is called with it after every micro-batch.
+    """
     checkpoint, table_dir = stream_folders(spark, "employee_daily_sales", root, base,
                                            aliases=dict(aliases), store_cutoff=store_cutoff)
     check_source_grows_by_files(spark, root, checkpoint)
     keys = ["billdate", "store", "empcode"]
     agg = employee_daily_sales(sales_rows(sales_stream(spark, root, files_per_batch)),
                                aliases, store_cutoff)
-    _run(agg, checkpoint, lambda batch, batch_id: stream_table(
-        spark, table_dir, checkpoint, keys).append(batch, batch_id))
-    return stream_table(spark, table_dir, checkpoint, keys).read(agg.schema)
+
+    def read() -> DataFrame:
+        return stream_table(spark, table_dir, checkpoint, keys).read(agg.schema)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        stream_table(spark, table_dir, checkpoint, keys).append(batch, batch_id)
+        if after_batch is not None:
+            after_batch(read)
+
+    _run(agg, checkpoint, on_batch)
+    return read
+
+
+def employee_daily_sales_stream(spark: SparkSession, root: str,
+                                aliases: Mapping[str, str] = CODE_ALIASES,
+                                store_cutoff: int = STORE_CUTOFF, base: str | None = None,
+                                files_per_batch: int | None = None) -> DataFrame:
+    """Employee daily totals per company store kept current from the sales stream."""
+    return _keep_employee_totals(spark, root, aliases, store_cutoff, base, files_per_batch)()
 
 
 def live_employee_scorecard(spark: SparkSession, root: str, report_date: dt.date,
@@ -128,34 +145,21 @@ def live_employee_scorecard(spark: SparkSession, root: str, report_date: dt.date
                             files_per_batch: int | None = None) -> DataFrame:
     """The employee scorecard of ``report_date`` kept current from the sales stream.
 
-    Employee day sums of the report's periods are kept by the stream; after
-    each micro-batch the scorecard is recomputed from them and published
-    as the live scorecard of the date, replacing the previous version.
+    It is drawn from the employee day sums that the stream keeps for all
+    dates, so a further report date reads only sales that are new.  After each
+    micro-batch it is published as the live scorecard of the date,
+    replacing the previous version.
     """
-    checkpoint, table_dir = stream_folders(spark, "live_employee_scorecard", root, base,
-                                           report_date=report_date, aliases=dict(aliases),
-                                           store_cutoff=store_cutoff)
-    check_source_grows_by_files(spark, root, checkpoint)
-    keys = ["billdate", "store", "empcode"]
     wh = Warehouse(spark, root)
     snapshots = SnapshotStore(
         spark, output_root or f"{shared_dir(spark)}/storepulse/reports")
-    ranges = report_ranges(period_bounds(report_date))
-    stream = sales_stream(spark, root, files_per_batch)
-    rows = sales_rows(stream.where(date_ranges(F.col("billdate"), ranges)))
-    agg = employee_daily_sales(rows, aliases, store_cutoff)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table = stream_table(spark, table_dir, checkpoint, keys)
-        if batch_id >= 0:
-            table.append(batch, batch_id)
-        scorecard = employee_scorecard(table.read(agg.schema), wh.employeedata, wh.store_master,
-                                       report_date, aliases)
+    published: list[DataFrame] = []
+
+    def publish(read: Callable[[], DataFrame]) -> None:
+        scorecard = employee_scorecard(read(), wh.employeedata, wh.store_master, report_date, aliases)
         published.append(snapshots.publish("live_employee_scorecard", scorecard, report_date))
 
-    published: list[DataFrame] = []
-    _run(agg, checkpoint, publish)
-    if not published:
-        # Nothing new since the last run: publish the scorecard of the current table.
-        publish(spark.createDataFrame([], agg.schema), -1)
+    read = _keep_employee_totals(spark, root, aliases, store_cutoff, base, files_per_batch, publish)
+    if not published:  # no new sales
+        publish(read)
     return published[-1]

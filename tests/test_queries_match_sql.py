@@ -8,12 +8,15 @@ import pytest
 
 from storepulse import jobs
 from storepulse.plans import (
-    audits_sql, employee_report_sql, extracts_sql, history_sql, intake_sql, manager_report_sql,
+    audits_sql, corrections_sql, daily_totals_sql, employee_report_sql,
+    extracts_sql, history_sql, intake_sql, manager_report_sql,
     presentation_sql, products_sql, store_report_sql,
 )
 from tests.compare import data_dir, differences, duckdb_over
 
 CASES = {
+    "store_card_corrections": corrections_sql.STORE_CARD_CORRECTIONS_SQL,
+    "incremental_daily_totals": daily_totals_sql.INCREMENTAL_DAILY_TOTALS_SQL,
     "warehouse_intake": intake_sql.WAREHOUSE_INTAKE_SQL,
     "product_scorecard": products_sql.PRODUCT_SCORECARD_SQL,
     "sales_extract": extracts_sql.SALES_EXTRACT_SQL,
