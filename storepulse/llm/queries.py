@@ -7,6 +7,7 @@ a DataFrame. Vocabulary files are read from the folder in TOKENIZER_DIR.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from uuid import uuid4
 
@@ -14,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm import (
-    byte_bpe, language_id, line_dedup, packing, secret_scan, simhash, spot_signatures, top_k, toxicity, warc,
+    byte_bpe, language_id, line_dedup, packing, resharding, secret_scan, simhash, spelling, spot_signatures, top_k,
+    toxicity, vector_codes, warc,
 )
 from storepulse.session import shared_dir
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
+SHARDS = 40
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,3 +118,34 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def spot_signature_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's spot signatures beside those of an edited text and of the next document."""
     return spot_signatures.compare_with_edit(_table(spark, folder, "documents"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every repeated word of the documents with its usual form."""
+    return spelling.spelling_forms(spelling.word_counts(_table(spark, folder, "documents")))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents to shards of nearly equal size and lists what each shard holds.
+
+    The documents come in shards by content, which keeps equal texts together but is uneven.
+    """
+    documents = _table(spark, folder, "documents")
+    by_content = F.pmod(F.xxhash64("text"), F.lit(SHARDS))
+    written = resharding.write_shards(resharding.reshard(documents.select("doc_id", "text"), by_content, SHARDS),
+                                      f"{shared_dir(spark)}/shards-{uuid4()}")
+    text = F.coalesce("text", F.lit(""))
+    return written.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
+                          F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code, what it loses, and the codebooks' digest."""
+    vectors = vector_codes.usable(_table(spark, folder, "embeddings"))
+    books = vector_codes.learn(vectors)
+    shared_dir(spark)
+    coded = vector_codes.with_group_error(vector_codes.encode(vectors, books, keep=("label",)).checkpoint(), "label")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error",
+                        F.col("group_error").alias("label_error"), F.lit(digest).alias("codebooks_sha256"))
