@@ -7,6 +7,7 @@ done once for each distinct word of a batch.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -143,17 +144,18 @@ def joined_runs(values: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) ->
 
 
 class Remembered:
-    """Maps byte strings by a function of many at once; keeps up to ``most`` results."""
+    """Maps byte strings by a function of many at once; keeps up to ``most`` results, the latest ones."""
 
     def __init__(self, function: Callable[[list[bytes]], list[bytes]], most: int = 300_000):
         self.function, self.most, self.known = function, most, {}
 
     def __call__(self, keys: list[bytes]) -> list[bytes]:
         if len(self.known) > self.most:
-            self.known = {}
-        new = [key for key in dict.fromkeys(keys) if key not in self.known]
-        self.known.update(zip(new, self.function(new)))
-        return [self.known[key] for key in keys]
+            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
+        known = self.known
+        new = list(dict.fromkeys([key for key in keys if key not in known]))
+        known.update(zip(new, self.function(new)))
+        return [known[key] for key in keys]
 
 
 def mapped_runs(values: np.ndarray, starts: np.ndarray, bounds: np.ndarray, function: Remembered,
@@ -161,7 +163,8 @@ def mapped_runs(values: np.ndarray, starts: np.ndarray, bounds: np.ndarray, func
     """Replaces each run by what ``function`` gives for its bytes; also the new bounds of the rows."""
     first, group = distinct_runs(values, starts)
     ends = np.append(starts, len(values))
-    found = function([values[a:b].tobytes() for a, b in zip(ends[first].tolist(), ends[first + 1].tolist())])
+    data, size = values.tobytes(), values.itemsize
+    found = function([data[a:b] for a, b in zip((size * ends[first]).tolist(), (size * ends[first + 1]).tolist())])
     lengths = np.fromiter(map(len, found), np.int64, len(found)) // np.dtype(dtype).itemsize
     out, at = joined_runs(np.frombuffer(b"".join(found), dtype), lengths, group)
     return out, at[np.searchsorted(starts, bounds)]

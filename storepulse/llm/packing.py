@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,18 @@ from storepulse.llm.batches import (
 
 #: Pieces that are packed together; sequences left open then are closed.
 PIECES_PER_PACK = 200_000
+#: Words whose ids a Python worker keeps, about 200 bytes each.
+WORDS_KEPT = 1_000_000
+#: Texts of about this many bytes are tokenized together; each distinct word is looked up once.
+PORTION_BYTES = 5_000_000
 
 
-def _word_encoder(model: str):
-    """A function from distinct words (UTF-8) to their token ids, as bytes."""
+@lru_cache(maxsize=1)
+def _word_encoder(model: str) -> Remembered:
+    """A function from distinct words (UTF-8) to their token ids, as bytes.
+
+    Workers serve many tasks, and later ones find most words known.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     full, plain = Tokenizer.from_str(model), Tokenizer.from_str(model)
     full.encode_special_tokens = plain.encode_special_tokens = True
@@ -41,11 +51,14 @@ def _word_encoder(model: str):
                                 (full, [x for x in words if not x.isascii()])):
             texts = [x.decode() for x in some]
             for start in range(0, len(texts), 20_000):
-                found = tokenizer.encode_batch_fast(texts[start:start + 20_000], add_special_tokens=False)
-                out.update(zip(some[start:], (np.array(x.ids, "<u4").tobytes() for x in found)))
+                found = [x.ids for x in tokenizer.encode_batch_fast(texts[start:start + 20_000], add_special_tokens=False)]
+                ends = np.cumsum([0, *map(len, found)])
+                ids = np.fromiter(chain.from_iterable(found), "<u4", ends[-1]).tobytes()
+                ends = (4 * ends).tolist()
+                out.update(zip(some[start:], [ids[a:b] for a, b in zip(ends, ends[1:])]))
         return [out[word] for word in words]
 
-    return encode
+    return Remembered(encode, WORDS_KEPT)
 
 
 def tokenize(texts: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc_id",
@@ -60,8 +73,8 @@ def tokenize(texts: DataFrame, tokenizer: str, end_id: int, id_column: str = "do
         model = texts.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Remembered(_word_encoder(model.value))
-        for batch in in_portions(batches):
+        encoder = _word_encoder(model.value)
+        for batch in in_portions(batches, most=PORTION_BYTES):
             values, bounds = buffer_of(batch.column(1))
             values = np.where((values >= 65) & (values < 91), values + 32, values).astype(np.uint8)
             ids, at = mapped_runs(values, spaced_parts(values, bounds), bounds, encoder, "<u4")
