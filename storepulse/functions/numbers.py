@@ -13,14 +13,6 @@ def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def truncate_to_long(c: ColumnLike) -> Column:
-    """Truncates toward zero to a whole number: 100.9 gives 100, -20.7 gives -20.
-
-    NULL stays NULL.
-    """
-    return _col(c).cast("long")
-
-
 def whole(c: ColumnLike) -> Column:
     """Truncates toward zero to a whole number, a missing value counting as 0.
 

@@ -14,17 +14,23 @@ def strip_blanks(c: Column) -> Column:
     return F.trim(c, F.lit(BLANKS))
 
 
-def normalized_code(text: Column, aliases: Mapping[str, str]) -> Column:
-    """An employee code text as a whole number, or NULL when unusable.
-
-    The text is trimmed, an exact alias (such as ``E107``) is replaced, and
-    the result is read as a number when it is only digits (leading zeros
-    allowed) and fits 64 bits.
-    """
+def code_text(text: Column, aliases: Mapping[str, str]) -> Column:
+    """An employee code as text: trimmed, an exact alias (such as ``E107``) replaced."""
     t = strip_blanks(text)
     for raw, code in aliases.items():
         t = F.when(t == F.lit(raw), F.lit(code)).otherwise(t)
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("long"))
+    return t
+
+
+def number_from_code(code: Column) -> Column:
+    """A code text as a whole number if it is only digits (leading zeros allowed)
+    and fits 64 bits, else NULL."""
+    return F.when(code.rlike(r"^[0-9]+$"), code.try_cast("long"))
+
+
+def normalized_code(text: Column, aliases: Mapping[str, str]) -> Column:
+    """An employee code text as a whole number, or NULL when unusable."""
+    return number_from_code(code_text(text, aliases))
 
 
 def employee_code_from_login(username: Column, aliases: Mapping[str, str]) -> Column:

@@ -21,14 +21,17 @@ from storepulse.config import (
 )
 from storepulse.functions.dates import period_bounds, period_bounds_columns
 from storepulse.functions.text import employee_code_from_login
+from storepulse.operators import aliases as alias_ops
 from storepulse.operators import audits, cards, delivery
 from storepulse.operators import daily as daily_ops
 from storepulse.operators import extracts, masters, products as product_ops, targets
 from storepulse.plans import (
     corrections, daily_run, daily_totals, employee_report, history, intake, manager_report, messages,
-    store_report,
+    pruning, reconciliation, store_report,
 )
+from storepulse.schemas import TABLES
 from storepulse.session import shared_dir
+from storepulse.sources.slices import balanced_slices
 from storepulse.sources.snapshots import SnapshotStore, new_run_id
 from storepulse.sources.warehouse import Warehouse, open_warehouse
 from storepulse.streaming import live
@@ -409,6 +412,13 @@ def superseded_report_runs(spark: SparkSession, root: Source, report_date: DateL
     return SnapshotStore(spark, reports_root(spark, output_root)).superseded(daily_run.KINDS, wanted)
 
 
+def prunable_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files below the report store ``root`` that no current output and no stream needs.
+
+    Removes nothing."""
+    return pruning.prunable_files(spark, root)
+
+
 # --- audits -----------------------------------------------------------------------
 
 def sales_input_audit(spark: SparkSession, root: Source,
@@ -467,6 +477,31 @@ def unmatched_store_days(spark: SparkSession, root: Source) -> DataFrame:
         t, daily_ops.store_daily_sales(extracts.sales_rows(wh.sales_details)))
 
 
+def sales_reconciliation(spark: SparkSession, root: Source, report_date: DateLike = None,
+                         aliases: Mapping[str, str] = CODE_ALIASES, store_cutoff: int = STORE_CUTOFF) -> DataFrame:
+    """How much of each period's sales reaches the two scorecards, and why the rest doesn't."""
+    wh = open_warehouse(spark, root)
+    return reconciliation.sales_reconciliation(wh, ReportParams(
+        resolve_report_date(wh, report_date), aliases=dict(aliases), store_cutoff=store_cutoff))
+
+
+def login_alias_suggestions(spark: SparkSession, root: Source, aliases: Mapping[str, str] = CODE_ALIASES,
+                            store_cutoff: int = STORE_CUTOFF) -> DataFrame:
+    """Employees whose code is one edit away from a login code that matches nobody."""
+    wh = open_warehouse(spark, root)
+    return alias_ops.login_alias_suggestions(
+        wh.sales_details, masters.employee_master(wh.employeedata, aliases), aliases, store_cutoff)
+
+
+def balanced_table_slices(spark: SparkSession, root: Source, slices: int = 8) -> DataFrame:
+    """Every table cut into slices of about equal size, for reading them side by side."""
+    wh = open_warehouse(spark, root)
+    rows = [(name, i, s.column, *(None if x is None else str(x) for x in (s.lower, s.upper)), s.rows)
+            for name in TABLES for i, s in enumerate(balanced_slices(wh.table(name), slices), 1)]
+    return spark.createDataFrame(
+        rows, "source string, slice bigint, column_name string, lower string, upper string, rows bigint")
+
+
 # --- history ----------------------------------------------------------------------
 
 def late_sales_restatement(spark: SparkSession, root: Source,

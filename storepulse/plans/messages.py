@@ -52,4 +52,4 @@ def send_card_messages(wh: Warehouse, params: ReportParams, store: SnapshotStore
     scorecards = both_scorecards(wh, params)
     record = store.read_record(KIND, params.report_date, COLUMNS)
     messages = unsent_messages(outbox_for(wh, *scorecards, params), card_digests(*scorecards), record)
-    return store.publish(KIND, messages, params.report_date)
+    return store.publish(KIND, messages, params.report_date, adds=True)

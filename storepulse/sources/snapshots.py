@@ -55,6 +55,18 @@ class HadoopFiles:
             return []
         return [s.getPath().getName() for s in fs.listStatus(path)]
 
+    def walk(self, p: str) -> dict[str, int]:
+        """Every file below a folder, by its path from there, with its size."""
+        path, fs = self._path(p)
+        if not fs.exists(path):
+            return {}
+        start = len(fs.makeQualified(path).toString()) + 1
+        found, out = fs.listFiles(path, True), {}
+        while found.hasNext():
+            status = found.next()
+            out[status.getPath().toString()[start:]] = status.getLen()
+        return out
+
     def write_text(self, p: str, text: str) -> None:
         """Writes a small file under a hidden name, then renames it into place."""
         path, fs = self._path(p)
@@ -127,13 +139,14 @@ class SnapshotStore:
         return {r[0]: r[1] for r in written.groupBy(DATE_PARTITION).count().collect()}
 
     def commit(self, kind: str, run_id: str, dates: Iterable[dt.date], schema: T.StructType,
-               counts: Mapping[dt.date, int]) -> None:
+               counts: Mapping[dt.date, int], adds: bool = False) -> None:
         """Publishes run ``run_id`` of ``kind`` for each of ``dates``.
 
-        A date without rows is published as empty, replacing earlier rows.
+        A date without rows is published as empty, replacing earlier rows.  A run that
+        ``adds`` leaves the date's earlier runs current, see :meth:`read_record`.
         """
         for d in dates:
-            marker = {"run_id": run_id, "rows": int(counts.get(d, 0)), "schema": schema.json()}
+            marker = {"run_id": run_id, "rows": int(counts.get(d, 0)), "schema": schema.json(), "adds": adds}
             self._fs.write_text(f"{self._commit_dir(kind, d)}/{run_id}.json", json.dumps(marker))
 
     def commit_together(self, run_id: str, report_date: dt.date,
@@ -147,7 +160,7 @@ class SnapshotStore:
         self._fs.write_text(f"{self._commit_dir(None, report_date)}/{run_id}.json", json.dumps(markers))
 
     def publish(self, kind: str, df: DataFrame, report_date: dt.date,
-                run_id: str | None = None) -> DataFrame:
+                run_id: str | None = None, adds: bool = False) -> DataFrame:
         """Writes and publishes ``df`` as the output of ``kind`` for one date.
 
         Returns the rows this run wrote (not whatever is latest, should
@@ -155,7 +168,7 @@ class SnapshotStore:
         """
         run_id = run_id or new_run_id()
         counts = self.write(kind, df, run_id, report_date=report_date)
-        self.commit(kind, run_id, [report_date], df.schema, counts)
+        self.commit(kind, run_id, [report_date], df.schema, counts, adds)
         return self.read_run(kind, run_id, report_date, df.schema)
 
     def read_run(self, kind: str, run_id: str, report_date: dt.date | None,

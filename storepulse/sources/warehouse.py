@@ -10,10 +10,11 @@ import copy
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from storepulse.schemas import FOFO_TARGETS, TABLES
+from storepulse.sources.slices import TableSlice
 
 
 def sanitize_names(df: DataFrame) -> DataFrame:
@@ -95,40 +96,26 @@ def jdbc_options(url: str, table: str, properties: Mapping[str, str] | None = No
 def read_jdbc_table(spark: SparkSession, url: str, name: str, table: str | None = None,
                     properties: Mapping[str, str] | None = None,
                     partition_column: str | None = None, lower_bound: int | None = None,
-                    upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+                    upper_bound: int | None = None, num_partitions: int | None = None,
+                    predicates: Sequence[str] | None = None) -> DataFrame:
     """Reads a warehouse table over JDBC, conformed to the declared schema of ``name``.
 
     With ``partition_column`` and bounds the read is split into
-    ``num_partitions`` parallel range queries.  Filters on the result are
-    pushed into the SQL sent to the database.
+    ``num_partitions`` parallel range queries; with ``predicates`` into one query for
+    each of these conditions, of which every row must meet one.  Filters on the result
+    are pushed into the SQL sent to the database.
     """
-    opts = jdbc_options(url, table or name, properties, partition_column, lower_bound,
-                        upper_bound, num_partitions)
-    df = spark.read.format("jdbc").options(**opts).load()
+    if predicates:
+        text = {k: str(v) for k, v in (properties or {}).items()}
+        df = spark.read.jdbc(url, table or name, predicates=list(predicates), properties=text)
+    else:
+        opts = jdbc_options(url, table or name, properties, partition_column, lower_bound,
+                            upper_bound, num_partitions)
+        df = spark.read.format("jdbc").options(**opts).load()
     df = df.toDF(*[c.lower() for c in df.columns])
     return conform(df, TABLES[name])
 
 
-def scan_since(df: DataFrame, date_col: str, start: dt.date,
-               cols: Sequence[str] | None = None) -> DataFrame:
-    """Rows dated on or after ``start``, optionally only ``cols``."""
-    out = df.where(F.col(date_col) >= F.lit(start))
-    return out.select(*cols) if cols else out
-
-
-def scan_date_range(df: DataFrame, date_col: str, start: dt.date, end: dt.date) -> DataFrame:
-    """Rows dated in the half-open range ``[start, end)``."""
-    return df.where((F.col(date_col) >= F.lit(start)) & (F.col(date_col) < F.lit(end)))
-
-
-def scan_months(df: DataFrame, date_col: str, months: Sequence[str]) -> DataFrame:
-    """Rows whose text date starts with one of the ``yyyy-MM`` prefixes."""
-    cond: Column = F.lit(False)
-    for m in months:
-        cond = cond | F.col(date_col).startswith(m)
-    return df.where(cond)
-
-
 #: Tables that grow with every bill and are never read over a single connection.
 LARGE_TABLES = ("sales_details", "offer_otc_sale")
 
@@ -195,29 +182,34 @@ class Warehouse:
 class JdbcWarehouse(Warehouse):
     """The seven tables read from a database over JDBC.
 
-    ``tables`` maps a table name to the database table when they differ;
-    ``partitioning`` maps a table name to ``(column, lower, upper, parts)``
-    for a parallel read in range slices, which the tables in ``LARGE_TABLES``
-    need.  Every batch job accepts this in place of a folder, and its date
+    ``tables`` maps a table name to the database table when they differ.  For a
+    parallel read, which the tables in ``LARGE_TABLES`` need, ``slices`` maps a
+    table name to its :func:`storepulse.sources.slices.balanced_slices`, as cut on the last
+    load, or ``partitioning`` maps it to ``(column, lower, upper, parts)`` for
+    ranges of equal width.  Every batch job accepts this in place of a folder, and its date
     filters become part of the SQL sent to the database.
     """
 
     def __init__(self, spark: SparkSession, url: str,
                  properties: Mapping[str, str] | None = None,
                  tables: Mapping[str, str] | None = None,
-                 partitioning: Mapping[str, tuple[str, int, int, int]] | None = None):
+                 partitioning: Mapping[str, tuple[str, int, int, int]] | None = None,
+                 slices: Mapping[str, Sequence[TableSlice]] | None = None):
         super().__init__(spark, url, fmt="jdbc")
         self.url = url
         self.properties = dict(properties or {})
         self.tables = dict(tables or {})
         self.partitioning = dict(partitioning or {})
+        self.slices = dict(slices or {})
 
     def read_arguments(self, name: str) -> dict:
         """The arguments of :func:`read_jdbc_table` for table ``name``."""
         args = {"table": self.tables.get(name, name), "properties": self.properties}
+        if self.slices.get(name):
+            return {**args, "predicates": [s.predicate() for s in self.slices[name]]}
         part = self.partitioning.get(name)
         if part is None and name in LARGE_TABLES:
-            raise ValueError(f"{name} is too large for one connection: name its range slices in partitioning")
+            raise ValueError(f"{name} is too large for one connection: name its slices")
         if part is not None:
             col, lo, hi, n = part
             args.update(partition_column=col, lower_bound=lo, upper_bound=hi,

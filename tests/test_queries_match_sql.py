@@ -10,13 +10,15 @@ from storepulse import jobs
 from storepulse.plans import (
     audits_sql, corrections_sql, daily_totals_sql, employee_report_sql,
     extracts_sql, history_sql, intake_sql, manager_report_sql,
-    presentation_sql, products_sql, store_report_sql,
+    presentation_sql, products_sql, reconciliation_sql, store_report_sql,
 )
 from tests.compare import data_dir, differences, duckdb_over
 
 CASES = {
     "store_card_corrections": corrections_sql.STORE_CARD_CORRECTIONS_SQL,
     "incremental_daily_totals": daily_totals_sql.INCREMENTAL_DAILY_TOTALS_SQL,
+    "sales_reconciliation": reconciliation_sql.SALES_RECONCILIATION_SQL,
+    "login_alias_suggestions": reconciliation_sql.LOGIN_ALIAS_SUGGESTIONS_SQL,
     "warehouse_intake": intake_sql.WAREHOUSE_INTAKE_SQL,
     "product_scorecard": products_sql.PRODUCT_SCORECARD_SQL,
     "sales_extract": extracts_sql.SALES_EXTRACT_SQL,
