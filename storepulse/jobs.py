@@ -24,7 +24,7 @@ from storepulse.functions.text import employee_code_from_login
 from storepulse.operators import aliases as alias_ops
 from storepulse.operators import audits, cards, delivery
 from storepulse.operators import daily as daily_ops
-from storepulse.operators import extracts, masters, products as product_ops, targets
+from storepulse.operators import extracts, forecast, masters, products as product_ops, targets
 from storepulse.plans import (
     corrections, daily_run, daily_totals, employee_report, history, intake, manager_report, messages,
     pruning, reconciliation, store_report,
@@ -148,6 +148,16 @@ def store_target_run_rate(spark: SparkSession, root: Source, report_date: DateLi
     return targets.target_run_rate(month, daily_ops.store_daily_sales(sales), b)
 
 
+def store_sales_forecast(spark: SparkSession, root: Source, report_date: DateLike = None) -> DataFrame:
+    """Expected sales of every store for each remaining day of the month, beside the day's target."""
+    wh = open_warehouse(spark, root)
+    b = period_bounds(resolve_report_date(wh, report_date))
+    ahead = targets.unified_targets(wh.target_till_dec, wh.offer_otc_target, wh.fofo_targets,
+                                    b.report_date, b.month_end)
+    sales = extracts.sales_in_ranges(wh.sales_details, [forecast.learning_range(b.report_date)])
+    return forecast.store_sales_forecast(daily_ops.store_daily_sales(sales), ahead, b)
+
+
 def product_scorecard(spark: SparkSession, root: Source, report_date: DateLike = None) -> DataFrame:
     """Quantity sold and stores reached of every offer and OTC product: day, MTD, LMTD."""
     wh = open_warehouse(spark, root)
