@@ -90,9 +90,14 @@ def pack_documents(documents: DataFrame) -> DataFrame:
     return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
+def known_words() -> dict[str, float]:
+    """Words that guessers know, from a vocabulary ordered by how common its tokens are."""
+    return secret_scan.word_costs(byte_bpe.read_ranks(_vocabulary("byte_bpe_50k.tiktoken")))
+
+
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document."""
-    return secret_scan.digest(secret_scan.scan(_table(spark, folder, "documents")))
+    return secret_scan.digest(secret_scan.scan(_table(spark, folder, "documents"), words=known_words()))
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,16 +107,22 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes all pages to web archives in the shared folder and lists what they hold."""
+    """Writes all pages to web archives in the shared folder and lists what they hold.
+
+    Size and digest of a response come from the payload as read back, those of a revisit from its headers.
+    """
     archive = f"{shared_dir(spark)}/warc-{uuid4()}"
     warc.write_warc(_table(spark, folder, "pages"), archive)
 
     def page(column: str):
         return F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).try_cast("long")
 
-    return (warc.read_warc(spark, archive, payload=False).where(F.col("record_type").isin("response", "revisit"))
-            .select(page("record_id").alias("page_id"), "payload_bytes",
-                    F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"), "record_type",
+    stored = F.col("payload").isNotNull()
+    return (warc.read_warc(spark, archive).where(F.col("record_type").isin("response", "revisit"))
+            .select(page("record_id").alias("page_id"),
+                    F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+                    F.when(stored, warc.base32(F.sha1("payload"))).otherwise(
+                        F.regexp_replace("payload_digest", "^sha1:", "")).alias("payload_digest"), "record_type",
                     page("refers_to").alias("refers_to"), "target_uri"))
 
 

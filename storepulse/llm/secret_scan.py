@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,23 +45,39 @@ COMMON_WORDS = (
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:19|20)\d\d")
 
-_WORD_COST = {word: math.log2(rank + 2) for rank, word in enumerate(COMMON_WORDS)}
-_LONGEST_WORD = max(map(len, COMMON_WORDS))
+_COMMON = {word: math.log2(rank + 2) for rank, word in enumerate(COMMON_WORDS)}
+#: Letters of the shortest and longest words that count as such.
+SHORTEST_WORD, LONGEST_WORD = 4, 20
 _NEIGHBOURS = {pair for row in KEYBOARD_ROWS for line in (row, row[::-1]) for pair in zip(line, line[1:])}
 _LOOKS_LIKE = str.maketrans("@4301$5!7", "aaeoissit")
 
 
+def word_costs(ranks: Mapping[bytes, int]) -> dict[str, float]:
+    """What each word of a vocabulary costs to guess, in bits: the logarithm of its rank.
+
+    ``ranks`` maps tokens to numbers that rise as tokens get rarer. Words that guessers try
+    first keep their lower cost.
+    """
+    words = dict(_COMMON)
+    for token, rank in ranks.items():
+        word = token.strip().lower()
+        if word.isalpha() and word.isascii() and SHORTEST_WORD <= len(word) <= LONGEST_WORD:
+            name = word.decode()
+            words[name] = min(words.get(name, math.inf), math.log2(rank + 2))
+    return words
+
+
 def _character_bits(char: str) -> float:
     if char.isdigit():
         return math.log2(10)
     return math.log2(26 if "a" <= char.lower() <= "z" else 33 if char.isascii() else 1000)
 
 
-def guess_bits(value: str) -> float:
+def guess_bits(value: str, words: Mapping[str, float] = _COMMON) -> float:
     """Base-2 logarithm of the guesses that the cheapest segmentation of ``value`` takes.
 
     ``best[i]`` is the least cost of the first i characters; each segment that ends at
-    i is a brute-force character, a repeat, a keyboard walk, a date or a common word.
+    i is a brute-force character, a repeat, a keyboard walk, a date or one of ``words``.
     """
     lower = value.lower()
     plain = lower.translate(_LOOKS_LIKE)
@@ -79,20 +95,21 @@ def guess_bits(value: str) -> float:
                 cost = min(cost, best[start] + _character_bits(value[start]) + math.log2(end - start) + 1)
         if end in dates:
             cost = min(cost, best[dates[end]] + (15 if end - dates[end] > 4 else 7))
-        for start in range(max(0, end - _LONGEST_WORD), end - 3):
+        for start in range(max(0, end - LONGEST_WORD), end - SHORTEST_WORD + 1):
             word = plain[start:end]
-            if word in _WORD_COST:
+            if word in words:
                 as_is = value[start:end] == word
-                cost = min(cost, best[start] + _WORD_COST[word] + (0 if as_is else 2))
+                cost = min(cost, best[start] + words[word] + (0 if as_is else 2))
         best.append(cost)
     return best[-1]
 
 
-def find_secrets(text: str, least_bits: float) -> list[tuple[str, int, int, float | None]]:
+def find_secrets(text: str, least_bits: float,
+                 words: Mapping[str, float] = _COMMON) -> list[tuple[str, int, int, float | None]]:
     """Spans of ``text`` as (kind, start, end, guess bits), by start and then kind."""
     found = []
     if "=" in text or ":" in text:
-        found += [("assign", m.start(), m.end(), guess_bits(m[2])) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
+        found += [("assign", m.start(), m.end(), guess_bits(m[2], words)) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [("access", m.start(), m.end(), None) for m in ACCESS.finditer(text)]
     found += [("hex", m.start(), m.end(), None) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
@@ -101,7 +118,7 @@ def find_secrets(text: str, least_bits: float) -> list[tuple[str, int, int, floa
             start, end = match.span(match.lastindex)
             if any(a <= start and end <= b for a, b in covered):
                 continue
-            bits = guess_bits(text[start:end])
+            bits = guess_bits(text[start:end], words)
             if bits >= least_bits or any(a < end and start < b for a, b in covered):
                 found.append(("value", start, end, bits))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
@@ -113,18 +130,20 @@ SPANS = T.ArrayType(T.StructType([
 
 
 def scan(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-         least_bits: float = 40.0) -> DataFrame:
+         least_bits: float = 40.0, words: Mapping[str, float] = _COMMON) -> DataFrame:
     """One row per input row: its id column and ``secrets``, the spans found, in code points.
 
     A null or empty text has none. ``value`` spans take at least 2 ** ``least_bits`` guesses
-    or complete a span of another kind.
+    or complete a span of another kind. ``words`` are those that guessers know, with their cost in
+    bits; ``word_costs`` makes them from a vocabulary.
     """
+    known = texts.sparkSession.sparkContext.broadcast(words)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
                                ("guess_bits", pa.float64())]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches):
-            spans = [[dict(zip(("kind", "start", "end", "guess_bits"), x)) for x in find_secrets(text, least_bits)]
+            spans = [[dict(zip(("kind", "start", "end", "guess_bits"), x)) for x in find_secrets(text, least_bits, known.value)]
                      for text in texts_of(batch.column(1))]
             yield pa.record_batch([batch.column(0), pa.array(spans, kind)], [id_column, "secrets"])
 
@@ -134,17 +153,19 @@ def scan(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
 
 def redact(texts: DataFrame, text_column: str = "text", least_bits: float = 40.0,
-           mark: str = "[secret]") -> DataFrame:
+           mark: str = "[secret]", words: Mapping[str, float] = _COMMON) -> DataFrame:
     """The same rows and columns with every secret in the text replaced by ``mark``.
 
     Overlapping spans are replaced together; null texts stay null.
     """
+    known = texts.sparkSession.sparkContext.broadcast(words)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches, text_at=at):
             texts = batch.column(at).to_pylist()
             for row, text in enumerate(texts):
                 parts, done = [], 0
-                for _, start, end, _ in find_secrets(text or "", least_bits):
+                for _, start, end, _ in find_secrets(text or "", least_bits, known.value):
                     if start >= done:
                         parts += [text[done:start], mark]
                     done = max(done, end)

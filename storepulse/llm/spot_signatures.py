@@ -2,8 +2,9 @@
 
 Wherever a common word stands, the content words that follow it form a chain; a
 document's fingerprint is the set of its chains. Common words tie the chains to running
-text, so menus and boilerplate add little. Sets are compared by Jaccard likeness; those
-whose lengths lie in partitions too far apart are not compared, as they can't be alike.
+text, so menus and boilerplate add little. Where none stands for long, as in tables or in
+languages without a word list here, every word starts a chain. Sets are compared by Jaccard likeness; in a
+search, those whose lengths lie in partitions too far apart are not compared, as they can't be alike.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ ANCHORS = (
     "al con del el los las lo más no para por se su y"
 ).split()
 
+#: Words in a row without a common one from which every word starts a chain.
+BARE = 12
+
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 _POWERS = np.cumprod(np.full(1 << 16, 0x9E3779B97F4A7C15, np.uint64), dtype=np.uint64)
@@ -58,7 +62,7 @@ _ANCHOR_HASHES = np.sort(word_hashes(" ".join(ANCHORS).encode())[0])
 def signatures(texts: list[str], chain: int = 2) -> list[np.ndarray]:
     """Each text's distinct chains as sorted 32-bit hashes.
 
-    A text without any has one signature, of its whole content.
+    A text too short for any has one signature, of its whole content.
     """
     lower = [text.lower().encode() for text in texts]
     bounds = np.cumsum([0, *(len(x) + 1 for x in lower)])
@@ -71,7 +75,14 @@ def signatures(texts: list[str], chain: int = 2) -> list[np.ndarray]:
     anchors, following = anchors[following + chain <= len(content)], following[following + chain <= len(content)]
     whole = text_of[content[following + chain - 1]] == text_of[anchors]
     anchors, following = anchors[whole], following[whole]
-    code = hashes[anchors]
+    # runs of content words end at common words and at the ends of texts
+    run = np.cumsum(np.append(True, anchor[:-1] | (np.diff(text_of) > 0))) if len(text_of) else text_of
+    own_run, own_text = run[content], text_of[content]
+    without = np.bincount(text_of[anchor], minlength=len(texts)) == 0
+    bare = (np.bincount(own_run)[own_run] >= BARE) | without[own_text]
+    bare = np.flatnonzero(bare[:len(content) - chain + 1] & (own_text[:len(content) - chain + 1] == own_text[chain - 1:]))
+    anchors, following = np.concatenate([anchors, content[bare]]), np.concatenate([following, bare])
+    code = np.where(anchor[anchors], hashes[anchors], np.uint64(0))
     for step in range(chain):
         code = _mixed(code * np.uint64(31) + hashes[content[following + step]])
     code = np.unique((text_of[anchors].astype(np.uint64) << np.uint64(32)) | (code >> np.uint64(32)))
@@ -81,14 +92,18 @@ def signatures(texts: list[str], chain: int = 2) -> list[np.ndarray]:
             for a, b, text in zip(cut.tolist(), cut[1:].tolist(), texts)]
 
 
-def likeness(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Jaccard likeness of two sorted sets; 0 if below ``least``.
+def length_partition(length: int, least: float) -> int:
+    """The partition of a set's length; sets that reach a likeness of ``least`` lie in the same or in neighbouring ones."""
+    return int(math.log(length) / -math.log(least))
+
+
+def likeness(a: np.ndarray, b: np.ndarray, least: float = 0.0) -> float:
+    """Jaccard likeness of two sorted sets; with ``least``, 0 if it is below.
 
-    Set lengths are partitioned by powers of 1 / least: sets in partitions that aren't
-    neighbours, or whose lengths alone keep them below ``least``, aren't compared.
+    Sets whose lengths alone keep them below ``least`` aren't compared.
     """
-    part = [int(math.log(len(x)) / -math.log(least)) for x in (a, b)]
-    if abs(part[0] - part[1]) > 1 or min(len(a), len(b)) < least * max(len(a), len(b)):
+    if least and (abs(length_partition(len(a), least) - length_partition(len(b), least)) > 1
+                  or min(len(a), len(b)) < least * max(len(a), len(b))):
         return 0.0
     shared = len(np.intersect1d(a, b, assume_unique=True))
     found = shared / (len(a) + len(b) - shared)
@@ -125,8 +140,8 @@ def beside_next(texts: DataFrame, id_column: str, text_column: str) -> DataFrame
             .sortWithinPartitions("bucket", "ahead", F.desc("key"), "text").select("id", "text", "ahead"))
 
 
-def compare_with_edit(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text", chain: int = 2,
-                      least: float = 0.02) -> DataFrame:
+def compare_with_edit(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                      chain: int = 2) -> DataFrame:
     """Fingerprints every text and an edited version of it, and tells how alike they are.
 
     The edit replaces the second half of a text (rounded down) by as many characters
@@ -146,7 +161,7 @@ def compare_with_edit(texts: DataFrame, id_column: str = "doc_id", text_column:
             last = rows[-1]
             edited = [a[1][:len(a[1]) - len(a[1]) // 2] + b[1][:len(a[1]) // 2] for a, b in pairs]
             found = [(a[0], len(a[1]), hashlib.sha256(text.encode()).hexdigest(), fingerprint_text(a[3]),
-                      fingerprint_text(own), likeness(a[3], own, least), likeness(a[3], b[3], least))
+                      fingerprint_text(own), likeness(a[3], own), likeness(a[3], b[3]))
                      for (a, b), text, own in zip(pairs, edited, signatures(edited, chain))]
             if found:
                 columns = list(zip(*found))

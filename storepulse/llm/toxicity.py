@@ -51,6 +51,19 @@ def _symbols() -> tuple[np.ndarray, np.ndarray]:
 _PLAIN, _AFTER_C3 = _symbols()
 
 
+def _word_starts(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where the words of each text start; three or more single letters in a row are one word, spelled out."""
+    starts = word_parts(values, bounds)
+    if not len(starts):
+        return starts
+    letter = ((values | 32) >= 97) & ((values | 32) <= 122)
+    single = (np.add.reduceat(letter, starts, dtype=np.int64) == 1) & (
+        np.add.reduceat(values > 32, starts, dtype=np.int64) == 1)
+    follows = single & np.append(False, single[:-1]) & ~np.isin(starts, bounds[:-1])
+    run = np.cumsum(~follows)
+    return starts[~follows | (np.bincount(run)[run] < 3)]
+
+
 @dataclass
 class Words:
     """Words as symbols after each other; word i lies between bounds i and i + 1."""
@@ -157,7 +170,7 @@ class ToxicityModel:
     def margins(self, texts: pa.Array) -> np.ndarray:
         """The margin of each text's most toxic word; each distinct word is scored once."""
         values, bounds = buffer_of(texts)
-        starts = word_parts(values, bounds)
+        starts = _word_starts(values, bounds)
         if not len(starts):
             return np.full(len(texts), NO_WORD)
         first, group = distinct_runs(values, starts)
@@ -190,7 +203,7 @@ def train(texts: list[str], labels: list[bool], landmarks: int = 300, turns: int
     """Trains on labelled texts; without both kinds of label every text scores as clean."""
     toxic, chance = np.array(labels, bool), np.random.default_rng(seed)
     values, bounds = buffer_of(pa.array(texts, pa.string()))
-    starts = word_parts(values, bounds)
+    starts = _word_starts(values, bounds)
     if toxic.all() or not toxic.any() or not len(starts):
         return ToxicityModel(np.zeros(1 << (5 * LENGTH), np.float32), NO_WORD)
     first, group = distinct_runs(values, starts)

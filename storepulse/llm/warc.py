@@ -7,6 +7,7 @@ and other headers, parses headers first and skips payloads that nobody asked for
 
 from __future__ import annotations
 
+import gzip
 import io
 import re
 from collections.abc import Iterator
@@ -31,7 +32,7 @@ _ARROW = pa.schema([*((name, pa.string()) for name in HEADERS), ("payload_bytes"
 ROWS_PER_BATCH, BYTES_PER_BATCH = 5000, 8_000_000
 
 
-def _base32(hexadecimal):
+def base32(hexadecimal):
     """Upper-case base32 of a 40-digit hexadecimal column: each 5 digits make 4 characters."""
     return F.concat(*(F.translate(F.lpad(F.conv(F.substring(hexadecimal, i, 5), 16, 32), 4, "0"),
                                   "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
@@ -65,7 +66,7 @@ def write_warc(pages: DataFrame, folder: str, id_column: str = "page_id", url_co
         F.lit(">\r\nWARC-Target-URI: "), uri,
         F.lit("\r\nWARC-Date: "), F.date_format(
             F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-        F.lit("\r\nWARC-Payload-Digest: sha1:"), _base32(F.col("digest")),
+        F.lit("\r\nWARC-Payload-Digest: sha1:"), base32(F.col("digest")),
         F.when(revisit, F.concat(
             F.lit("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
                   "\r\nWARC-Refers-To: <urn:page:"), "first", F.lit(">"))).otherwise(""),
@@ -75,7 +76,11 @@ def write_warc(pages: DataFrame, folder: str, id_column: str = "page_id", url_co
 
 
 def read_warc(spark: SparkSession, folder: str, payload: bool = True) -> DataFrame:
-    """The records of all archive files in ``folder``; without ``payload`` that column is null."""
+    """The records of all archive files in ``folder``; without ``payload`` that column is null.
+
+    Files whose names end in ``.gz`` are unpacked. A record that is cut short raises an error; a
+    folder without records gives no rows.
+    """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
     return spark.read.format("warc").option("payload", str(payload).lower()).load(folder)
@@ -87,7 +92,7 @@ class ArchiveFile(InputPartition):
 
 
 class WarcDataSource(DataSource):
-    """``warc``: records of the uncompressed WARC files in a folder."""
+    """``warc``: records of the WARC files in a folder, plain or gzipped."""
 
     @classmethod
     def name(cls) -> str:
@@ -127,8 +132,9 @@ class WarcReader(DataSourceReader):
             return
         files, _ = fs.FileSystem.from_uri(self.folder)
         rows, size = [], 0
-        with io.BufferedReader(files.open_input_file(partition.path), 1 << 20) as file:
-            for row in self.records(file):
+        with io.BufferedReader(files.open_input_file(partition.path), 1 << 20) as stored:
+            packed = partition.path.endswith(".gz")
+            for row in self.records(gzip.GzipFile(fileobj=stored) if packed else stored, partition.path):
                 rows.append(row)
                 size += len(row["payload"] or b"")
                 if len(rows) >= ROWS_PER_BATCH or size >= BYTES_PER_BATCH:
@@ -137,7 +143,7 @@ class WarcReader(DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, _ARROW)
 
-    def records(self, file: io.BufferedReader) -> Iterator[dict]:
+    def records(self, file: io.BufferedIOBase, path: str) -> Iterator[dict]:
         while line := file.readline():
             if not line.startswith(b"WARC/"):  # the empty lines between records
                 continue
@@ -152,13 +158,17 @@ class WarcReader(DataSourceReader):
                 if self.payload and row["record_type"] != "revisit":
                     row["payload"] = file.read(end - file.tell())
                 yield row
-            file.seek(end)
+            file.seek(end - 1)
+            if not file.read(1):  # a record holds its headers at least
+                raise ValueError(f"{path}: the record {headers.get('warc-record-id')} is cut short")
 
 
-def _headers(file: io.BufferedReader) -> dict[str, str]:
+def _headers(file: io.BufferedIOBase) -> dict[str, str]:
     """Header lines up to the empty one, by lower-case name."""
     out = {}
-    while (line := file.readline().rstrip(b"\r\n")):
+    while line := file.readline():
+        if not line.strip():
+            return out
         name, _, value = line.decode("utf-8", "replace").partition(":")
         out[name.strip().lower()] = value.strip()
-    return out
+    raise ValueError("the archive ends within a record's headers")

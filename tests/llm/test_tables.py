@@ -149,3 +149,48 @@ def test_fingerprints_beside_edits_and_next_texts(spark):
     assert rows[1].fingerprint == rows[5].fingerprint != rows[9].fingerprint
     assert rows[7].near_edited == 1.0 and rows[5].near_next == rows[9].near_next == 0.0
     assert spot_signatures.compare_with_edit(docs.limit(0)).count() == 0
+
+
+def test_packed_archives_are_read_and_cut_ones_raise(spark, tmp_path):
+    import gzip
+
+    warc.write_warc(spark.createDataFrame([(1, "u", "first"), (2, "v", "second, and longer")],
+                                          "page_id long, url string, html string").coalesce(1), str(tmp_path / "plain"))
+    part = next((tmp_path / "plain").glob("part-*")).read_bytes()
+    for name, content in {"packed/a.warc.gz": gzip.compress(part[:400]) + gzip.compress(part[400:]), "cut/a.warc": part[:-10],
+                          "headers/a.warc": part[:60], "packed_cut/a.warc.gz": gzip.compress(part[:-10])}.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_bytes(content)
+    rows = warc.read_warc(spark, str(tmp_path / "packed")).collect()
+    assert sorted(bytes(r.payload) for r in rows) == [b"first", b"second, and longer"]
+    for folder, payload in (("cut", True), ("cut", False), ("headers", True), ("packed_cut", False)):
+        with pytest.raises(Exception, match="cut short|ends within"):
+            warc.read_warc(spark, str(tmp_path / folder), payload).collect()
+
+
+def test_signatures_equal_a_plain_version_and_survive_edits():
+    chance = random.Random(8)
+    words = [*spot_signatures.ANCHORS[:6], *("w" + str(i) for i in range(40))]
+    texts = [" ".join(chance.choice(words) for _ in range(chance.randint(0, 60))) for _ in range(200)] + ["", "one", "the"]
+
+    def chains(text):
+        tokens, out, runs = text.split(), set(), []
+        content = [(i, w) for i, w in enumerate(tokens) if w not in spot_signatures.ANCHORS]
+        for i, w in enumerate(tokens):
+            later = tuple(x for j, x in content if j > i)[:2]
+            if w in spot_signatures.ANCHORS and len(later) == 2:
+                out.add((w, *later))
+        for k, (i, _) in enumerate(content):
+            runs = runs + [[k]] if not k or i != content[k - 1][0] + 1 else [*runs[:-1], [*runs[-1], k]]
+        for run in runs:
+            if len(run) >= spot_signatures.BARE or len(content) == len(tokens):
+                out |= {("", content[k][1], content[k + 1][1]) for k in run if k + 1 < len(content)}
+        return out
+
+    found = spot_signatures.signatures(texts)
+    assert [len(x) for x in found] == [max(1, len(chains(text))) for text in texts]
+    for a, b, x, y in zip(texts, texts[1:], found, found[1:]):
+        p, q = chains(a) or {a}, chains(b) or {b}
+        assert spot_signatures.likeness(x, y) == len(p & q) / len(p | q)
+    foreign = " ".join(f"слово{i}" for i in range(50))
+    assert spot_signatures.likeness(*spot_signatures.signatures([foreign, foreign.replace("слово7 ", "иначе ")])) > 0.8
