@@ -47,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
 
 def redact_secrets(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Replaces credentials in the texts; every document stays."""
-    return _recounted(secret_scan.redact(documents), documents.columns)
+    return _recounted(secret_scan.redact(documents, words=queries.known_words()), documents.columns)
 
 
 def pack(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
