@@ -28,15 +28,13 @@ from storepulse.llm.batches import (
 
 #: Pieces that are packed together; sequences left open then are closed.
 PIECES_PER_PACK = 200_000
-#: Words whose ids a Python worker keeps, about 200 bytes each.
-WORDS_KEPT = 1_000_000
-#: Texts of about this many bytes are tokenized together; each distinct word is looked up once.
-PORTION_BYTES = 5_000_000
+#: Words whose ids a Python worker keeps, about 200 bytes each, and bytes of text it tokenizes together.
+WORDS_KEPT, PORTION_BYTES = 1_000_000, 5_000_000
 
 
 @lru_cache(maxsize=1)
-def _word_encoder(model: str) -> Remembered:
-    """A function from distinct words (UTF-8) to their token ids, as bytes.
+def _word_encoder(model: str, most: int) -> Remembered:
+    """A function from distinct words (UTF-8) to their token ids, as bytes; it keeps up to ``most``.
 
     Workers serve many tasks, and later ones find most words known.
     """
@@ -58,23 +56,24 @@ def _word_encoder(model: str) -> Remembered:
                 out.update(zip(some[start:], [ids[a:b] for a, b in zip(ends, ends[1:])]))
         return [out[word] for word in words]
 
-    return Remembered(encode, WORDS_KEPT)
+    return Remembered(encode, most)
 
 
 def tokenize(texts: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc_id",
-             text_column: str = "text") -> DataFrame:
+             text_column: str = "text", words_kept: int = WORDS_KEPT, portion_bytes: int = PORTION_BYTES) -> DataFrame:
     """One row per input row: its id column and ``ids``, the text's token ids and then
     ``end_id``, as little-endian unsigned 32-bit integers.
 
     ``tokenizer`` is the path of a tokenizers file that drops white space and case. A null text
-    counts as empty and has the end id alone.
+    counts as empty and has the end id alone. Fewer ``words_kept`` and smaller portions take less
+    memory and more time; the result is the same.
     """
     with open(tokenizer, encoding="utf-8") as file:
         model = texts.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _word_encoder(model.value)
-        for batch in in_portions(batches, most=PORTION_BYTES):
+        encoder = _word_encoder(model.value, words_kept)
+        for batch in in_portions(batches, most=portion_bytes):
             values, bounds = buffer_of(batch.column(1))
             values = np.where((values >= 65) & (values < 91), values + 32, values).astype(np.uint8)
             ids, at = mapped_runs(values, spaced_parts(values, bounds), bounds, encoder, "<u4")

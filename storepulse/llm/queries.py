@@ -83,9 +83,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(_table(spark, folder, "documents"))
 
 
-def pack_documents(documents: DataFrame) -> DataFrame:
-    """Tokenizes documents, cuts overlong ones and packs the pieces."""
-    tokens = packing.tokenize(documents, _vocabulary("word_bpe_49k.json"), END_OF_DOCUMENT)
+def pack_documents(documents: DataFrame, **memory: int) -> DataFrame:
+    """Tokenizes documents, cuts overlong ones and packs the pieces; ``memory`` goes to ``packing.tokenize``."""
+    tokens = packing.tokenize(documents, _vocabulary("word_bpe_49k.json"), END_OF_DOCUMENT, **memory)
     pieces = packing.windows(tokens, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(pieces, SEQUENCE_TOKENS)
 
