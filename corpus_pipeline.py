@@ -51,8 +51,11 @@ def redact_secrets(spark: SparkSession, documents: DataFrame, folder: str) -> Da
 
 
 def pack(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Tokenizes the documents and packs them into sequences."""
-    return queries.pack_documents(documents)
+    """Tokenizes the documents and packs them into sequences.
+
+    The workers also hold what the stages before needed, so fewer words are kept.
+    """
+    return queries.pack_documents(documents, words_kept=600_000, portion_bytes=2_000_000)
 
 
 STAGES = [
