@@ -158,6 +158,17 @@ class _Decoder:
         return binary_column(*mapped_runs(ids, np.flatnonzero(first), bounds, self.words, "u1"))
 
 
+_KEPT: dict[tuple[type, int], _Encoder | _Decoder] = {}
+
+
+def _kept(kind: type, ranks: dict[bytes, int]) -> _Encoder | _Decoder:
+    """The Python worker's own encoder or decoder; later tasks find its tables made and most words known."""
+    key = kind, hash(frozenset(ranks.items()))
+    if key not in _KEPT:
+        _KEPT[key] = kind(ranks)
+    return _KEPT[key]
+
+
 def encode(texts: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
            text_column: str = "text") -> DataFrame:
     """One row per input row: its id column and ``ids``, the text's token ids as
@@ -169,7 +180,7 @@ def encode(texts: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
     vocabulary = texts.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(vocabulary.value)
+        encoder = _kept(_Encoder, vocabulary.value)
         for batch in in_portions(batches):
             yield pa.record_batch([batch.column(0), encoder.encode(batch.column(1))], [id_column, "ids"])
 
@@ -186,7 +197,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id
     vocabulary = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = _Decoder(vocabulary.value)
+        decoder = _kept(_Decoder, vocabulary.value)
         for batch in in_portions(batches):
             yield pa.record_batch([batch.column(0), batch.column(1), decoder.decode(batch.column(1))],
                                   [id_column, "ids", "bytes"])
