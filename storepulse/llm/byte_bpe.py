@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import duckdb
 import numpy as np
@@ -27,8 +28,13 @@ from storepulse.llm.batches import (
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 
-#: Pieces that one query handles.
-PIECES_PER_QUERY = 50_000
+#: Pieces that one decoding query handles, and rows that one encoding query may make: a piece
+#: of n bytes makes up to n * n / 2.
+PIECES_PER_QUERY, ROWS_PER_QUERY = 50_000, 4_000_000
+
+#: Pieces of more bytes are contracted in spans of about ``SPAN`` bytes; cuts between spans
+#: that find no place in so many sweeps are given up.
+LONGEST, SPAN, SWEEPS = 256, 64, 20
 
 #: A row holds its token ``t``, the position ``n`` of the next token and that token ``u``.
 #: ``best`` packs rank, position and next position (23 bits each), so that one minimum
@@ -87,6 +93,8 @@ class _Encoder:
         self.ranks = ranks
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.bytes = np.array([ranks[bytes([x])] for x in range(256)], np.int32)
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = list(map(len, ranks))
         pairs, merged = [], []
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
@@ -103,10 +111,18 @@ class _Encoder:
     def contract(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each piece, as bytes."""
         out = {piece: self.ranks[piece].to_bytes(4, "little") for piece in pieces if piece in self.ranks}
-        todo = sorted((piece for piece in pieces if piece not in out), key=len)
-        for start in range(0, len(todo), PIECES_PER_QUERY):
-            some = todo[start:start + PIECES_PER_QUERY]
-            w, p = _numbered(np.fromiter(map(len, some), np.int64, len(some)))
+        out |= self.merge([piece for piece in pieces if piece not in out and len(piece) <= LONGEST])
+        out |= self.merge_long([piece for piece in pieces if piece not in out])
+        return [out[piece] for piece in pieces]
+
+    def merge(self, pieces: Iterable[bytes]) -> dict[bytes, bytes]:
+        """The ids of each piece, merged from its single bytes."""
+        todo, out = sorted(pieces, key=len), {}
+        sizes = np.fromiter(map(len, todo), np.int64, len(todo))
+        ends = np.flatnonzero(np.diff(np.cumsum(sizes * sizes) // (2 * ROWS_PER_QUERY), append=-1)) + 1
+        for start, end in pairwise([0, *ends.tolist()]):
+            some = todo[start:end]
+            w, p = _numbered(sizes[start:end])
             t = self.bytes[np.frombuffer(b"".join(some), np.uint8)]
             last = np.append(w[1:] != w[:-1], True)
             self.db.register("tokens", pa.table({
@@ -114,9 +130,49 @@ class _Encoder:
                 "u": np.where(last, -1, np.roll(t, -1)).astype(np.int32)}))
             done = self.db.sql(CONTRACT_SQL).to_arrow_table()
             ids = done.column("t").to_numpy().astype("<u4").tobytes()
-            ends = 4 * np.cumsum(np.bincount(done.column("w").to_numpy(), minlength=len(some)))
-            out.update(zip(some, [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]))
-        return [out[piece] for piece in pieces]
+            bounds = 4 * np.cumsum(np.bincount(done.column("w").to_numpy(), minlength=len(some)))
+            out.update(zip(some, [ids[a:b] for a, b in pairwise([0, *bounds.tolist()])]))
+        return out
+
+    def merge_long(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+        """The same for long pieces, in time that grows with their length and not its square.
+
+        A piece is cut into spans, and every two neighbouring spans are merged as one string. If
+        no merge crosses the cut in any of these, none crosses it in the whole piece either: up to
+        the first that did, each span would have changed as it does beside its neighbour alone.
+        Cuts that are crossed move to the nearest end of a token.
+        """
+        cuts = {piece: [*range(0, len(piece), SPAN), len(piece)] for piece in pieces}
+        known: dict[bytes, bytes] = {}
+        moving, sweep = list(cuts), 0
+        while moving:
+            pairs = {piece[a:b] for piece in moving for a, b in zip(cuts[piece], cuts[piece][2:])}
+            known |= self.merge(pairs - known.keys())
+            moving = [piece for piece in moving if self.move_cuts(piece, cuts[piece], known, sweep < SWEEPS)]
+            sweep += 1
+        spans = {piece: [piece[a:b] for a, b in pairwise(cuts[piece])] for piece in pieces}
+        known |= self.merge({span for some in spans.values() for span in some} - known.keys())
+        return {piece: b"".join([known[span] for span in some]) for piece, some in spans.items()}
+
+    def move_cuts(self, piece: bytes, cuts: list[int], known: dict[bytes, bytes], keep: bool) -> bool:
+        """Moves the cuts that a merge crosses, or drops them unless ``keep``; whether any is still unproven."""
+        unproven, at = False, 1
+        while at < len(cuts) - 1:
+            before, cut, after = cuts[at - 1:at + 2]
+            ids = known.get(piece[before:after])
+            if ids is None:  # a cut beside this one has just moved
+                unproven = True
+            else:
+                ends = before + np.cumsum(self.sizes[np.frombuffer(ids, "<u4")])[:-1]
+                nearest = int(ends[np.abs(ends - cut).argmin()]) if len(ends) else None
+                if nearest != cut:
+                    unproven = True
+                    if nearest is None or not keep:
+                        del cuts[at]
+                        continue
+                    cuts[at] = nearest
+            at += 1
+        return unproven
 
     def cut(self, parts: list[bytes]) -> list[bytes]:
         """The ids of each part of a text, cut into pieces by the pattern."""
