@@ -32,6 +32,9 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 #: of n bytes makes up to n * n / 2.
 PIECES_PER_QUERY, ROWS_PER_QUERY = 50_000, 4_000_000
 
+#: Words whose ids, or ids whose bytes, a Python worker keeps; about 150 bytes each.
+WORDS_KEPT = 800_000
+
 #: Pieces of more bytes are contracted in spans of about ``SPAN`` bytes; cuts between spans
 #: that find no place in so many sweeps are given up.
 LONGEST, SPAN, SWEEPS = 256, 64, 20
@@ -65,7 +68,7 @@ SELECT w, t FROM state WHERE NOT live ORDER BY w, p
 """
 
 DECODE_SQL = """
-SELECT w, string_agg(hex, '' ORDER BY p) AS hex
+SELECT w, unhex(string_agg(hex, '' ORDER BY p)) AS bytes
 FROM tokens JOIN vocabulary USING (t) GROUP BY w ORDER BY w
 """
 
@@ -106,14 +109,14 @@ class _Encoder:
         self.db.register("given", pa.table({"pair": pa.array(pairs, pa.int64()),
                                             "merged": pa.array(merged, pa.int32())}))
         self.db.execute("CREATE TABLE merges AS SELECT * FROM given")
-        self.pieces, self.parts = Remembered(self.contract), Remembered(self.cut)
+        self.parts = Remembered(self.cut, WORDS_KEPT)
 
-    def contract(self, pieces: list[bytes]) -> list[bytes]:
+    def contract(self, pieces: set[bytes]) -> dict[bytes, bytes]:
         """The ids of each piece, as bytes."""
-        out = {piece: self.ranks[piece].to_bytes(4, "little") for piece in pieces if piece in self.ranks}
-        out |= self.merge([piece for piece in pieces if piece not in out and len(piece) <= LONGEST])
-        out |= self.merge_long([piece for piece in pieces if piece not in out])
-        return [out[piece] for piece in pieces]
+        out = {piece: self.ranks[piece].to_bytes(4, "little") for piece in pieces & self.ranks.keys()}
+        rest = pieces - out.keys()
+        long = {piece for piece in rest if len(piece) > LONGEST}
+        return out | self.merge(rest - long) | self.merge_long(list(long))
 
     def merge(self, pieces: Iterable[bytes]) -> dict[bytes, bytes]:
         """The ids of each piece, merged from its single bytes."""
@@ -177,8 +180,8 @@ class _Encoder:
     def cut(self, parts: list[bytes]) -> list[bytes]:
         """The ids of each part of a text, cut into pieces by the pattern."""
         pieces = [[x.encode() for x in self.split(part.decode())] for part in parts]
-        ids = iter(self.pieces([x for found in pieces for x in found]))
-        return [b"".join([next(ids) for _ in found]) for found in pieces]
+        ids = self.contract({piece for found in pieces for piece in found})
+        return [ids[found[0]] if len(found) == 1 else b"".join([ids[piece] for piece in found]) for found in pieces]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         values, bounds = buffer_of(texts)
@@ -195,7 +198,7 @@ class _Decoder:
         self.db.register("given", pa.table({"t": pa.array(ranks.values(), pa.int32()),
                                             "hex": [token.hex() for token in ranks]}))
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM given")
-        self.words = Remembered(self.join)
+        self.words = Remembered(self.join, WORDS_KEPT)
 
     def join(self, words: list[bytes]) -> list[bytes]:
         """The bytes of each run of ids."""
@@ -204,7 +207,7 @@ class _Decoder:
             some = words[start:start + PIECES_PER_QUERY]
             w, p = _numbered(np.fromiter(map(len, some), np.int64, len(some)) // 4)
             self.db.register("tokens", pa.table({"w": w, "p": p, "t": np.frombuffer(b"".join(some), "<i4")}))
-            out += map(bytes.fromhex, self.db.sql(DECODE_SQL).to_arrow_table().column("hex").to_pylist())
+            out += self.db.sql(DECODE_SQL).to_arrow_table().column("bytes").to_pylist()
         return out
 
     def decode(self, sequences: pa.Array) -> pa.Array:
