@@ -33,7 +33,7 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 PIECES_PER_QUERY, ROWS_PER_QUERY = 50_000, 4_000_000
 
 #: Words whose ids, or ids whose bytes, a Python worker keeps; about 150 bytes each.
-WORDS_KEPT = 800_000
+WORDS_KEPT = 600_000
 
 #: Pieces of more bytes are contracted in spans of about ``SPAN`` bytes; cuts between spans
 #: that find no place in so many sweeps are given up.
