@@ -32,6 +32,9 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 #: of n bytes makes up to n * n / 2.
 PIECES_PER_QUERY, ROWS_PER_QUERY = 50_000, 4_000_000
 
+#: Bytes of text encoded at a time; the arrays that cut it take many times as much.
+PORTION_BYTES = 1_000_000
+
 #: Words whose ids, or ids whose bytes, a Python worker keeps; about 150 bytes each.
 WORDS_KEPT = 600_000
 
@@ -240,7 +243,7 @@ def encode(texts: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _kept(_Encoder, vocabulary.value)
-        for batch in in_portions(batches):
+        for batch in in_portions(batches, most=PORTION_BYTES):
             yield pa.record_batch([batch.column(0), encoder.encode(batch.column(1))], [id_column, "ids"])
 
     chosen = texts.select(id_column, text_column)
