@@ -1,10 +1,10 @@
-"""Byte-level BPE encoding and decoding by recursive queries.
+"""Byte-level BPE: encoding by recursive queries, decoding by lookup.
 
 Texts are cut by the vocabulary's split pattern. Inside each task the distinct
 pieces become rows of (piece, position, token) in DuckDB, and a recursive query
 joins neighbouring tokens to the merge table and contracts each piece's leftmost
-pair of lowest rank until none is left. Decoding joins ids to the vocabulary and
-strings the bytes together in order. Only the vocabulary is sent to the tasks;
+pair of lowest rank until none is left. Decoding looks each id up in the vocabulary
+and strings the bytes together in order. Only the vocabulary is sent to the tasks;
 the texts never leave their partition.
 """
 
@@ -28,14 +28,13 @@ from storepulse.llm.batches import (
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 
-#: Pieces that one decoding query handles, and rows that one encoding query may make: a piece
-#: of n bytes makes up to n * n / 2.
-PIECES_PER_QUERY, ROWS_PER_QUERY = 50_000, 4_000_000
+#: Rows that one encoding query may make: a piece of n bytes makes up to n * n / 2.
+ROWS_PER_QUERY = 4_000_000
 
-#: Bytes of text encoded at a time; the arrays that cut it take many times as much.
+#: Bytes of text encoded, or of ids decoded, at a time; the arrays made on the way take many times as much.
 PORTION_BYTES = 1_000_000
 
-#: Words whose ids, or ids whose bytes, a Python worker keeps; about 150 bytes each.
+#: Words whose ids a Python worker keeps; about 150 bytes each.
 WORDS_KEPT = 600_000
 
 #: Pieces of more bytes are contracted in spans of about ``SPAN`` bytes; cuts between spans
@@ -70,11 +69,6 @@ WITH RECURSIVE state AS (
 SELECT w, t FROM state WHERE NOT live ORDER BY w, p
 """
 
-DECODE_SQL = """
-SELECT w, unhex(string_agg(hex, '' ORDER BY p)) AS bytes
-FROM tokens JOIN vocabulary USING (t) GROUP BY w ORDER BY w
-"""
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The vocabulary of a rank file: each token's bytes and its id."""
@@ -192,43 +186,37 @@ class _Encoder:
 
 
 class _Decoder:
-    """Turns ids back into bytes; ids are cut where a token starts with a space."""
+    """Turns ids back into bytes, by the bytes of each id's token."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.starts = np.zeros(max(ranks.values()) + 1, bool)
-        self.starts[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
-        self.db = _connection()
-        self.db.register("given", pa.table({"t": pa.array(ranks.values(), pa.int32()),
-                                            "hex": [token.hex() for token in ranks]}))
-        self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM given")
-        self.words = Remembered(self.join, WORDS_KEPT)
-
-    def join(self, words: list[bytes]) -> list[bytes]:
-        """The bytes of each run of ids."""
-        out = []
-        for start in range(0, len(words), PIECES_PER_QUERY):
-            some = words[start:start + PIECES_PER_QUERY]
-            w, p = _numbered(np.fromiter(map(len, some), np.int64, len(some)) // 4)
-            self.db.register("tokens", pa.table({"w": w, "p": p, "t": np.frombuffer(b"".join(some), "<i4")}))
-            out += self.db.sql(DECODE_SQL).to_arrow_table().column("bytes").to_pylist()
-        return out
+        self.tokens = np.full(max(ranks.values()) + 1, None, object)
+        self.tokens[list(ranks.values())] = list(ranks)
+        self.sizes = np.zeros(len(self.tokens), np.int64)
+        self.sizes[list(ranks.values())] = list(map(len, ranks))
 
     def decode(self, sequences: pa.Array) -> pa.Array:
         ids, bounds = buffer_of(sequences, "<u4")
-        first = self.starts[ids]
-        first[bounds[:-1][bounds[:-1] < len(ids)]] = True
-        return binary_column(*mapped_runs(ids, np.flatnonzero(first), bounds, self.words, "u1"))
+        sizes = self.sizes[ids]
+        if not sizes.all():
+            raise IndexError(f"the vocabulary has no token {ids[sizes == 0][0]}")
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return binary_column(np.frombuffer(b"".join(self.tokens[ids].tolist()), "u1"), ends[bounds])
+
 
+_ENCODERS: dict[int, _Encoder] = {}
 
-_KEPT: dict[tuple[type, int], _Encoder | _Decoder] = {}
 
+def _kept_encoder(ranks: dict[bytes, int]) -> _Encoder:
+    """The Python worker's own encoder; later tasks find its tables made and most words known."""
+    key = hash(frozenset(ranks.items()))
+    if key not in _ENCODERS:
+        _ENCODERS[key] = _Encoder(ranks)
+    return _ENCODERS[key]
 
-def _kept(kind: type, ranks: dict[bytes, int]) -> _Encoder | _Decoder:
-    """The Python worker's own encoder or decoder; later tasks find its tables made and most words known."""
-    key = kind, hash(frozenset(ranks.items()))
-    if key not in _KEPT:
-        _KEPT[key] = kind(ranks)
-    return _KEPT[key]
+
+def _free_unused() -> None:
+    """Hands back what Arrow keeps of freed memory; workers live on, and many share a machine."""
+    pa.default_memory_pool().release_unused()
 
 
 def encode(texts: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
@@ -242,9 +230,10 @@ def encode(texts: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
     vocabulary = texts.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _kept(_Encoder, vocabulary.value)
+        encoder = _kept_encoder(vocabulary.value)
         for batch in in_portions(batches, most=PORTION_BYTES):
             yield pa.record_batch([batch.column(0), encoder.encode(batch.column(1))], [id_column, "ids"])
+            _free_unused()
 
     chosen = texts.select(id_column, text_column)
     kind = chosen.schema[0].dataType.simpleString()
@@ -259,10 +248,11 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id
     vocabulary = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = _kept(_Decoder, vocabulary.value)
-        for batch in in_portions(batches):
+        decoder = _Decoder(vocabulary.value)
+        for batch in in_portions(batches, most=PORTION_BYTES):
             yield pa.record_batch([batch.column(0), batch.column(1), decoder.decode(batch.column(1))],
                                   [id_column, "ids", "bytes"])
+            _free_unused()
 
     chosen = encoded.select(id_column, "ids")
     kind = chosen.schema[0].dataType.simpleString()
