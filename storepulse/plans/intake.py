@@ -37,6 +37,9 @@ RETYPED: dict[str, tuple[str, T.DataType]] = {
 }
 #: Copies of one row that are written back from a single array.
 COPIES_AT_ONCE = 10_000
+#: Groups of bill dates that meet before they are sorted. Spark writes up to 200 straight to
+#: disk, without holding a task's rows; groups too large for one task are split.
+DATE_GROUPS = 64
 
 
 def loaded_schema(name: str) -> T.StructType:
@@ -66,6 +69,15 @@ def _without_copies(df: DataFrame) -> DataFrame:
     return each.select(*df.columns, F.when(F.col("copy") == 0, LOADED).otherwise("repeated_row").alias("outcome"))
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Dated rows dealt to tasks of limited size, which sort them for their files.
+
+    Without this a task would sort all it reads, which grows with the table. Tables
+    without a bill date are small and stay as they are.
+    """
+    return rows.hint("rebalance", DATE_GROUPS, F.col("billdate")) if "billdate" in rows.columns else rows
+
+
 def routed(wh: Warehouse, name: str, aliases: Mapping[str, str] = CODE_ALIASES) -> DataFrame:
     """Every row of table ``name`` with its ``outcome``: ``loaded``, or why it is set aside.
 
@@ -100,7 +112,8 @@ class Intake:
         counts: dict[str, dict[str, int]] = {}
         for name in TABLES:
             seen = Observation(f"intake-{name}-{run_id}")
-            rows = routed(wh, name, aliases).observe(seen, *[
+            # Counted after they are dealt out: Spark drops what comes before when a table is empty.
+            rows = _spread(routed(wh, name, aliases)).observe(seen, *[
                 F.count_if(F.col("outcome") == o).alias(o) for o in (LOADED, *OUTCOMES)])
             order = ["outcome", *[c for c in ("billdate",) if c in rows.columns]]
             (rows.sortWithinPartitions(*order).write.mode("errorifexists").partitionBy("outcome")

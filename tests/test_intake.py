@@ -70,6 +70,27 @@ def test_many_copies_of_one_target_are_counted_back(spark, tmp_path, monkeypatch
     assert rows == {"loaded": 1, "repeated_row": 9}
 
 
+def test_a_large_file_is_sorted_in_parts_of_limited_size(spark, tmp_path):
+    days = [f"2023-03-{day:02}" for day in range(1, 31)]
+    root = write_tables(spark, str(tmp_path / "raw"), {
+        "sales_details": [sale(days[n * 7 % 30], n % 9, f"{n}_a", n / 7) for n in range(6000)]})
+    sizes = {f"spark.sql.adaptive.{name}": spark.conf.get(f"spark.sql.adaptive.{name}")
+             for name in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")}
+    try:
+        for name in sizes:
+            spark.conf.set(name, "16k")
+        jobs.warehouse_intake(spark, root, str(tmp_path))
+    finally:
+        for name, usual in sizes.items():
+            spark.conf.set(name, usual)
+    rows = Intake(spark, str(tmp_path)).read("sales_details").selectExpr("_metadata.file_path file", "billdate")
+    files = {}
+    for r in rows.collect():
+        files.setdefault(r.file, []).append(r.billdate)
+    assert sum(map(len, files.values())) == 6000 and max(map(len, files.values())) < 3000
+    assert all(dates == sorted(dates) for dates in files.values())
+
+
 def test_scorecards_from_loaded_tables_equal_those_from_raw_ones(spark, tmp_path):
     for source in ("odd", "sf0.001"):
         root, out = data_dir(source), str(tmp_path / source)
